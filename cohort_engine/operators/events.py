@@ -108,3 +108,4 @@ def events_long(diagnoses: DataFrame, medications: DataFrame, labs: DataFrame) -
             )
         )
     )
+

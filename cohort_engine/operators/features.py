@@ -141,15 +141,23 @@ def sparse_vectors(tuples: DataFrame, index: DataFrame | None = None) -> DataFra
 
 
 def dense_vectors(sparse: DataFrame) -> DataFrame:
-    """Each sparse vector as a full array, 0.0 where the patient has no feature."""
-    lookup = F.map_from_arrays("indices", "values")
-    positions = F.sequence(F.lit(0), F.col("size") - 1)
-    return sparse.select(
-        "patient_id",
-        F.transform(positions, lambda i: F.coalesce(F.try_element_at(lookup, i), F.lit(0.0))).alias(
-            "features"
-        ),
-    )
+    """Each sparse vector as a full array, 0.0 where the patient has no feature.
+
+    The indices are ascending, so the array is built in one pass: before each
+    stored value come as many zeros as the gap since the previous index, and
+    zeros fill the tail. Cost is linear in the width.
+    """
+    idx, vals = F.col("indices"), F.col("values")
+
+    def segment(value, k):
+        previous = F.when(k == 0, F.lit(-1)).otherwise(F.element_at(idx, k))
+        gap = F.element_at(idx, k + 1) - previous - 1
+        return F.concat(F.array_repeat(F.lit(0.0), gap), F.array(value))
+
+    body = F.flatten(F.transform(vals, segment))
+    last = F.coalesce(F.element_at(idx, -1), F.lit(-1))
+    tail = F.array_repeat(F.lit(0.0), F.col("size") - last - 1)
+    return sparse.select("patient_id", F.concat(body, tail).alias("features"))
 
 
 def labelled_vectors(sparse: DataFrame, labels: DataFrame) -> DataFrame:

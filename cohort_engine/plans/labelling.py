@@ -7,11 +7,24 @@ from pyspark.sql import DataFrame, SparkSession
 
 from cohort_engine.criteria import DIABETES_CRITERIA, criteria_from_tables, dm_related_file_rows
 from cohort_engine.criteria.model import CRITERIA_SETS_SCHEMA
-from cohort_engine.operators import cohorts, filters, phenotype
+from cohort_engine.operators import cohorts, events, filters, phenotype
 from cohort_engine.plans.extract import Extract
 from cohort_engine.storage import write_and_read
 
 
+def label_feeds(feeds, criteria=DIABETES_CRITERIA) -> DataFrame:
+    """Labels of every patient of in-memory raw feeds (a :class:`RawFeeds`)."""
+    dx = events.diagnosis_events(feeds.encounter_dx, feeds.encounters)
+    med = events.medication_events(feeds.medication_orders)
+    lab = events.lab_events(feeds.lab_results)
+    return phenotype.phenotype_labels(phenotype.patient_facts(dx, med, lab, criteria))
+
+
+def cohort_sizes_of_feeds(feeds, criteria=DIABETES_CRITERIA) -> DataFrame:
+    """Cohort sizes (exactly three rows) of in-memory raw feeds."""
+    return phenotype.cohort_sizes(label_feeds(feeds, criteria))
+
+
 def patient_universe(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every patient seen in any event table, with the tables that mention them."""
     return phenotype.patient_universe(Extract(spark, data_dir).facts)
