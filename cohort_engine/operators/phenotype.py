@@ -25,7 +25,10 @@ SOURCES = ["in_dx", "in_med", "in_lab"]
 CASE, CONTROL, OTHER = 1, 2, 3
 GLUCOSE_WORD = "glucose"
 
-_NULL_TS = F.lit(None).cast("timestamp")
+
+
+def _null_ts() -> Column:
+    return F.lit(None).cast("timestamp")
 
 
 def _indicator_row(patient: Column, values: dict[str, Column], t1_ts: Column, t2_ts: Column) -> list[Column]:
@@ -57,8 +60,8 @@ def event_indicators(
                         "t2_dx": criteria.matches("T2DM_DX", code),
                         "dm_dx": criteria.matches("DM_RELATED_DX", code),
                     },
-                    _NULL_TS,
-                    _NULL_TS,
+                    _null_ts(),
+                    _null_ts(),
                 )
             )
         )
@@ -87,8 +90,8 @@ def event_indicators(
                         "glucose": F.coalesce(name.contains(GLUCOSE_WORD), F.lit(False)),
                         "abnormal": criteria.abnormal(name, value),
                     },
-                    _NULL_TS,
-                    _NULL_TS,
+                    _null_ts(),
+                    _null_ts(),
                 )
             )
         )
