@@ -122,3 +122,24 @@ def criteria_from_tables(sets: DataFrame, rules: DataFrame | None = None) -> Cri
         {k: frozenset(v) for k, v in prefixes.items()},
         lab_rules,
     )
+
+
+# One rule line of a criteria text: 'Test name' >= 6.0 (unit and text after it ignored).
+RULE_LINE = r"^\s*'([^']+)'\s*(>=|>)\s*([0-9]+(?:\.[0-9]+)?)"
+
+
+def lab_rules_from_text(lines: DataFrame, lowercase: bool = True) -> DataFrame:
+    """Lab rules from the lines of a criteria text (``spark.read.text`` rows).
+
+    Lines such as ``'HbA1c' >= 6.0%`` become ``(result_name, threshold,
+    inclusive)``; headings, ``OR`` lines and blanks are skipped, repeats
+    collapse. Names are lower-cased to match normalized test names.
+    """
+    value = F.col("value")
+    name = F.regexp_extract(value, RULE_LINE, 1)
+    rules = lines.where(value.rlike(RULE_LINE)).select(
+        (F.lower(name) if lowercase else name).alias("result_name"),
+        F.regexp_extract(value, RULE_LINE, 3).cast("double").alias("threshold"),
+        (F.regexp_extract(value, RULE_LINE, 2) == ">=").alias("inclusive"),
+    )
+    return rules.distinct()

@@ -21,24 +21,8 @@ FEED_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}(Z|[+-][0
 MICROS_PER_DAY = 86_400_000_000
 
 
-def _zone_offset(zone: Column) -> Column:
-    """Canonical +-HH:MM offset; no zone and Z both mean UTC."""
-    return (
-        F.when((zone == "") | (zone == "Z"), F.lit("+00:00"))
-        .when(F.length(zone) == 3, F.concat(zone, F.lit(":00")))
-        .when(F.length(zone) == 5, F.concat(F.substring(zone, 1, 3), F.lit(":"), F.substring(zone, 4, 2)))
-        .otherwise(zone)
-    )
-
-
-def _canonical(raw: Column) -> Column:
-    date = F.regexp_extract(raw, INSTANT, 1)
-    time = F.regexp_extract(raw, INSTANT, 2)
-    zone = F.regexp_extract(raw, INSTANT, 3)
-    clock = F.when(time == "", F.lit("00:00:00")).otherwise(time)
-    return F.when(
-        raw.rlike(INSTANT), F.concat(date, F.lit("T"), clock, _zone_offset(zone))
-    )
+# The same shape without a zone: such times are UTC.
+ZONELESS = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}[T ][0-9]{2}:[0-9]{2}:[0-9]{2}(?:\.[0-9]{1,9})?$"
 
 
 def parse_instant(c: Column | str) -> Column:
@@ -48,8 +32,17 @@ def parse_instant(c: Column | str) -> Column:
     zone may be Z, +-HH, +-HHMM or +-HH:MM. No zone means UTC and a bare date
     means midnight UTC. Anything else, impossible dates included, is null.
     The result does not depend on the session time zone.
+
+    One regular expression validates the shape; Spark's own timestamp cast
+    then reads it, with an explicit 'Z' added where the text has no zone.
     """
-    return _canonical(_col(c)).try_cast("timestamp")
+    raw = _col(c)
+    explicit = (
+        F.when(F.length(raw) == 10, F.concat(raw, F.lit("T00:00:00Z")))
+        .when(raw.rlike(ZONELESS), F.concat(raw, F.lit("Z")))
+        .otherwise(raw)
+    )
+    return F.when(raw.rlike(INSTANT), explicit.try_cast("timestamp"))
 
 
 def parse_feed_date(c: Column | str) -> Column:

@@ -123,3 +123,27 @@ def medicines_per_patient(medications: DataFrame) -> DataFrame:
     """Each patient's distinct medicines, sorted by code point."""
     pairs = medications.where(F.col("patient_id").isNotNull()).select("patient_id", "medicine").distinct()
     return pairs.groupBy("patient_id").agg(F.sort_array(F.collect_list("medicine")).alias("medicines"))
+
+
+def distinct_patients(rows: DataFrame) -> DataFrame:
+    """The distinct non-null patients of any event rows."""
+    return _patients(rows)
+
+
+def union_cohorts(cohorts: dict[int, DataFrame]) -> DataFrame:
+    """UNION ALL of disjoint patient sets, each tagged with its label."""
+    parts = [
+        df.select("patient_id", F.lit(label).cast("int").alias("label")) for label, df in sorted(cohorts.items())
+    ]
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out
+
+
+def except_patients(patients: DataFrame, *excluded: DataFrame) -> DataFrame:
+    """Distinct patients of ``patients`` that are in none of ``excluded`` (EXCEPT DISTINCT)."""
+    out = _patients(patients)
+    for ex in excluded:
+        out = out.subtract(_patients(ex))
+    return out

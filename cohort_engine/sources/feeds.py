@@ -93,3 +93,10 @@ def read_feeds(spark: SparkSession, data_dir: str) -> RawFeeds:
         lab_results=read_table(spark, data_dir, "lab_results"),
         medication_orders=read_table(spark, data_dir, "medication_orders"),
     )
+
+
+def register_views(spark: SparkSession, data_dir: str, names=tuple(SCHEMAS)) -> list[str]:
+    """Register each feed as a temporary view named after its table, for SQL."""
+    for name in names:
+        read_table(spark, data_dir, name).createOrReplaceTempView(name)
+    return list(names)
