@@ -13,10 +13,13 @@ Patient rows never leave their hash partitions more than once.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 FEATURE_COLUMNS = ["patient_id", "feature", "value"]
+# Largest feature index broadcast to the patient rows (rows of a name and two ints).
+MAX_BROADCAST_FEATURES = 1_000_000
 LIST_NAMES = {"diagnosis": "diagnosis", "medication": "medication", "lab": "lab"}
 # A line of an allow-list holds one entry per line ending (CR, LF or CRLF).
 LINE_BREAK = "\r\n|\r|\n"
@@ -109,9 +112,21 @@ def feature_index(tuples: DataFrame) -> DataFrame:
     )
 
 
+def checked_index(index: DataFrame, max_rows: int = MAX_BROADCAST_FEATURES) -> DataFrame:
+    """The feature index, marked for broadcast when its measured size allows.
+
+    The index is persisted and counted; up to ``max_rows`` names it is
+    broadcast, so the patient rows join it where they are, without a shuffle
+    by feature (which common codes would skew). Beyond that the join stays a
+    shuffle join.
+    """
+    index = index.persist(StorageLevel.MEMORY_AND_DISK)
+    return F.broadcast(index) if index.count() <= max_rows else index
+
+
 def indexed_feature_tuples(tuples: DataFrame, index: DataFrame | None = None) -> DataFrame:
     """Every feature tuple with its vector position."""
-    index = feature_index(tuples) if index is None else index
+    index = checked_index(feature_index(tuples) if index is None else index)
     return tuples.join(index.select("feature", "idx"), "feature", "inner").select(
         "patient_id", "feature", "idx", "value"
     )
@@ -121,7 +136,7 @@ def sparse_vectors(tuples: DataFrame, index: DataFrame | None = None) -> DataFra
     """One sparse vector per patient with features: ``size``, ascending
     ``indices`` and matching ``values``. Two rows of one patient with the same
     feature fail the job."""
-    index = feature_index(tuples) if index is None else index
+    index = checked_index(feature_index(tuples) if index is None else index)
     cells = tuples.join(index, "feature", "inner")
     grouped = cells.groupBy("patient_id").agg(
         F.first("size").alias("size"),
