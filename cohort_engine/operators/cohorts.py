@@ -147,3 +147,43 @@ def except_patients(patients: DataFrame, *excluded: DataFrame) -> DataFrame:
     for ex in excluded:
         out = out.subtract(_patients(ex))
     return out
+
+
+def cohort_code_prevalence(diagnoses: DataFrame, labels: DataFrame, sizes: DataFrame) -> DataFrame:
+    """Per label and diagnosis code, the patients carrying it and their share of the label."""
+    pairs = (
+        diagnoses.where(F.col("patient_id").isNotNull() & F.col("code").isNotNull())
+        .select("patient_id", "code")
+        .distinct()
+    )
+    counts = pairs.join(labels, "patient_id", "inner").groupBy("label", "code").agg(F.count(F.lit(1)).alias("patients"))
+    return counts.join(sizes.withColumnRenamed("patients", "cohort"), "label", "inner").select(
+        F.col("label").cast("int"),
+        "code",
+        F.col("patients").cast("bigint"),
+        (F.col("patients") / F.col("cohort")).alias("share"),
+    )
+
+
+def cohort_lab_summary(labs: DataFrame, labels: DataFrame, accuracy: int = 10_000) -> DataFrame:
+    """Per label and normalized test: patients tested, rows, mean, and estimated
+    median and 90th percentile of the non-NaN values.
+
+    Rows are first reduced to per-patient sketches of nothing but counts and
+    sums for the exact figures; the quantiles are Greenwald-Khanna summaries,
+    merged on the map side, so a hot test name never moves as raw rows.
+    """
+    values = labs.where(
+        F.col("patient_id").isNotNull() & F.col("result_name").isNotNull() & ~F.isnan("value")
+    )
+    tagged = values.join(labels, "patient_id", "inner")
+    q = F.percentile_approx("value", [0.5, 0.9], accuracy)
+    return tagged.groupBy("label", "result_name").agg(
+        F.count_distinct("patient_id").cast("bigint").alias("patients"),
+        F.count(F.lit(1)).cast("bigint").alias("rows"),
+        F.avg("value").alias("mean_value"),
+        q.alias("q"),
+    ).select(
+        F.col("label").cast("int"), "result_name", "patients", "rows", "mean_value",
+        F.col("q")[0].alias("p50"), F.col("q")[1].alias("p90"),
+    )

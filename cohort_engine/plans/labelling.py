@@ -152,6 +152,18 @@ def cohort_drug_prevalence(spark: SparkSession, data_dir: str) -> DataFrame:
     return cohorts.cohort_drug_prevalence(ex.medications, ex.labels, phenotype.cohort_sizes(ex.labels))
 
 
+def cohort_code_prevalence(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Share of each cohort's patients carrying each diagnosis code."""
+    ex = Extract(spark, data_dir)
+    return cohorts.cohort_code_prevalence(ex.diagnoses, ex.labels, phenotype.cohort_sizes(ex.labels))
+
+
+def cohort_lab_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per cohort and lab test: patients, rows, mean and estimated median and 90th percentile."""
+    ex = Extract(spark, data_dir)
+    return cohorts.cohort_lab_summary(ex.labs, ex.labels)
+
+
 def codes_per_patient(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each patient's diagnosis codes, repeats kept."""
     return cohorts.codes_per_patient(Extract(spark, data_dir).diagnoses)

@@ -200,6 +200,12 @@ pairs AS (SELECT DISTINCT patient_id, medicine FROM med WHERE patient_id IS NOT
 SELECT l.label, p.medicine, CAST(count(*) AS BIGINT) AS patients, count(*) / max(s.n) AS share
 FROM pairs p JOIN labels l ON p.patient_id = l.patient_id JOIN sizes s ON s.label = l.label
 GROUP BY l.label, p.medicine"""
+COHORT_CODE_PREVALENCE_SQL = f"""WITH {FACTS},
+sizes AS (SELECT label, count(*) AS n FROM labels GROUP BY label),
+pairs AS (SELECT DISTINCT patient_id, code FROM dx WHERE patient_id IS NOT NULL AND code IS NOT NULL)
+SELECT l.label, p.code, CAST(count(*) AS BIGINT) AS patients, count(*) / max(s.n) AS share
+FROM pairs p JOIN labels l ON p.patient_id = l.patient_id JOIN sizes s ON s.label = l.label
+GROUP BY l.label, p.code"""
 CODES_PER_PATIENT_SQL = f"""WITH {_EVENTS}
 SELECT patient_id, coalesce(list_sort(list(code) FILTER (WHERE code IS NOT NULL)), []) AS codes
 FROM dx WHERE patient_id IS NOT NULL GROUP BY patient_id"""
@@ -366,6 +372,7 @@ REFERENCE_SQL: dict[str, str] = {
     "labs_without_diagnoses": LABS_WITHOUT_DIAGNOSES_SQL,
     "cohort_lab_mean": COHORT_LAB_MEAN_SQL,
     "cohort_drug_prevalence": COHORT_DRUG_PREVALENCE_SQL,
+    "cohort_code_prevalence": COHORT_CODE_PREVALENCE_SQL,
     "codes_per_patient": CODES_PER_PATIENT_SQL,
     "medicines_per_patient": MEDICINES_PER_PATIENT_SQL,
     "filter_code_set": FILTER_CODE_SET_SQL,

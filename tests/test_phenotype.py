@@ -130,3 +130,14 @@ def test_codes_per_patient_keeps_repeats(spark):
     )
     got = {r.patient_id: r.codes for r in cohorts.codes_per_patient(dx).collect()}
     assert got == {"a": ["250.00", "401.9", "401.9"], "b": []}
+
+
+def test_cohort_lab_summary_laws(spark, odd_dir):
+    from cohort_engine.plans.extract import Extract
+
+    ex = Extract(spark, odd_dir)
+    summary = cohorts.cohort_lab_summary(ex.labs, ex.labels).collect()
+    assert summary
+    for r in summary:
+        assert 1 <= r.patients <= r.rows
+        assert r.p50 <= r.p90
