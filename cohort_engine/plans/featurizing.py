@@ -25,10 +25,15 @@ def lab_features(spark: SparkSession, data_dir: str) -> DataFrame:
     return Extract(spark, data_dir).lab_features
 
 
+def _written_tuples(ex: Extract) -> DataFrame:
+    """The feature table, written once and read back, so that jobs which pass
+    over it several times (index, then vectors) do not recompute it."""
+    return write_and_read(ex.spark, ex.feature_tuples, ex.location("feature_tuples"))
+
+
 def feature_tuples(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whole feature job: all features of all patients, written to the feature table."""
-    ex = Extract(spark, data_dir)
-    return write_and_read(spark, ex.feature_tuples, ex.location("feature_tuples"))
+    return _written_tuples(Extract(spark, data_dir))
 
 
 def allow_lists(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -53,23 +58,23 @@ def feature_index(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def indexed_feature_tuples(spark: SparkSession, data_dir: str) -> DataFrame:
     """Feature tuples with their vector positions."""
-    return features.indexed_feature_tuples(Extract(spark, data_dir).feature_tuples)
+    return features.indexed_feature_tuples(_written_tuples(Extract(spark, data_dir)))
 
 
 def sparse_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     """One sparse feature vector per patient."""
-    return features.sparse_vectors(Extract(spark, data_dir).feature_tuples)
+    return features.sparse_vectors(_written_tuples(Extract(spark, data_dir)))
 
 
 def dense_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each patient's vector as a full array."""
-    return features.dense_vectors(features.sparse_vectors(Extract(spark, data_dir).feature_tuples))
+    return features.dense_vectors(features.sparse_vectors(_written_tuples(Extract(spark, data_dir))))
 
 
 def labelled_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sparse vectors paired with phenotype labels."""
     ex = Extract(spark, data_dir)
-    return features.labelled_vectors(features.sparse_vectors(ex.feature_tuples), ex.labels)
+    return features.labelled_vectors(features.sparse_vectors(_written_tuples(ex)), ex.labels)
 
 
 def sample_by_id_modulo(spark: SparkSession, data_dir: str, m: int = 17) -> DataFrame:
