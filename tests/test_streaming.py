@@ -100,3 +100,42 @@ def test_lab_arrivals_by_day(spark, odd_dir, tmp_path):
         F.count(F.lit(1)).alias("events"), F.count_distinct("patient_id").alias("patients")
     )
     assert rows(got.select("day", "events", "patients").collect()) == rows(want.collect())
+
+
+def test_medication_stream_and_feature_refresh_restart(spark, odd_dir, tmp_path):
+    """Medication events and the feature refresh, fed in pieces with restarts,
+    end equal to the batch jobs over the whole tables."""
+    from cohort_engine.operators import features
+    from cohort_engine.plans.extract import Extract
+
+    ex = Extract(spark, odd_dir)
+    meds = read_table(spark, odd_dir, "medication_orders")
+    labs = read_table(spark, odd_dir, "lab_results")
+    med_in, lab_in, dx_sink = tmp_path / "med", tmp_path / "lab", tmp_path / "dx"
+    _write(ex.diagnoses, dx_sink)
+    med_parts, lab_parts = meds.randomSplit([1.0, 1.0], seed=1), labs.randomSplit([1.0, 1.0], seed=2)
+    table = VersionedTable(spark, str(tmp_path / "features"), jobs.FEATURES_SCHEMA)
+
+    def run():
+        jobs.await_all(jobs.start_medication_events(
+            stream_files(spark, str(med_in), MEDICATION_ORDERS), str(tmp_path / "med_sink"), str(tmp_path / "ck_med")
+        ))
+        jobs.await_all(jobs.start_feature_refresh(
+            stream_files(spark, str(dx_sink), jobs.DIAGNOSIS_EVENTS_SCHEMA),
+            stream_files(spark, str(med_in), MEDICATION_ORDERS),
+            stream_files(spark, str(lab_in), LAB_RESULTS),
+            table, str(tmp_path / "ck_features"),
+        ))
+
+    _write(med_parts[0], med_in)
+    _write(lab_parts[0], lab_in)
+    run()
+    _write(med_parts[1], med_in)
+    _write(lab_parts[1], lab_in)
+    run()
+    run()
+    med_sink = jobs.read_sink(spark, str(tmp_path / "med_sink"), events.medication_events(meds).schema)
+    assert rows(med_sink.collect()) == rows(events.medication_events(meds).collect())
+    got = table.current().select("patient_id", "feature", "value")
+    want = features.feature_tuples(ex.dx_features, ex.lab_features, ex.med_features)
+    assert rows(got.collect()) == rows(want.collect())
