@@ -4,24 +4,24 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-
-from cohort_engine.criteria import DIABETES_CRITERIA, criteria_from_tables, dm_related_file_rows
+from cohort_engine.criteria import DIABETES_CRITERIA, Criteria, criteria_from_tables, dm_related_file_rows
 from cohort_engine.criteria.model import CRITERIA_SETS_SCHEMA
 from cohort_engine.operators import cohorts, events, filters, phenotype
 from cohort_engine.plans.extract import Extract
+from cohort_engine.sources.feeds import RawFeeds
 from cohort_engine.storage import write_and_read
 
 
-def label_feeds(feeds, criteria=DIABETES_CRITERIA) -> DataFrame:
-    """Labels of every patient of in-memory raw feeds (a :class:`RawFeeds`)."""
+def label_feeds(feeds: RawFeeds, criteria: Criteria = DIABETES_CRITERIA) -> DataFrame:
+    """Labels of every patient of raw feeds given as DataFrames."""
     dx = events.diagnosis_events(feeds.encounter_dx, feeds.encounters)
     med = events.medication_events(feeds.medication_orders)
     lab = events.lab_events(feeds.lab_results)
     return phenotype.phenotype_labels(phenotype.patient_facts(dx, med, lab, criteria))
 
 
-def cohort_sizes_of_feeds(feeds, criteria=DIABETES_CRITERIA) -> DataFrame:
-    """Cohort sizes (exactly three rows) of in-memory raw feeds."""
+def cohort_sizes_of_feeds(feeds: RawFeeds, criteria: Criteria = DIABETES_CRITERIA) -> DataFrame:
+    """Cohort sizes (exactly three rows) of raw feeds given as DataFrames."""
     return phenotype.cohort_sizes(label_feeds(feeds, criteria))
 
 

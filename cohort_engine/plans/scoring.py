@@ -71,8 +71,10 @@ def pca_project(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _projected_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Projected embeddings, written once: the fits and the assignments all read them."""
     emb = _embeddings(spark, data_dir)
-    return clustering.project(clustering.fit_projection(emb, "embedding"), emb, "vec_id", "embedding")
+    projected = clustering.project(clustering.fit_projection(emb, "embedding"), emb, "vec_id", "embedding")
+    return write_and_read(spark, projected, Extract(spark, data_dir).location("embeddings_projected"))
 
 
 def kmeans_assign(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -85,19 +87,21 @@ def gmm_assign(spark: SparkSession, data_dir: str) -> DataFrame:
     return clustering.assign(_projected_embeddings(spark, data_dir), "vec_id", ("gmm",))["gmm"]
 
 
-def score_clusterings(spark: SparkSession, tuples: DataFrame, labels: DataFrame) -> DataFrame:
+def score_clusterings(spark: SparkSession, tuples: DataFrame, labels: DataFrame, location: str) -> DataFrame:
     """Cluster the patients' feature vectors both ways and score each against the labels.
 
     The vectors are standardized over the patients with features and
     projected onto their top principal components without being densified.
-    Two rows ``(algorithm, purity, n)``; ``n`` counts the patients that have
-    both a vector and a label.
+    The projected rows are written to ``location`` once, so the row count,
+    both fits and the assignments read them instead of recomputing the
+    projection. Two rows ``(algorithm, purity, n)``; ``n`` counts the patients
+    that have both a vector and a label.
     """
     index = features.feature_index(tuples)
     sparse = features.sparse_vectors(tuples, index)
     projection = clustering.fit_sparse_projection(sparse)
     indexed = features.indexed_feature_tuples(tuples, index)
-    projected = clustering.project_sparse(spark, projection, indexed)
+    projected = write_and_read(spark, clustering.project_sparse(spark, projection, indexed), location)
     fitted = clustering.assign(projected, "patient_id")
     rows = []
     for name in ("kmeans", "gmm"):
@@ -110,7 +114,7 @@ def cluster_and_score(spark: SparkSession, data_dir: str) -> DataFrame:
     """K-means and Gaussian-mixture purity of the patients' feature vectors."""
     ex = Extract(spark, data_dir)
     tuples = write_and_read(spark, ex.feature_tuples, ex.location("feature_tuples"))
-    return score_clusterings(spark, tuples, ex.labels)
+    return score_clusterings(spark, tuples, ex.labels, ex.location("patients_projected"))
 
 
 def feature_set_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -132,7 +136,12 @@ def feature_set_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
         "filtered": features.allow_listed_feature_tuples(dx_f, lab_f, med_f, ex.allow_lists),
     }
     rows = [
-        score_clusterings(spark, write_and_read(spark, tuples, ex.location(f"feature_tuples_{name}")), labels).select(F.lit(name).alias("feature_set"), "algorithm", "purity", "n")
+        score_clusterings(
+            spark,
+            write_and_read(spark, tuples, ex.location(f"feature_tuples_{name}")),
+            labels,
+            ex.location(f"patients_projected_{name}"),
+        ).select(F.lit(name).alias("feature_set"), "algorithm", "purity", "n")
         for name, tuples in sets.items()
     ]
     return reduce(lambda a, b: a.unionByName(b), rows)

@@ -26,7 +26,6 @@ from cohort_engine.criteria import DIABETES_CRITERIA, Criteria
 from cohort_engine.functions import utc_date
 from cohort_engine.operators import events, phenotype
 from cohort_engine.operators.upsert import VersionedTable, replace_by_key
-from cohort_engine.streaming.sources import stream_files
 
 DIAGNOSIS_EVENTS_SCHEMA = StructType(
     [
