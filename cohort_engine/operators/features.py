@@ -13,10 +13,11 @@ Patient rows never leave their hash partitions more than once.
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from cohort_engine.storage import ensure_checkpoint_dir
+
 FEATURE_COLUMNS = ["patient_id", "feature", "value"]
 # Largest feature index broadcast to the patient rows (rows of a name and two ints).
 MAX_BROADCAST_FEATURES = 1_000_000
@@ -115,12 +116,14 @@ def feature_index(tuples: DataFrame) -> DataFrame:
 def checked_index(index: DataFrame, max_rows: int = MAX_BROADCAST_FEATURES) -> DataFrame:
     """The feature index, marked for broadcast when its measured size allows.
 
-    The index is persisted and counted; up to ``max_rows`` names it is
+    The index is checkpointed (written to the session's checkpoint folder,
+    which also cuts its lineage) and counted; up to ``max_rows`` names it is
     broadcast, so the patient rows join it where they are, without a shuffle
     by feature (which common codes would skew). Beyond that the join stays a
     shuffle join.
     """
-    index = index.persist(StorageLevel.MEMORY_AND_DISK)
+    ensure_checkpoint_dir(index.sparkSession)
+    index = index.checkpoint(eager=True)
     return F.broadcast(index) if index.count() <= max_rows else index
 
 

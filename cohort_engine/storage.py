@@ -40,6 +40,14 @@ def workspace_root(spark: SparkSession) -> str:
     )
 
 
+def ensure_checkpoint_dir(spark: SparkSession) -> str:
+    """The session's reliable checkpoint folder, set under the workspace only
+    when the session names none."""
+    if not spark.sparkContext.getCheckpointDir():
+        spark.sparkContext.setCheckpointDir(f"{workspace_root(spark)}/checkpoints")
+    return spark.sparkContext.getCheckpointDir()
+
+
 def dataset_tag(data_dir: str) -> str:
     """A short, stable folder name for one input folder."""
     name = re.sub(r"[^A-Za-z0-9_.-]+", "_", data_dir.rstrip("/").rsplit("/", 1)[-1])[:40]
