@@ -25,15 +25,17 @@ def lab_features(spark: SparkSession, data_dir: str) -> DataFrame:
     return Extract(spark, data_dir).lab_features
 
 
-def _written_tuples(ex: Extract) -> DataFrame:
-    """The feature table, written once and read back, so that jobs which pass
-    over it several times (index, then vectors) do not recompute it."""
-    return write_and_read(ex.spark, ex.feature_tuples, ex.location("feature_tuples"))
+def _written_tuples(ex: Extract, job: str) -> DataFrame:
+    """The feature tuples written once into the job's own folder and read back,
+    so that jobs which pass over them several times (index, then vectors) do
+    not recompute them, and no job overwrites files another job returned."""
+    return write_and_read(ex.spark, ex.feature_tuples, ex.location(f"{job}/feature_tuples"))
 
 
 def feature_tuples(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whole feature job: all features of all patients, written to the feature table."""
-    return _written_tuples(Extract(spark, data_dir))
+    ex = Extract(spark, data_dir)
+    return write_and_read(spark, ex.feature_tuples, ex.location("feature_tuples"))
 
 
 def allow_lists(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -58,23 +60,23 @@ def feature_index(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def indexed_feature_tuples(spark: SparkSession, data_dir: str) -> DataFrame:
     """Feature tuples with their vector positions."""
-    return features.indexed_feature_tuples(_written_tuples(Extract(spark, data_dir)))
+    return features.indexed_feature_tuples(_written_tuples(Extract(spark, data_dir), "indexed_feature_tuples"))
 
 
 def sparse_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     """One sparse feature vector per patient."""
-    return features.sparse_vectors(_written_tuples(Extract(spark, data_dir)))
+    return features.sparse_vectors(_written_tuples(Extract(spark, data_dir), "sparse_vectors"))
 
 
 def dense_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each patient's vector as a full array."""
-    return features.dense_vectors(features.sparse_vectors(_written_tuples(Extract(spark, data_dir))))
+    return features.dense_vectors(features.sparse_vectors(_written_tuples(Extract(spark, data_dir), "dense_vectors")))
 
 
 def labelled_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sparse vectors paired with phenotype labels."""
     ex = Extract(spark, data_dir)
-    return features.labelled_vectors(features.sparse_vectors(_written_tuples(ex)), ex.labels)
+    return features.labelled_vectors(features.sparse_vectors(_written_tuples(ex, "labelled_vectors")), ex.labels)
 
 
 def sample_by_id_modulo(spark: SparkSession, data_dir: str, m: int = 17) -> DataFrame:
@@ -91,9 +93,10 @@ def export_labels_tsv(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def read_labels_tsv(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Read the labels that the export writes, with a fixed schema."""
+    """Read labels in the export's format with a fixed schema (exporting them
+    first into this job's own folder)."""
     ex = Extract(spark, data_dir)
-    location = ex.location("phenotype_labels_tsv")
+    location = ex.location("read_labels_tsv/phenotype_labels_tsv")
     delimited.write_tsv(ex.labels, location, ["patient_id", "label"])
     return delimited.read_labels_tsv(spark, location)
 
@@ -107,9 +110,10 @@ def export_feature_tuples_tsv(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def read_feature_tuples_tsv(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Read the feature tuples that the export writes, with no quoting."""
+    """Read feature tuples in the export's format with no quoting (exporting
+    them first into this job's own folder)."""
     ex = Extract(spark, data_dir)
-    location = ex.location("feature_tuples_tsv")
+    location = ex.location("read_feature_tuples_tsv/feature_tuples_tsv")
     delimited.write_tsv(ex.feature_tuples, location, ["patient_id", "feature", "value"])
     return delimited.read_feature_tuples_tsv(spark, location)
 

@@ -12,7 +12,7 @@ from cohort_engine.operators import events, quality
 from cohort_engine.operators.upsert import VersionedTable, encounter_winners
 from cohort_engine.plans.extract import Extract
 from cohort_engine.sources import delimited
-from cohort_engine.storage import write_and_read, write_table
+from cohort_engine.storage import write_and_read
 
 
 def diagnosis_events(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -51,9 +51,9 @@ def orphan_diagnoses(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def lab_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Lab rows that cannot become events, with reasons, written beside the lab events."""
+    """Lab rows that cannot become events, with reasons, written to the
+    quarantine table beside the lab events table of the load job."""
     ex = Extract(spark, data_dir)
-    write_table(ex.labs, ex.location("lab_events"))
     return write_and_read(spark, events.lab_quarantine(ex.feeds.lab_results), ex.location("lab_quarantine"))
 
 

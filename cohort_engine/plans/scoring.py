@@ -70,21 +70,21 @@ def pca_project(spark: SparkSession, data_dir: str) -> DataFrame:
     return clustering.project(clustering.fit_projection(emb, "embedding"), emb, "vec_id", "embedding")
 
 
-def _projected_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+def _projected_embeddings(spark: SparkSession, data_dir: str, job: str) -> DataFrame:
     """Projected embeddings, written once: the fits and the assignments all read them."""
     emb = _embeddings(spark, data_dir)
     projected = clustering.project(clustering.fit_projection(emb, "embedding"), emb, "vec_id", "embedding")
-    return write_and_read(spark, projected, Extract(spark, data_dir).location("embeddings_projected"))
+    return write_and_read(spark, projected, Extract(spark, data_dir).location(f"{job}/embeddings_projected"))
 
 
 def kmeans_assign(spark: SparkSession, data_dir: str) -> DataFrame:
     """K-means (k = 3) assignments of the projected embeddings."""
-    return clustering.assign(_projected_embeddings(spark, data_dir), "vec_id", ("kmeans",))["kmeans"]
+    return clustering.assign(_projected_embeddings(spark, data_dir, "kmeans_assign"), "vec_id", ("kmeans",))["kmeans"]
 
 
 def gmm_assign(spark: SparkSession, data_dir: str) -> DataFrame:
     """Gaussian-mixture (k = 3) assignments of the projected embeddings."""
-    return clustering.assign(_projected_embeddings(spark, data_dir), "vec_id", ("gmm",))["gmm"]
+    return clustering.assign(_projected_embeddings(spark, data_dir, "gmm_assign"), "vec_id", ("gmm",))["gmm"]
 
 
 def score_clusterings(spark: SparkSession, tuples: DataFrame, labels: DataFrame, location: str) -> DataFrame:
@@ -113,8 +113,8 @@ def score_clusterings(spark: SparkSession, tuples: DataFrame, labels: DataFrame,
 def cluster_and_score(spark: SparkSession, data_dir: str) -> DataFrame:
     """K-means and Gaussian-mixture purity of the patients' feature vectors."""
     ex = Extract(spark, data_dir)
-    tuples = write_and_read(spark, ex.feature_tuples, ex.location("feature_tuples"))
-    return score_clusterings(spark, tuples, ex.labels, ex.location("patients_projected"))
+    tuples = write_and_read(spark, ex.feature_tuples, ex.location("cluster_and_score/feature_tuples"))
+    return score_clusterings(spark, tuples, ex.labels, ex.location("cluster_and_score/patients_projected"))
 
 
 def feature_set_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -125,11 +125,12 @@ def feature_set_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     written once; both feature sets are built from the written events.
     """
     ex = Extract(spark, data_dir)
-    dx = write_and_read(spark, ex.diagnoses, ex.location("diagnosis_events"))
-    med = write_and_read(spark, ex.medications, ex.location("medication_events"))
-    lab = write_and_read(spark, ex.labs, ex.location("lab_events"))
+    run = "feature_set_comparison"
+    dx = write_and_read(spark, ex.diagnoses, ex.location(f"{run}/diagnosis_events"))
+    med = write_and_read(spark, ex.medications, ex.location(f"{run}/medication_events"))
+    lab = write_and_read(spark, ex.labs, ex.location(f"{run}/lab_events"))
     facts = phenotype.patient_facts(dx, med, lab, ex.criteria)
-    labels = write_and_read(spark, phenotype.phenotype_labels(facts), ex.location("phenotype_labels"))
+    labels = write_and_read(spark, phenotype.phenotype_labels(facts), ex.location(f"{run}/phenotype_labels"))
     dx_f, lab_f, med_f = features.diagnosis_features(dx), features.lab_features(lab), features.medication_features(med)
     sets = {
         "all": features.feature_tuples(dx_f, lab_f, med_f),
@@ -138,9 +139,9 @@ def feature_set_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     rows = [
         score_clusterings(
             spark,
-            write_and_read(spark, tuples, ex.location(f"feature_tuples_{name}")),
+            write_and_read(spark, tuples, ex.location(f"{run}/feature_tuples_{name}")),
             labels,
-            ex.location(f"patients_projected_{name}"),
+            ex.location(f"{run}/patients_projected_{name}"),
         ).select(F.lit(name).alias("feature_set"), "algorithm", "purity", "n")
         for name, tuples in sets.items()
     ]

@@ -34,3 +34,15 @@ def test_labels_shuffle_once_by_patient(spark, small_dir):
 
     plan = _plan(Extract(spark, small_dir).labels)
     assert plan.count("hashpartitioning(patient_id") == 1
+
+
+def test_returned_tables_survive_later_jobs(spark, odd_dir):
+    """No job overwrites files that another job's returned DataFrame still
+    reads: build all results first, collect them afterwards. (Running the
+    same job again replaces its own tables, by design.)"""
+    names = ["load_events", "lab_quarantine", "phenotype_labels", "feature_tuples", "sparse_vectors",
+             "dense_vectors", "labelled_vectors", "indexed_feature_tuples", "export_labels_tsv", "read_labels_tsv",
+             "export_feature_tuples_tsv", "read_feature_tuples_tsv", "raw_csv_scan", "encounter_upsert"]
+    results = {name: JOBS[name](spark, odd_dir) for name in names}
+    for name in names:
+        assert results[name].count() > 0
