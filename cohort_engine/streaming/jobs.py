@@ -176,16 +176,18 @@ def read_lab_arrivals_by_day(spark: SparkSession, table_root: str) -> DataFrame:
 
 def _upsert_batches(table: VersionedTable, keys: list[str], compare: list[str] | None):
     """A ``foreachBatch`` function merging each batch into ``table`` as snapshot
-    ``batch_id + 1``; with ``compare``, only rows whose values changed are written."""
+    ``batch_id + 1``; with ``compare``, only rows whose values changed are
+    merged, and a batch that changes nothing writes no snapshot."""
 
     def apply(batch: DataFrame, batch_id: int) -> None:
         version = batch_id + 1
         updates = batch.select(*table.schema.fieldNames())
-        if compare:
-            previous = [v for v in table.versions() if v < version]
-            if previous:
-                base = table.snapshot(previous[-1])
-                updates = updates.join(base, keys + compare, "left_anti")
+        previous = [v for v in table.versions() if v < version]
+        if compare and previous:
+            updates = updates.join(table.snapshot(previous[-1]), keys + compare, "left_anti")
+        if previous and updates.isEmpty():
+            # Nothing changed: the newest snapshot stays the current table.
+            return
         table.merge(updates, replace_by_key(keys), version=version)
 
     return apply

@@ -139,3 +139,26 @@ def test_medication_stream_and_feature_refresh_restart(spark, odd_dir, tmp_path)
     got = table.current().select("patient_id", "feature", "value")
     want = features.feature_tuples(ex.dx_features, ex.lab_features, ex.med_features)
     assert rows(got.collect()) == rows(want.collect())
+
+
+def test_unchanged_labels_write_no_snapshot(spark, tmp_path):
+    dx_sink, med_in, lab_in = tmp_path / "dx", tmp_path / "med", tmp_path / "lab"
+    _write(spark.createDataFrame([], jobs.DIAGNOSIS_EVENTS_SCHEMA), dx_sink)
+    _write(spark.createDataFrame([], MEDICATION_ORDERS), med_in)
+    _write(spark.createDataFrame([("000000001", "2012-01-01", "Glucose", "90", T0)], LAB_RESULTS), lab_in)
+    table = VersionedTable(spark, str(tmp_path / "labels"), jobs.LABELS_SCHEMA)
+
+    def run():
+        jobs.await_all(jobs.start_phenotype_refresh(
+            stream_files(spark, str(dx_sink), jobs.DIAGNOSIS_EVENTS_SCHEMA),
+            stream_files(spark, str(med_in), MEDICATION_ORDERS),
+            stream_files(spark, str(lab_in), LAB_RESULTS),
+            table, str(tmp_path / "ck"),
+        ))
+
+    run()
+    # Another normal glucose: the patient stays a control.
+    _write(spark.createDataFrame([("000000001", "2012-02-01", "Glucose", "95", T0)], LAB_RESULTS), lab_in)
+    run()
+    assert len(table.versions()) == 1
+    assert [tuple(r) for r in table.current().collect()] == [("000000001", 2)]
