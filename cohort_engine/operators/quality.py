@@ -13,73 +13,88 @@ SECONDS_PER_DAY = 86_400.0
 LATE_AFTER_SECONDS = 7 * 86_400
 
 
-def _contribution(df: DataFrame, table: str, problems: dict[str, Column]) -> DataFrame:
-    """One aggregate pass over ``df`` giving a ``(table_name, problem, rows)`` row per problem."""
-    counted = df.agg(*[F.sum(expr).cast("bigint").alias(name) for name, expr in problems.items()])
+def _count_if(c: Column) -> Column:
+    return F.when(c, F.lit(1)).otherwise(F.lit(0))
+
+
+def _stacked(counted: DataFrame, table: str, problems: list[str]) -> DataFrame:
     pairs = ", ".join(f"'{name}', `{name}`" for name in problems)
     return counted.selectExpr(f"stack({len(problems)}, {pairs}) as (problem, rows)").select(
-        F.lit(table).alias("table_name"), "problem", F.coalesce(F.col("rows"), F.lit(0)).cast("bigint").alias("rows")
+        F.lit(table).alias("table_name"),
+        "problem",
+        F.coalesce(F.col("rows"), F.lit(0)).cast("bigint").alias("rows"),
     )
 
 
-def _count_if(c: Column) -> Column:
-    return F.when(c, F.lit(1)).otherwise(F.lit(0))
-
-
-def _rows_minus_distinct(df: DataFrame, table: str, problem: str, columns: list[str] | None) -> list[DataFrame]:
-    """``rows - distinct rows`` (of ``columns``, or of whole rows) as two signed
-    contributions that a later sum combines."""
-    total = _contribution(df, table, {problem: F.lit(1)})
-    distinct = (df.select(*columns) if columns else df).distinct()
-    negative = _contribution(distinct, table, {problem: F.lit(-1)})
-    return [total, negative]
+def table_problems(
+    df: DataFrame,
+    table: str,
+    row_checks: dict[str, Column],
+    repeated_keys: dict[str, str] | None = None,
+) -> DataFrame:
+    """``(table_name, problem, rows)`` for one table from a single grouping.
+
+    The table is grouped once by all its columns (repeats collapse on the map
+    side); rows in a group are identical, so each row check is counted as the
+    sum of the group sizes it holds for, ``exact_repeat`` is rows minus
+    groups, and each entry of ``repeated_keys`` (problem -> key column) is rows
+    minus distinct keys.
+    """
+    repeated_keys = repeated_keys or {}
+    grouped = df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("_n"))
+    totals = grouped.agg(
+        F.sum("_n").alias("_rows"),
+        F.count(F.lit(1)).alias("_groups"),
+        *[F.sum(F.when(check, F.col("_n")).otherwise(F.lit(0))).alias(name) for name, check in row_checks.items()],
+        *[F.count_distinct(key).alias(f"_keys_{name}") for name, key in repeated_keys.items()],
+    )
+    derived = totals.select(
+        *row_checks,
+        (F.col("_rows") - F.col("_groups")).alias("exact_repeat"),
+        *[(F.col("_rows") - F.col(f"_keys_{name}")).alias(name) for name in repeated_keys],
+    )
+    return _stacked(derived, table, [*row_checks, "exact_repeat", *repeated_keys])
 
 
 def raw_feed_validation(feeds) -> DataFrame:
     """Rows failing each ingest check, per raw table and problem, zeros included."""
     enc, dx, lab, med = feeds.encounters, feeds.encounter_dx, feeds.lab_results, feeds.medication_orders
+    orphans = dx.join(enc.select("encounter_id").distinct(), "encounter_id", "left_anti").agg(
+        F.count(F.lit(1)).alias("orphan")
+    )
     parts = [
-        _contribution(
+        table_problems(
             enc,
             "encounters",
             {
-                "null_member": _count_if(F.col("member_id").isNull()),
-                "bad_time": _count_if(parse_instant("encounter_datetime").isNull()),
+                "null_member": F.col("member_id").isNull(),
+                "bad_time": parse_instant("encounter_datetime").isNull(),
             },
+            {"repeated_id": "encounter_id"},
         ),
-        *_rows_minus_distinct(enc, "encounters", "exact_repeat", None),
-        *_rows_minus_distinct(enc, "encounters", "repeated_id", ["encounter_id"]),
-        _contribution(
-            dx.join(enc.select("encounter_id").distinct(), "encounter_id", "left_anti"),
-            "encounter_dx",
-            {"orphan": F.lit(1)},
-        ),
-        _contribution(dx, "encounter_dx", {"null_code": _count_if(F.col("code_id").isNull())}),
-        *_rows_minus_distinct(dx, "encounter_dx", "exact_repeat", None),
-        _contribution(
+        table_problems(dx, "encounter_dx", {"null_code": F.col("code_id").isNull()}),
+        _stacked(orphans, "encounter_dx", ["orphan"]),
+        table_problems(
             lab,
             "lab_results",
             {
-                "null_member": _count_if(F.col("member_id").isNull()),
-                "bad_time": _count_if(parse_instant("date_resulted").isNull()),
-                "null_name": _count_if(F.col("result_name").isNull()),
-                "bad_value": _count_if(parse_number("numeric_result").isNull()),
+                "null_member": F.col("member_id").isNull(),
+                "bad_time": parse_instant("date_resulted").isNull(),
+                "null_name": F.col("result_name").isNull(),
+                "bad_value": parse_number("numeric_result").isNull(),
             },
         ),
-        *_rows_minus_distinct(lab, "lab_results", "exact_repeat", None),
-        _contribution(
+        table_problems(
             med,
             "medication_orders",
             {
-                "null_member": _count_if(F.col("member_id").isNull()),
-                "bad_time": _count_if(parse_instant("order_date").isNull()),
-                "null_name": _count_if(F.col("drug_name").isNull()),
+                "null_member": F.col("member_id").isNull(),
+                "bad_time": parse_instant("order_date").isNull(),
+                "null_name": F.col("drug_name").isNull(),
             },
         ),
-        *_rows_minus_distinct(med, "medication_orders", "exact_repeat", None),
     ]
-    union = reduce(lambda a, b: a.unionByName(b), parts)
-    return union.groupBy("table_name", "problem").agg(F.sum("rows").cast("bigint").alias("rows"))
+    return reduce(lambda a, b: a.unionByName(b), parts)
 
 
 def _late_rows(df: DataFrame, table: str, time_col: str) -> DataFrame:

@@ -70,9 +70,24 @@ def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir.rstrip('/')}/{name}.parquet"
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Spread a scan over the session's cores when it has fewer splits than cores.
+
+    A feed stored as a few large row groups scans in as many tasks, and the
+    text parsing that follows would run on those few cores only. Such a small
+    scan is repartitioned round-robin (a cheap shuffle of a small table). A
+    large feed already scans in at least as many splits as there are cores and
+    is left as it is, so no raw data is shuffled at scale.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
+
+
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read one feed with its fixed schema."""
-    return spark.read.schema(SCHEMAS[name]).parquet(table_path(data_dir, name))
+    return spread(spark.read.schema(SCHEMAS[name]).parquet(table_path(data_dir, name)))
 
 
 @dataclass(frozen=True)
