@@ -21,6 +21,7 @@ Two projection paths share one model of the result:
 from __future__ import annotations
 
 import math
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 import numpy as np
@@ -171,22 +172,27 @@ def assign(projected: DataFrame, id_col: str, algorithms: tuple[str, ...] = ("km
     """Fit the named clusterings on ``(id, projection)`` rows and assign every row.
 
     ``kmeans`` gives ``(id, cluster)``; ``gmm`` gives ``(id, cluster, probability)``
-    with the posterior of the chosen component.
+    with the posterior of the chosen component. The fits are iterative, one
+    small job per iteration, so they run concurrently on one persisted input
+    (Spark schedules jobs from several threads); each fit depends only on its
+    input and seed, so running them together changes no result.
     """
+    fitters = {"kmeans": kmeans_model, "gmm": gmm_model}
     points = _fit_points(projected, id_col)
-    out: dict[str, DataFrame] = {}
     try:
-        vectors = projected.select(id_col, array_to_vector("projection").alias("_p"))
-        if "kmeans" in algorithms:
-            model = kmeans_model(points)
-            out["kmeans"] = model.transform(vectors).select(id_col, F.col("cluster").cast("int"))
-        if "gmm" in algorithms:
-            model = gmm_model(points)
-            out["gmm"] = model.transform(vectors).select(
-                id_col, F.col("cluster").cast("int"), F.array_max(vector_to_array("_prob")).alias("probability")
-            )
+        with ThreadPoolExecutor(max_workers=len(algorithms)) as pool:
+            futures = {name: pool.submit(fitters[name], points) for name in algorithms}
+            models = {name: f.result() for name, f in futures.items()}
     finally:
         points.unpersist()
+    vectors = projected.select(id_col, array_to_vector("projection").alias("_p"))
+    out: dict[str, DataFrame] = {}
+    if "kmeans" in models:
+        out["kmeans"] = models["kmeans"].transform(vectors).select(id_col, F.col("cluster").cast("int"))
+    if "gmm" in models:
+        out["gmm"] = models["gmm"].transform(vectors).select(
+            id_col, F.col("cluster").cast("int"), F.array_max(vector_to_array("_prob")).alias("probability")
+        )
     return out
 
 

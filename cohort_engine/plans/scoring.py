@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -136,15 +137,18 @@ def feature_set_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
         "all": features.feature_tuples(dx_f, lab_f, med_f),
         "filtered": features.allow_listed_feature_tuples(dx_f, lab_f, med_f, ex.allow_lists),
     }
-    rows = [
-        score_clusterings(
+    def run_set(name: str) -> DataFrame:
+        scored = score_clusterings(
             spark,
-            write_and_read(spark, tuples, ex.location(f"{run}/feature_tuples_{name}")),
+            write_and_read(spark, sets[name], ex.location(f"{run}/feature_tuples_{name}")),
             labels,
             ex.location(f"{run}/patients_projected_{name}"),
-        ).select(F.lit(name).alias("feature_set"), "algorithm", "purity", "n")
-        for name, tuples in sets.items()
-    ]
+        )
+        return scored.select(F.lit(name).alias("feature_set"), "algorithm", "purity", "n")
+
+    # The two feature sets are independent: fit them concurrently.
+    with ThreadPoolExecutor(max_workers=len(sets)) as pool:
+        rows = list(pool.map(run_set, list(sets)))
     return reduce(lambda a, b: a.unionByName(b), rows)
 
 
