@@ -137,6 +137,7 @@ def feature_set_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
         "all": features.feature_tuples(dx_f, lab_f, med_f),
         "filtered": features.allow_listed_feature_tuples(dx_f, lab_f, med_f, ex.allow_lists),
     }
+
     def run_set(name: str) -> DataFrame:
         scored = score_clusterings(
             spark,
