@@ -102,3 +102,15 @@ def test_dense_width_is_linear(spark):
     size = width // 7 + 2
     assert len(dense[P]) == size and len(dense["patient2"]) == size
     assert dense["patient2"][1] == 1.0 and sum(dense["patient2"]) == 1.0
+
+
+def test_filter_before_or_after_aggregation_agree(spark, odd_dir):
+    from cohort_engine.plans.extract import Extract
+    from tests.compare import rows
+
+    ex = Extract(spark, odd_dir)
+    lists = ex.allow_lists
+    after = features.keep_allow_listed(features.diagnosis_features(ex.diagnoses), lists, "diagnosis")
+    entries = lists.where(F.col("list_name") == "diagnosis").select(F.col("entry").alias("code"))
+    before = features.diagnosis_features(ex.diagnoses.join(entries, "code", "left_semi"))
+    assert rows(after.collect()) == rows(before.collect())
