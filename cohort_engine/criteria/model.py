@@ -143,3 +143,26 @@ def lab_rules_from_text(lines: DataFrame, lowercase: bool = True) -> DataFrame:
         (F.regexp_extract(value, RULE_LINE, 2) == ">=").alias("inclusive"),
     )
     return rules.distinct()
+
+
+def criteria_sets_from_csv(
+    spark: SparkSession, path: str, set_name: str, normalize: bool = False
+) -> DataFrame:
+    """A criteria set read from a headerless CSV of ``code[,description]`` lines.
+
+    The first column is the entry, kept as text; a trailing ``*`` marks a
+    prefix (``250.*`` matches every ``250.`` code). Quoted commas in the
+    description are handled by the CSV reader. With ``normalize`` (drug
+    lists) entries are stripped and lower-cased, as drug names are compared.
+    """
+    raw = spark.read.csv(path, schema="entry string, description string", header=False, quote='"', escape='"')
+    entry = F.col("entry")
+    if normalize:
+        entry = F.lower(F.regexp_replace(entry, r"(?U)^\s+|\s+$", ""))
+    rows = raw.select(entry.alias("entry")).where(F.col("entry").isNotNull() & (F.col("entry") != ""))
+    is_prefix = F.col("entry").endswith("*")
+    return rows.select(
+        F.lit(set_name).alias("set_name"),
+        F.when(is_prefix, F.expr("substring(entry, 1, length(entry) - 1)")).otherwise(F.col("entry")).alias("code"),
+        F.when(is_prefix, F.lit("prefix")).otherwise(F.lit("exact")).alias("match_type"),
+    ).distinct()

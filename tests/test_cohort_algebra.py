@@ -34,3 +34,21 @@ def test_views_and_rules_from_text(spark, odd_dir):
     lines = spark.createDataFrame([(t,) for t in text], "value string")
     got = {tuple(r) for r in lab_rules_from_text(lines).collect()}
     assert got == {("hba1c", 6.0, True), ("glucose", 110.0, False), ("glucose, serum", 110.0, False)}
+
+
+def test_criteria_from_csv_files(spark, tmp_path):
+    from cohort_engine.criteria.model import criteria_from_tables, criteria_sets_from_csv
+
+    # Small criteria files in the published layout, made up for the test.
+    (tmp_path / "dx.csv").write_bytes(
+        b'790.21,Impaired fasting glucose\r\n648.81,"Abnormal glucose tolerance of mother, with delivery"\r\n250.*,Diabetes (all)'
+    )
+    (tmp_path / "med.csv").write_bytes(b"Metformin\r\nglucatrol \r\n\"insulin,ultralente\"\r\n")
+    dx = criteria_sets_from_csv(spark, str(tmp_path / "dx.csv"), "DM_RELATED_DX")
+    med = criteria_sets_from_csv(spark, str(tmp_path / "med.csv"), "T2DM_MED", normalize=True)
+    assert {tuple(r) for r in dx.collect()} == {
+        ("DM_RELATED_DX", "790.21", "exact"), ("DM_RELATED_DX", "648.81", "exact"), ("DM_RELATED_DX", "250.", "prefix")
+    }
+    crit = criteria_from_tables(dx.unionByName(med))
+    assert crit.entries("T2DM_MED") == {"metformin", "glucatrol", "insulin,ultralente"}
+    assert crit.prefixes["DM_RELATED_DX"] == {"250."}
