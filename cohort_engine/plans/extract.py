@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from cohort_engine.criteria import DIABETES_CRITERIA, Criteria
 from cohort_engine.operators import events, features, phenotype
-from cohort_engine.sources.feeds import read_feeds, read_table
+from cohort_engine.sources.feeds import RawFeeds, read_table
 from cohort_engine.storage import table_location
 
 
@@ -23,9 +23,29 @@ class Extract:
     def location(self, table: str) -> str:
         return table_location(self.spark, self.data_dir, table)
 
+    def _feed(self, name: str) -> DataFrame:
+        return read_table(self.spark, self.data_dir, name)
+
+    @cached_property
+    def encounters(self) -> DataFrame:
+        return self._feed("encounters")
+
+    @cached_property
+    def encounter_dx(self) -> DataFrame:
+        return self._feed("encounter_dx")
+
+    @cached_property
+    def lab_results(self) -> DataFrame:
+        return self._feed("lab_results")
+
     @cached_property
-    def feeds(self):
-        return read_feeds(self.spark, self.data_dir)
+    def medication_orders(self) -> DataFrame:
+        return self._feed("medication_orders")
+
+    @property
+    def feeds(self) -> RawFeeds:
+        """The four feeds; each is read (and its scan planned) only when first used."""
+        return RawFeeds(self.encounters, self.encounter_dx, self.lab_results, self.medication_orders)
 
     @cached_property
     def feature_lists(self) -> DataFrame:
@@ -33,15 +53,15 @@ class Extract:
 
     @cached_property
     def diagnoses(self) -> DataFrame:
-        return events.diagnosis_events(self.feeds.encounter_dx, self.feeds.encounters)
+        return events.diagnosis_events(self.encounter_dx, self.encounters)
 
     @cached_property
     def medications(self) -> DataFrame:
-        return events.medication_events(self.feeds.medication_orders)
+        return events.medication_events(self.medication_orders)
 
     @cached_property
     def labs(self) -> DataFrame:
-        return events.lab_events(self.feeds.lab_results)
+        return events.lab_events(self.lab_results)
 
     @cached_property
     def facts(self) -> DataFrame:

@@ -41,20 +41,20 @@ def load_events(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def filter_missing_values(spark: SparkSession, data_dir: str) -> DataFrame:
     """Raw lab rows whose value text is neither null nor empty."""
-    return events.missing_values_filtered(Extract(spark, data_dir).feeds.lab_results)
+    return events.missing_values_filtered(Extract(spark, data_dir).lab_results)
 
 
 def orphan_diagnoses(spark: SparkSession, data_dir: str) -> DataFrame:
     """Diagnosis rows whose encounter is missing."""
-    feeds = Extract(spark, data_dir).feeds
-    return events.orphan_diagnoses(feeds.encounter_dx, feeds.encounters)
+    ex = Extract(spark, data_dir)
+    return events.orphan_diagnoses(ex.encounter_dx, ex.encounters)
 
 
 def lab_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     """Lab rows that cannot become events, with reasons, written to the
     quarantine table beside the lab events table of the load job."""
     ex = Extract(spark, data_dir)
-    return write_and_read(spark, events.lab_quarantine(ex.feeds.lab_results), ex.location("lab_quarantine"))
+    return write_and_read(spark, events.lab_quarantine(ex.lab_results), ex.location("lab_quarantine"))
 
 
 def raw_feed_validation(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -64,33 +64,33 @@ def raw_feed_validation(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def late_arrivals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Lab and medication rows that arrived over seven days late, per table and month."""
-    feeds = Extract(spark, data_dir).feeds
-    return quality.late_arrivals(feeds.lab_results, feeds.medication_orders)
+    ex = Extract(spark, data_dir)
+    return quality.late_arrivals(ex.lab_results, ex.medication_orders)
 
 
 def normalize_name(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every distinct raw drug and lab test name with its normalized form."""
-    feeds = Extract(spark, data_dir).feeds
-    drugs = feeds.medication_orders.select(F.lit("medication").alias("source"), F.col("drug_name").alias("raw_name"))
-    tests = feeds.lab_results.select(F.lit("lab").alias("source"), F.col("result_name").alias("raw_name"))
+    ex = Extract(spark, data_dir)
+    drugs = ex.medication_orders.select(F.lit("medication").alias("source"), F.col("drug_name").alias("raw_name"))
+    tests = ex.lab_results.select(F.lit("lab").alias("source"), F.col("result_name").alias("raw_name"))
     names = drugs.unionByName(tests).where(F.col("raw_name").isNotNull()).distinct()
     return names.select("source", "raw_name", normalize_expr("raw_name").alias("normalized"))
 
 
 def parse_number(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every distinct raw lab value text with its number, or null."""
-    labs = Extract(spark, data_dir).feeds.lab_results
+    labs = Extract(spark, data_dir).lab_results
     raw = labs.select(F.col("numeric_result").alias("raw")).where(F.col("raw").isNotNull()).distinct()
     return raw.select("raw", parse_number_expr("raw").alias("value"))
 
 
 def parse_date(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every distinct raw time text, validated against the strict feed pattern."""
-    feeds = Extract(spark, data_dir).feeds
+    ex = Extract(spark, data_dir)
     raw = (
-        feeds.encounters.select(F.col("encounter_datetime").alias("raw"))
-        .unionByName(feeds.lab_results.select(F.col("date_resulted").alias("raw")))
-        .unionByName(feeds.medication_orders.select(F.col("order_date").alias("raw")))
+        ex.encounters.select(F.col("encounter_datetime").alias("raw"))
+        .unionByName(ex.lab_results.select(F.col("date_resulted").alias("raw")))
+        .unionByName(ex.medication_orders.select(F.col("order_date").alias("raw")))
         .where(F.col("raw").isNotNull())
         .distinct()
     )
@@ -107,13 +107,13 @@ def raw_csv_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """Round-trip the raw lab feed through header CSV files with text-only columns."""
     ex = Extract(spark, data_dir)
     location = ex.location("lab_results_csv")
-    delimited.write_header_csv(ex.feeds.lab_results, location)
-    return delimited.read_header_csv(spark, location, ex.feeds.lab_results.schema)
+    delimited.write_header_csv(ex.lab_results, location)
+    return delimited.read_header_csv(spark, location, ex.lab_results.schema)
 
 
 def encounter_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge the encounter messages into the current encounters table; latest arrival wins."""
     ex = Extract(spark, data_dir)
-    table = VersionedTable(spark, ex.location("encounters_current"), ex.feeds.encounters.schema)
-    table.merge(ex.feeds.encounters, encounter_winners)
+    table = VersionedTable(spark, ex.location("encounters_current"), ex.encounters.schema)
+    table.merge(ex.encounters, encounter_winners)
     return table.current()
