@@ -1,10 +1,5 @@
 """Query names mapped to the library jobs, for the tests."""
 
-from cohort_engine.plans import featurizing, labelling, loading, scoring, streams
+from cohort_engine.plans.catalog import jobs
 
-JOBS = {}
-for module in (featurizing, labelling, loading, scoring, streams):
-    for name in dir(module):
-        fn = getattr(module, name)
-        if callable(fn) and getattr(fn, "__module__", "") == module.__name__ and not name.startswith("_"):
-            JOBS[name] = fn
+JOBS = jobs()

@@ -46,3 +46,13 @@ def test_returned_tables_survive_later_jobs(spark, odd_dir):
     results = {name: JOBS[name](spark, odd_dir) for name in names}
     for name in names:
         assert results[name].count() > 0
+
+
+def test_catalog_lists_every_job(capsys):
+    from cohort_engine.__main__ import main
+
+    assert main(["--list"]) == 0
+    out = capsys.readouterr().out
+    for name in ("phenotype_labels", "feature_set_comparison", "stream_lab_events", "cohort_code_prevalence"):
+        assert name in out
+    assert len(JOBS) >= 80
