@@ -10,6 +10,7 @@ from __future__ import annotations
 import argparse
 import sys
 
+from pyspark import SparkConf
 from pyspark.sql import SparkSession
 
 from cohort_engine.plans.catalog import jobs
@@ -31,7 +32,11 @@ def main(argv: list[str] | None = None) -> int:
         return 0
     if args.job not in catalog or not args.folder:
         parser.error("give a job name (see --list) and a folder of tables")
-    spark = SparkSession.builder.appName(f"cohort_engine {args.job}").getOrCreate()
+    builder = SparkSession.builder.appName(f"cohort_engine {args.job}")
+    if SparkConf().get("spark.ui.enabled") is None:
+        # A batch run needs no web UI; set spark.ui.enabled to have one.
+        builder = builder.config("spark.ui.enabled", "false")
+    spark = builder.getOrCreate()
     result = catalog[args.job](spark, args.folder)
     if args.output:
         result.write.mode("overwrite").parquet(args.output)
