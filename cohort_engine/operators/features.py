@@ -16,6 +16,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from cohort_engine.functions import utc_date
 from cohort_engine.storage import ensure_checkpoint_dir
 
 FEATURE_COLUMNS = ["patient_id", "feature", "value"]
@@ -183,3 +184,28 @@ def labelled_vectors(sparse: DataFrame, labels: DataFrame) -> DataFrame:
     return sparse.join(labels, "patient_id", "inner").select(
         "patient_id", F.col("label").cast("int"), "size", "indices", "values"
     )
+
+
+def feature_drift(diagnoses: DataFrame, medications: DataFrame, labs: DataFrame) -> DataFrame:
+    """Per domain, feature and UTC event year: events, distinct patients, and
+    for labs the mean non-NaN value, to see features appear or fade over time.
+
+    Events without a time or a patient, and NaN lab values, are left out. One
+    union and one aggregation; the distinct patient count is planned as a
+    two-step aggregation, so a hot feature is combined on the map side.
+    """
+    dx = diagnoses.select(F.lit("diagnosis").alias("domain"), F.col("code").alias("feature"), "patient_id", "ts",
+                          F.lit(None).cast("double").alias("value"))
+    med = medications.select(F.lit("medication").alias("domain"), F.col("medicine").alias("feature"), "patient_id", "ts",
+                             F.lit(None).cast("double").alias("value"))
+    lab = labs.where(~F.isnan("value")).select(F.lit("lab").alias("domain"), F.col("result_name").alias("feature"),
+                                               "patient_id", "ts", "value")
+    rows = dx.unionByName(med).unionByName(lab).where(
+        F.col("feature").isNotNull() & F.col("patient_id").isNotNull() & F.col("ts").isNotNull()
+    )
+    return rows.groupBy("domain", "feature", F.year(utc_date("ts")).alias("year")).agg(
+        F.count(F.lit(1)).alias("events"),
+        F.count_distinct("patient_id").alias("patients"),
+        F.avg("value").alias("mean_value"),
+    ).select("domain", "feature", F.col("year").cast("int"), F.col("events").cast("bigint"),
+             F.col("patients").cast("bigint"), "mean_value")

@@ -79,6 +79,12 @@ def labelled_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     return features.labelled_vectors(features.sparse_vectors(_written_tuples(ex, "labelled_vectors")), ex.labels)
 
 
+def feature_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Events, patients and lab means per feature and UTC event year."""
+    ex = Extract(spark, data_dir)
+    return features.feature_drift(ex.diagnoses, ex.medications, ex.labs)
+
+
 def sample_by_id_modulo(spark: SparkSession, data_dir: str, m: int = 17) -> DataFrame:
     """Whole patients sampled from the feature tuples by numeric id modulo ``m``."""
     return filters.sample_by_id_modulo(Extract(spark, data_dir).feature_tuples, m)

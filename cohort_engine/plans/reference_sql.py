@@ -314,6 +314,14 @@ FROM grid LEFT JOIN cells ON grid.patient_id = cells.patient_id AND grid.i = cel
 LABELLED_VECTORS_SQL = f"""WITH {FACTS}, dxf2 AS ({_DX_FEATURES}), medf2 AS ({_MED_FEATURES}), labf2 AS ({_LAB_FEATURES}),
 ft AS (SELECT * FROM dxf2 UNION ALL SELECT * FROM labf2 UNION ALL SELECT * FROM medf2), {_INDEX}, {_SPARSE}
 SELECT sv.patient_id, l.label, sv.size, sv.indices, sv."values" FROM sv JOIN labels l ON sv.patient_id = l.patient_id"""
+FEATURE_DRIFT_SQL = f"""WITH {_EVENTS}, rows AS (
+  SELECT 'diagnosis' AS domain, code AS feature, patient_id, ts, CAST(NULL AS DOUBLE) AS value FROM dx
+  UNION ALL SELECT 'medication', medicine, patient_id, ts, CAST(NULL AS DOUBLE) FROM med
+  UNION ALL SELECT 'lab', result_name, patient_id, ts, value FROM lab WHERE NOT isnan(value))
+SELECT domain, feature, CAST(year(ts) AS INTEGER) AS year, CAST(count(*) AS BIGINT) AS events,
+       CAST(count(DISTINCT patient_id) AS BIGINT) AS patients, avg(value) AS mean_value
+FROM rows WHERE feature IS NOT NULL AND patient_id IS NOT NULL AND ts IS NOT NULL
+GROUP BY domain, feature, year(ts)"""
 SAMPLE_BY_ID_MODULO_SQL = f"""WITH {_FEATURES}
 SELECT * FROM ft WHERE regexp_matches(substr(patient_id, 1, 9), '^[0-9]{{9}}$')
   AND CAST(substr(patient_id, 1, 9) AS BIGINT) % 17 = 0"""
@@ -395,6 +403,7 @@ REFERENCE_SQL: dict[str, str] = {
     "dense_vectors": DENSE_VECTORS_SQL,
     "labelled_vectors": LABELLED_VECTORS_SQL,
     "sample_by_id_modulo": SAMPLE_BY_ID_MODULO_SQL,
+    "feature_drift": FEATURE_DRIFT_SQL,
     "contingency_counts": CONTINGENCY_COUNTS_SQL,
     "cluster_majority": CLUSTER_MAJORITY_SQL,
     "purity": PURITY_SQL,
