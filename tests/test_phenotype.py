@@ -1,6 +1,7 @@
 """The labelling rule on a hand-made branch table: one patient per branch."""
 
 import datetime as dt
+import math
 
 import pytest
 from pyspark.sql import functions as F
@@ -132,12 +133,28 @@ def test_codes_per_patient_keeps_repeats(spark):
     assert got == {"a": ["250.00", "401.9", "401.9"], "b": []}
 
 
-def test_cohort_lab_summary_laws(spark, odd_dir):
+def test_cohort_lab_summary_against_brute_force(spark, odd_dir):
+    from bisect import bisect_left, bisect_right
+    from collections import defaultdict
+
     from cohort_engine.plans.extract import Extract
 
     ex = Extract(spark, odd_dir)
-    summary = cohorts.cohort_lab_summary(ex.labs, ex.labels).collect()
-    assert summary
-    for r in summary:
-        assert 1 <= r.patients <= r.rows
-        assert r.p50 <= r.p90
+    labels = {r.patient_id: r.label for r in ex.labels.collect()}
+    values, patients = defaultdict(list), defaultdict(set)
+    for r in ex.labs.collect():
+        if r.patient_id is None or r.result_name is None or math.isnan(r.value) or r.patient_id not in labels:
+            continue
+        key = (labels[r.patient_id], r.result_name)
+        values[key].append(r.value)
+        patients[key].add(r.patient_id)
+    got = {(r.label, r.result_name): r for r in cohorts.cohort_lab_summary(ex.labs, ex.labels).collect()}
+    assert set(got) == set(values)
+    for key, xs in values.items():
+        r, xs = got[key], sorted(xs)
+        n = len(xs)
+        assert (r.patients, r.rows) == (len(patients[key]), n)
+        assert r.mean_value == pytest.approx(sum(xs) / n)
+        for q, v in ((0.5, r.p50), (0.9, r.p90)):
+            assert v in xs
+            assert bisect_left(xs, v) <= q * n + 0.01 * n and bisect_right(xs, v) >= q * n - 0.01 * n
