@@ -79,8 +79,7 @@ def lab_arrivals_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
     return jobs.read_lab_arrivals_by_day(spark, f"{root}/table")
 
 
-def incremental_phenotype_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The label table kept current from streams of the four feeds."""
+def _phenotype_refresh(spark: SparkSession, data_dir: str) -> tuple[VersionedTable, str]:
     dx_sink = _diagnosis_sink(spark, data_dir)
     root = _root(spark, data_dir, "phenotype_refresh")
     table = VersionedTable(spark, f"{root}/phenotype_labels", jobs.LABELS_SCHEMA)
@@ -90,11 +89,25 @@ def incremental_phenotype_refresh(spark: SparkSession, data_dir: str) -> DataFra
         stream_table(spark, data_dir, "lab_results"),
         table,
         f"{root}/checkpoints",
+        audit=f"{root}/label_changes",
     )
     jobs.await_all(queries)
+    return table, f"{root}/label_changes"
+
+
+def incremental_phenotype_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The label table kept current from streams of the four feeds."""
+    table, _ = _phenotype_refresh(spark, data_dir)
     return table.current()
 
 
+def label_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The audit trail of the incremental labelling: per batch, the patients
+    whose label changed, with the old label (null for a first label) and the new."""
+    _, audit = _phenotype_refresh(spark, data_dir)
+    return jobs.read_label_changes(spark, audit)
+
+
 def incremental_feature_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """The feature table kept current from streams of the four feeds."""
     dx_sink = _diagnosis_sink(spark, data_dir)

@@ -174,17 +174,31 @@ def read_lab_arrivals_by_day(spark: SparkSession, table_root: str) -> DataFrame:
 # Incremental refreshes -------------------------------------------------------
 
 
-def _upsert_batches(table: VersionedTable, keys: list[str], compare: list[str] | None):
+def _upsert_batches(
+    table: VersionedTable, keys: list[str], compare: list[str] | None, audit: str | None = None
+):
     """A ``foreachBatch`` function merging each batch into ``table`` as snapshot
     ``batch_id + 1``; with ``compare``, only rows whose values changed are
-    merged, and a batch that changes nothing writes no snapshot."""
+    merged, and a batch that changes nothing writes no snapshot. With
+    ``audit``, the changed rows and their previous values are written to
+    ``audit/batch_id=<id>`` (overwritten on a replay of that batch)."""
 
     def apply(batch: DataFrame, batch_id: int) -> None:
         version = batch_id + 1
         updates = batch.select(*table.schema.fieldNames())
         previous = [v for v in table.versions() if v < version]
-        if compare and previous:
-            updates = updates.join(table.snapshot(previous[-1]), keys + compare, "left_anti")
+        base = table.snapshot(previous[-1]) if previous else None
+        if compare and base is not None:
+            updates = updates.join(base, keys + compare, "left_anti")
+        if audit and compare:
+            if base is not None:
+                old = base.select(*keys, *[F.col(c).alias(f"old_{c}") for c in compare])
+                changes = updates.join(old, keys, "left")
+            else:
+                changes = updates.select(*keys, *compare, *[F.lit(None).cast(updates.schema[c].dataType).alias(f"old_{c}") for c in compare])
+            changes.select(*keys, *[f"old_{c}" for c in compare], *compare).write.mode("overwrite").parquet(
+                f"{audit}/batch_id={batch_id}"
+            )
         if previous and updates.isEmpty():
             # Nothing changed: the newest snapshot stays the current table.
             return
@@ -201,10 +215,12 @@ def start_phenotype_refresh(
     checkpoints: str,
     trigger: dict = DEFAULT_TRIGGER,
     criteria: Criteria = DIABETES_CRITERIA,
+    audit: str | None = None,
 ) -> list[StreamingQuery]:
     """Keep the label table current. Per-patient facts are a streaming
     aggregation (one state row per patient); each batch relabels the patients
-    it updated and upserts only the labels that changed."""
+    it updated and upserts only the labels that changed, recording each
+    change (old and new label) under ``audit`` when given."""
     facts = phenotype.patient_facts(
         dx_events_stream, events.medication_events(medication_stream), events.lab_events(lab_stream), criteria
     )
@@ -213,13 +229,30 @@ def start_phenotype_refresh(
         labels.writeStream.outputMode("update")
         .option("checkpointLocation", f"{checkpoints}/phenotype_refresh")
         .queryName("phenotype_refresh")
-        .foreachBatch(_upsert_batches(table, ["patient_id"], ["label"]))
+        .foreachBatch(_upsert_batches(table, ["patient_id"], ["label"], audit))
         .trigger(**trigger)
         .start()
     )
     return [query]
 
 
+LABEL_CHANGES_SCHEMA = StructType(
+    [
+        StructField("patient_id", StringType()),
+        StructField("old_label", IntegerType()),
+        StructField("label", IntegerType()),
+        StructField("batch_id", LongType()),
+    ]
+)
+
+
+def read_label_changes(spark: SparkSession, audit: str) -> DataFrame:
+    """The recorded label changes: ``(batch_id, patient_id, old_label, new_label)``;
+    ``old_label`` is null for a patient's first label."""
+    log = spark.read.schema(LABEL_CHANGES_SCHEMA).option("basePath", audit).parquet(audit)
+    return log.select("batch_id", "patient_id", "old_label", F.col("label").alias("new_label"))
+
+
 def _feature_rows(dx_events_stream: DataFrame, medication_stream: DataFrame, lab_stream: DataFrame) -> DataFrame:
     dx = dx_events_stream.where(F.col("patient_id").isNotNull() & F.col("code").isNotNull()).select(
         "patient_id", F.lit("diagnosis").alias("domain"), F.col("code").alias("feature"), F.lit(None).cast("double").alias("x")

@@ -61,7 +61,7 @@ def test_diagnosis_join_waits_for_late_encounters(spark, tmp_path):
     assert sorted((r.patient_id, r.code) for r in got.collect()) == [("000000001", "250.00"), ("000000002", "401.9")]
 
 
-def test_label_refresh_updates_in_place(spark, tmp_path):
+def test_label_refresh_updates_in_place_and_audits(spark, tmp_path):
     dx_sink, med_in, lab_in = tmp_path / "dx", tmp_path / "med", tmp_path / "lab"
     _write(spark.createDataFrame([], jobs.DIAGNOSIS_EVENTS_SCHEMA), dx_sink)
     _write(spark.createDataFrame([], MEDICATION_ORDERS), med_in)
@@ -73,7 +73,7 @@ def test_label_refresh_updates_in_place(spark, tmp_path):
             stream_files(spark, str(dx_sink), jobs.DIAGNOSIS_EVENTS_SCHEMA),
             stream_files(spark, str(med_in), MEDICATION_ORDERS),
             stream_files(spark, str(lab_in), LAB_RESULTS),
-            table, str(tmp_path / "ck"),
+            table, str(tmp_path / "ck"), audit=str(tmp_path / "audit"),
         ))
 
     run()
@@ -84,6 +84,8 @@ def test_label_refresh_updates_in_place(spark, tmp_path):
     assert [tuple(r) for r in table.current().collect()] == [("000000001", 3)]
     run()
     assert table.current().count() == 1
+    changes = jobs.read_label_changes(spark, str(tmp_path / "audit")).orderBy("batch_id").collect()
+    assert [(r.patient_id, r.old_label, r.new_label) for r in changes] == [("000000001", None, 2), ("000000001", 2, 3)]
 
 
 def test_lab_arrivals_by_day(spark, odd_dir, tmp_path):
@@ -162,3 +164,14 @@ def test_unchanged_labels_write_no_snapshot(spark, tmp_path):
     run()
     assert len(table.versions()) == 1
     assert [tuple(r) for r in table.current().collect()] == [("000000001", 2)]
+
+
+def test_label_changes_job_ends_at_batch_labels(spark, odd_dir):
+    from cohort_engine.plans import labelling, streams
+
+    changes = streams.label_changes(spark, odd_dir).collect()
+    latest = {}
+    for r in sorted(changes, key=lambda r: r.batch_id):
+        assert r.old_label == latest.get(r.patient_id)
+        latest[r.patient_id] = r.new_label
+    assert latest == {r.patient_id: r.label for r in labelling.phenotype_labels(spark, odd_dir).collect()}
