@@ -11,6 +11,8 @@ from cohort_engine.llm import benchmark_leaks as leaks
 from cohort_engine.llm import exact_copies as copies
 from cohort_engine.llm import language_id as languages
 from cohort_engine.llm import personal_data as personal
+from cohort_engine.llm import repeated_paragraphs as paragraphs
+from cohort_engine.llm import repeated_passages as repeats
 from cohort_engine.llm import sequence_packing as packing
 from cohort_engine.llm import similar_documents as similar
 from cohort_engine.llm import text_quality as quality
@@ -83,3 +85,17 @@ def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
 def similar_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Every document with its group of documents that share nine tenths of their three-word shingles."""
     return similar.similar_documents(_table(spark, folder, "documents"), shingle_words=3, percent=90).drop("text_key", "first")
+
+
+def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document after removing strings of 50 bytes that an earlier one holds."""
+    cut = repeats.without_repeats(_table(spark, folder, "documents"))
+    length = F.aggregate("removed", F.lit(0).cast("long"), lambda n, run: n + run["end"] - run["begin"])
+    return cut.select(
+        "doc_id", "n_bytes", length.alias("n_removed"), F.size("removed").cast("long").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256")
+    )
+
+
+def repeated_paragraphs(spark: SparkSession, folder: str) -> DataFrame:
+    """Every paragraph that nearly or exactly repeats in another document."""
+    return paragraphs.repeated_paragraphs(_table(spark, folder, "documents"))
