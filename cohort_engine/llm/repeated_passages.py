@@ -3,9 +3,11 @@
 Every string of a given length is assigned to an anchor, the smallest hash among
 the short strings inside it, so equal strings always meet under the same anchor.
 Neighbouring strings mostly share their anchor; the stretch of text that they
-cover travels as one segment.
+cover is a segment. Documents are dealt into shares of some megabytes. The shares
+first exchange bare anchors, and then only the segments whose anchor several
+documents have.
 
-Where segments of several documents meet, their Burrows-Wheeler transform is
+Where such segments meet, their Burrows-Wheeler transform is
 built and explored breadth first: intervals of strings with a common prefix are
 extended backwards by one character at a time, which finds the common prefix
 lengths of neighbours in increasing order. The search ends at the length asked
@@ -28,12 +30,14 @@ from cohort_engine.llm.rows import NO_ID
 
 #: Bytes that a removed string has at least, and bytes of the strings hashed for anchors.
 LEAST_BYTES, ANCHOR_BYTES = 50, 16
-#: Buckets of anchors for each shuffle partition.
-BUCKETS = 8
+#: Shares of the documents, and buckets of anchors, for each shuffle partition.
+SHARES = BUCKETS = 4
 #: Ends every segment in a transform; no UTF-8 text holds this byte.
 SEPARATOR = 0xFF
 
-_COLUMNS = (("anchor", np.uint64), ("id", np.int64), ("start", np.int64), ("length", np.int32), ("mark", np.uint16))
+#: What travels with each segment: its anchor's upper half, its document's id and
+#: place in its share, and where it lies there.
+_COLUMNS = (("anchor", np.uint32), ("id", np.int64), ("row", np.int32), ("start", np.int64), ("length", np.int32))
 
 
 def sorted_rotations(data: np.ndarray, depth: int) -> np.ndarray:
@@ -43,7 +47,7 @@ def sorted_rotations(data: np.ndarray, depth: int) -> np.ndarray:
         key = (key << np.uint64(8)) | np.roll(data, -k)
     reach = 8
     while True:
-        order = np.argsort(key, kind="stable")
+        order = np.argsort(key)
         if reach >= depth:
             return order
         ordered = key[order]
@@ -100,10 +104,12 @@ def _segments(data: np.ndarray, offsets: np.ndarray, least: int) -> tuple[np.nda
     none = np.zeros(0, np.int64)
     if len(data) < least:
         return none.astype(np.uint64), none, none, none
-    hashes, reach = data.astype(np.uint64) + np.uint64(1), 1
+    hashes, reach, factor = data.astype(np.uint64), 1, 0x9E3779B97F4A7C15
     while reach < ANCHOR_BYTES:
-        hashes = mix(hashes[: len(hashes) - reach] * np.uint64(0x9E3779B97F4A7C15) + hashes[reach:])
-        reach *= 2
+        joined = hashes[: len(hashes) - reach] * np.uint64(factor)
+        joined += hashes[reach:]
+        hashes, reach, factor = joined, reach * 2, factor * factor % 2**64
+    hashes = mix(hashes)
     count, reach = least - ANCHOR_BYTES + 1, 1
     while reach < count:
         step = min(reach, count - reach)
@@ -142,64 +148,120 @@ def _least_of_group(key: np.ndarray, values: np.ndarray) -> np.ndarray:
     return out
 
 
-def _send(batches: Iterator[pa.RecordBatch], least: int, buckets: int) -> Iterator[pa.RecordBatch]:
-    """Segments of all texts, packed by bucket of their anchor.
-
-    Of segments that repeat in one piece of the table, only the smallest
-    document's goes on; the others are settled and pass as removed spans.
+def _in_order(table: pa.Table) -> pa.Table:
+    """The texts of a share in an order that doesn't depend on how they arrived."""
+    return table.sort_by([("id", "ascending"), ("mark", "ascending")])
+
+
+def _by_bucket(anchor: np.ndarray, buckets: int) -> np.ndarray:
+    return (anchor % np.uint64(buckets)).astype(np.int32)
+
+
+def _edges(*keys: np.ndarray) -> np.ndarray:
+    """Where runs of equal keys start, and the end."""
+    new = np.zeros(len(keys[0]) + 1, bool)
+    new[[0, -1]] = True
+    for key in keys:
+        new[1:-1] |= key[1:] != key[:-1]
+    return np.flatnonzero(new)
+
+
+def _share_segments(table: pa.Table, least: int) -> Iterator[tuple[np.ndarray, ...]]:
+    """Bytes of a part of the share, then anchor, id, row, start there, start in the text and length of its segments."""
+    data, offsets = text_bytes(table.column("text"))
+    ids = table.column("id").to_numpy()
+    for a, b in pieces(offsets):
+        part, own = data[offsets[a] : offsets[b]], offsets[a : b + 1] - offsets[a]
+        anchor, row, start, length = _segments(part, own, least)
+        yield part, anchor, ids[a:b][row], row + a, start, start - own[row], length
+
+
+def _announce(table: pa.Table, least: int, buckets: int) -> pa.Table:
+    """The distinct anchors of a share by bucket, and which of them several of its documents have."""
+    found = [(p[1], p[2]) for p in _share_segments(_in_order(table), least)]
+    anchor, owner = (np.concatenate([f[k] for f in found]) for k in (0, 1))
+    order, heads = _group_heads(anchor)
+    several = np.minimum.reduceat(owner[order], heads) < np.maximum.reduceat(owner[order], heads) if len(heads) else heads > 0
+    anchor = anchor[order][heads]
+    bucket = _by_bucket(anchor, buckets)
+    order = np.argsort(bucket, kind="stable")
+    bucket, anchor, several = bucket[order], anchor[order], several[order]
+    edges = _edges(bucket) if len(bucket) else np.zeros(1, int)
+    upper = (anchor >> np.uint64(32)).astype(np.uint32)
+    cut = lambda values: pa.array([values[x:z].tobytes() for x, z in zip(edges[:-1], edges[1:])], pa.binary())
+    return pa.table({
+        "bucket": pa.array(bucket[edges[:-1]]), "share": pa.array(np.full(len(edges) - 1, table.column("share")[0].as_py(), np.int32)),
+        "anchors": cut(upper), "several": cut(several),
+    })
+
+
+def _shared_anchors(table: pa.Table) -> pa.Table:
+    """For each share the anchors of this bucket that more than one document has."""
+    anchors = [np.frombuffer(x, np.uint32) for x in table.column("anchors").to_pylist()]
+    anchor = np.concatenate(anchors)
+    several = np.frombuffer(b"".join(table.column("several").to_pylist()), bool)
+    order, heads = _group_heads(anchor)
+    counts = np.diff(np.r_[heads, len(anchor)])
+    meets = np.empty(len(anchor), bool)
+    meets[order] = np.repeat((counts > 1) | np.logical_or.reduceat(several[order], heads), counts)
+    bounds = np.cumsum([0, *map(len, anchors)])
+    chosen = [anchor[x:z][meets[x:z]].tobytes() for x, z in zip(bounds[:-1], bounds[1:])]
+    return pa.table({"share": table.column("share"), "bucket": table.column("bucket"), "anchors": pa.array(chosen, pa.binary())})
+
+
+def _send(table: pa.Table, shared: pa.Table, least: int, buckets: int) -> pa.Table:
+    """The segments of a share whose anchors other documents have, packed by bucket.
+
+    Of segments that repeat in the share, only the smallest document's goes on;
+    the others are settled and pass as removed spans.
     """
-    pack = zstandard.ZstdCompressor(level=1).compress
-    for batch in batches:
-        all_data, all_offsets = text_bytes(batch.column("text"))
-        ids, marks = batch.column("id").to_numpy(), batch.column("mark").to_numpy().astype(np.uint16)
-        for a, b in pieces(all_offsets):
-            data, offsets = all_data[all_offsets[a] : all_offsets[b]], all_offsets[a : b + 1] - all_offsets[a]
-            anchor, row, start, length = _segments(data, offsets, least)
-            if not len(anchor):
-                continue
-            owner = ids[a:b][row]
-            settled = _least_of_group(span_hashes(data, start, start + length) ^ anchor, owner) < owner
-            bucket = (mix(anchor) % np.uint64(buckets)).astype(np.int64)
-            order = np.lexsort((anchor, settled, bucket))
-            values = {"anchor": anchor, "id": owner, "start": start - offsets[row], "length": length.astype(np.int32), "mark": marks[a:b][row]}
-            columns = [values[name][order].astype(kind) for name, kind in _COLUMNS]
-            bucket, settled, start, length = bucket[order], settled[order], start[order], length[order]
-            edges = np.flatnonzero(np.r_[True, bucket[1:] != bucket[:-1], True])
-            rows = []
-            for x, z in zip(edges[:-1], edges[1:]):
-                y = z - int(settled[x:z].sum())
-                head = [c[x:z].tobytes() for c in columns]
-                rows.append((int(bucket[x]), int(z - x), int(y - x), pack(b"".join([*head, data[_spread(start[x:y], length[x:y])].tobytes()]))))
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(c, k) for c, k in zip(zip(*rows), (pa.int64(), pa.int64(), pa.int64(), pa.binary()))], ["bucket", "n", "open", "packed"]
-            )
+    wanted = np.sort(np.concatenate([np.zeros(0, np.uint64)] + [
+        np.frombuffer(x, np.uint32).astype(np.uint64) | np.uint64(b << 32) for x, b in zip(shared.column("anchors").to_pylist(), shared.column("bucket").to_pylist())
+    ]))
+    pack, rows = zstandard.ZstdCompressor(level=3).compress, []
+    for data, anchor, owner, row, at, start, length in _share_segments(_in_order(table), least) if len(table) and len(wanted) else ():
+        bucket = _by_bucket(anchor, buckets)
+        name = (anchor >> np.uint64(32)) | (bucket.astype(np.uint64) << np.uint64(32))
+        chosen = wanted[np.minimum(np.searchsorted(wanted, name), len(wanted) - 1)] == name
+        anchor, owner, row, at, start, length, bucket = (c[chosen] for c in (anchor, owner, row, at, start, length, bucket))
+        if not len(anchor):
+            continue
+        settled = _least_of_group(span_hashes(data, at, at + length) ^ anchor, owner) < owner
+        order = np.lexsort((settled, bucket))
+        values = {"anchor": anchor >> np.uint64(32), "id": owner, "row": row, "start": start, "length": length}
+        columns = [values[name][order].astype(kind) for name, kind in _COLUMNS]
+        bucket, settled, at, length = bucket[order], settled[order], at[order], length[order]
+        edges = _edges(bucket)
+        for x, z in zip(edges[:-1], edges[1:]):
+            y = z - int(settled[x:z].sum())
+            head = [c[x:z].tobytes() for c in columns]
+            rows.append((int(bucket[x]), int(z - x), int(y - x), pack(b"".join([*head, data[_spread(at[x:y], length[x:y])].tobytes()]))))
+    share = table.column("share")[0].as_py() if rows else 0
+    columns = zip(*rows) if rows else [()] * 4
+    table = pa.table([pa.array(c, k) for c, k in zip(columns, (pa.int32(), pa.int64(), pa.int64(), pa.binary()))], ["bucket", "n", "open", "packed"])
+    return table.append_column("share", pa.array(np.full(len(rows), share, np.int32)))
 
 
 def _meet(table: pa.Table, least: int) -> pa.Table:
-    """The spans to remove among the segments of one bucket."""
+    """The spans to remove among the segments of one bucket, packed by share."""
     unpack = zstandard.ZstdDecompressor().decompress
     parts: list[list[np.ndarray]] = []
     settled: list[list[np.ndarray]] = []
-    for n, n_open, packed in zip(*(table.column(c).to_pylist() for c in ("n", "open", "packed"))):
+    for n, n_open, packed, share in zip(*(table.column(c).to_pylist() for c in ("n", "open", "packed", "share"))):
         raw, at, columns = unpack(packed), 0, []
         for _, kind in _COLUMNS:
             columns.append(np.frombuffer(raw, kind, n, at))
             at += n * np.dtype(kind).itemsize
-        # Only anchors that several documents hold matter, but that shows only when all have come.
+        columns.append(np.full(n, share, np.int32))
         parts.append([c[:n_open] for c in columns] + [np.frombuffer(raw, np.uint8, -1, at)])
         settled.append([c[n_open:] for c in columns])
-    anchor, owner, start, length, mark = (np.concatenate([p[k] for p in parts]) for k in range(5))
+    anchor, owner, row, start, length, share = (np.concatenate([p[k] for p in parts]) for k in range(6))
     length = length.astype(np.int64)
-    data = np.concatenate([p[5] for p in parts])
+    own = np.concatenate([p[6] for p in parts])
     at = np.cumsum(length) - length
-
-    shared = _least_of_group(anchor, owner) < -_least_of_group(anchor, -owner)
-    anchor, owner, start, length, mark, at = (c[shared] for c in (anchor, owner, start, length, mark, at))
-    done = [np.concatenate([s[k] for s in settled]) for k in range(5)]
-    spans = [(done[1], done[4], done[2], done[2] + done[3])]
+    done = [np.concatenate([s[k] for s in settled]) for k in range(6)]
+    spans = [(done[5], done[2], done[3], done[3] + done[4])]
     if len(anchor):
-        own = data[_spread(at, length)]
-        at = np.cumsum(length) - length
         # Equal segments stand in the transform once, for the smallest of their documents.
         order, heads = _group_heads(span_hashes(own, at, at + length) ^ anchor)
         kind = np.empty(len(order), np.int64)
@@ -210,10 +272,9 @@ def _meet(table: pa.Table, least: int) -> pa.Table:
         begin = np.cumsum(size) - size
         text = np.full(int(size.sum()), SEPARATOR, np.uint8)
         text[_spread(begin, length[one])] = own[_spread(at[one], length[one])]
-        del own
 
-        holder = np.full(len(text), NO_ID)
         strings = length[one] - least + 1
+        holder = np.full(len(text), NO_ID)
         holder[_spread(begin, strings)] = np.repeat(first_owner, strings)
         suffixes, groups = equal_string_groups(text, least)
         earliest = np.empty(len(text), np.int64)
@@ -223,12 +284,16 @@ def _meet(table: pa.Table, least: int) -> pa.Table:
         segment = np.repeat(np.arange(len(owner)), strings)
         gone = earliest[_spread(begin[kind], strings)] < owner[segment]
         place = _spread(start, strings)
-        opens = gone & np.r_[True, ~gone[:-1] | (segment[1:] != segment[:-1])]
-        closes = gone & np.r_[~gone[1:] | (segment[1:] != segment[:-1]), True]
+        apart = segment[1:] != segment[:-1]
+        opens = gone & np.r_[True, ~gone[:-1] | apart]
+        closes = gone & np.r_[~gone[1:] | apart, True]
         held = segment[opens]
-        spans.append((owner[held], mark[held], place[opens], place[closes] + least))
-    ids, marks, begins, ends = (np.concatenate([s[k] for s in spans]) for k in range(4))
-    return pa.table({"id": ids, "mark": marks.astype(np.int32), "begin": begins, "end": ends})
+        spans.append((share[held], row[held], place[opens], place[closes] + least))
+    share, *values = (np.concatenate([s[k] for s in spans]).astype(np.int64) for k in range(4))
+    order = np.lexsort((values[0], share))
+    share, edges = share[order], _edges(share[order]) if len(share) else np.zeros(1, int)
+    packed = [np.array([v[order[x:z]] for v in values]).tobytes() for x, z in zip(edges[:-1], edges[1:])]
+    return pa.table({"share": pa.array(share[edges[:-1]].astype(np.int32)), "spans": pa.array(packed, pa.binary())})
 
 
 def _union(begins: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -239,36 +304,33 @@ def _union(begins: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray
     return begins[new], ends[np.r_[new[1:], True]]
 
 
-def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _cut(table: pa.Table, found: pa.Table) -> pa.Table:
+    """The texts of a share without the spans found for them."""
+    table = _in_order(table)
+    data, offsets = text_bytes(table.column("text"))
+    spans = [np.frombuffer(x, np.int64).reshape(3, -1) for x in found.column("spans").to_pylist()]
+    row, begins, ends = np.concatenate([np.zeros((3, 0), np.int64), *spans], axis=1)
+    order = np.argsort(row, kind="stable")
+    row, begins, ends = row[order], begins[order], ends[order]
+    bounds = np.searchsorted(row, np.arange(len(table) + 1))
+    kept, runs = [], []
+    for number, (x, y) in enumerate(zip(bounds[:-1], bounds[1:])):
+        text, own = data[offsets[number] : offsets[number + 1]], ((), ())
+        if x < y:
+            own = _union(begins[x:y], ends[x:y])
+            edges = np.r_[0, np.column_stack(own).ravel(), len(text)]
+            text = np.concatenate([text[p:q] for p, q in zip(edges[::2], edges[1::2])])
+        kept.append(text.tobytes())
+        runs.append([{"begin": int(p), "end": int(q)} for p, q in zip(*own)])
     kind = pa.list_(pa.struct([("begin", pa.int64()), ("end", pa.int64())]))
-    for batch in batches:
-        data, offsets = text_bytes(batch.column("text"))
-        found = batch.column("spans")
-        bounds = np.r_[0, np.cumsum(np.array(found.value_lengths().fill_null(0)))]
-        flat = found.flatten()
-        begins, ends = flat.field(0).to_numpy(zero_copy_only=False), flat.field(1).to_numpy(zero_copy_only=False)
-        kept, runs = [], []
-        for row in range(len(batch)):
-            text = data[offsets[row] : offsets[row + 1]]
-            x, y = bounds[row], bounds[row + 1]
-            own = _union(begins[x:y], np.minimum(ends[x:y], len(text))) if x < y else ((), ())
-            if x < y:
-                gone = np.zeros(len(text) + 1, np.int8)
-                gone[own[0]] += 1
-                gone[own[1]] -= 1
-                text = text[np.cumsum(gone[:-1]) == 0]
-            kept.append(text.tobytes())
-            runs.append([{"begin": int(p), "end": int(q)} for p, q in zip(*own)])
-        yield pa.RecordBatch.from_arrays(
-            [batch.column("doc_id"), pa.array(np.diff(offsets)), pa.array(runs, kind), pa.array(kept, pa.binary())], ["doc_id", "n_bytes", "removed", "kept"]
-        )
+    return pa.table({"doc_id": table.column("doc_id"), "n_bytes": np.diff(offsets), "removed": pa.array(runs, kind), "kept": pa.array(kept, pa.binary())})
 
 
 def without_repeats(documents: DataFrame, least: int = LEAST_BYTES) -> DataFrame:
     """Remove from each text what a document with a smaller ``doc_id`` already holds.
 
     Texts are UTF-8 bytes (null: empty). A byte goes when it lies in a string of
-    ``least`` bytes (17 or more) that also starts in a document with a smaller
+    ``least`` bytes (16 or more) that also starts in a document with a smaller
     id, judged on the texts as given. Returns one row per input row: ``doc_id``,
     ``n_bytes``, ``removed`` (the maximal removed runs as byte offsets) and
     ``kept`` (the remaining bytes).
@@ -277,13 +339,18 @@ def without_repeats(documents: DataFrame, least: int = LEAST_BYTES) -> DataFrame
     Rows with the same id don't repeat each other either. Other columns are
     ignored.
     """
-    spark = documents.sparkSession
-    buckets = BUCKETS * int(spark.conf.get("spark.sql.shuffle.partitions"))
+    partitions = int(documents.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    shares, buckets = SHARES * partitions, BUCKETS * partitions
+    mark = F.xxhash64("text")
     texts = documents.select(
-        "doc_id", "text", F.coalesce("doc_id", F.lit(NO_ID - 1)).alias("id"), F.pmod(F.xxhash64("text"), F.lit(1 << 16)).cast("int").alias("mark")
+        "doc_id", "text", F.coalesce("doc_id", F.lit(NO_ID - 1)).alias("id"), mark.alias("mark"),
+        F.pmod(F.xxhash64("doc_id", "text"), F.lit(shares)).cast("int").alias("share"),
+    ).groupBy("share")
+    announced = texts.applyInArrow(lambda t: _announce(t, least, buckets), "bucket int, share int, anchors binary, several binary")
+    shared = announced.groupBy("bucket").applyInArrow(lambda t: _shared_anchors(t), "share int, bucket int, anchors binary")
+    sent = texts.cogroup(shared.groupBy("share")).applyInArrow(
+        lambda t, anchors: _send(t, anchors, least, buckets), "bucket int, n long, open long, packed binary, share int"
     )
-    sent = texts.select("id", "mark", "text").mapInArrow(lambda batches: _send(batches, least, buckets), "bucket long, n long, open long, packed binary")
-    spans = sent.groupBy("bucket").applyInArrow(lambda table: _meet(table, least), "id long, mark int, begin long, end long")
-    spans = spans.groupBy("id", "mark").agg(F.collect_list(F.struct("begin", "end")).alias("spans"))
+    spans = sent.groupBy("bucket").applyInArrow(lambda t: _meet(t, least), "share int, spans binary")
     schema = f"doc_id {dict(documents.dtypes)['doc_id']}, n_bytes long, removed array<struct<begin long, end long>>, kept binary"
-    return texts.join(spans, ["id", "mark"], "left").select("doc_id", "text", "spans").mapInArrow(_cut, schema)
+    return texts.cogroup(spans.groupBy("share")).applyInArrow(lambda t, found: _cut(t, found), schema)
