@@ -31,7 +31,9 @@ from cohort_engine.llm.rows import NO_ID
 #: Bytes that a removed string has at least, and bytes of the strings hashed for anchors.
 LEAST_BYTES, ANCHOR_BYTES = 50, 16
 #: Shares of the documents, and buckets of anchors, for each shuffle partition.
-SHARES = BUCKETS = 4
+SHARES, BUCKETS = 2, 1
+#: Bytes of segments, about, that one transform holds; small ones stay in a processor's cache.
+TRANSFORM_BYTES = 200_000
 #: Ends every segment in a transform; no UTF-8 text holds this byte.
 SEPARATOR = 0xFF
 
@@ -40,18 +42,23 @@ SEPARATOR = 0xFF
 _COLUMNS = (("anchor", np.uint32), ("id", np.int64), ("row", np.int32), ("start", np.int64), ("length", np.int32))
 
 
-def sorted_rotations(data: np.ndarray, depth: int) -> np.ndarray:
-    """Positions of ``data`` ordered by the ``depth`` or more bytes that follow, read as a ring."""
+def next_eight(data: np.ndarray) -> np.ndarray:
+    """The eight bytes from each position of ``data`` on, read as a ring, as a number."""
     key = np.zeros(len(data), np.uint64)
     for k in range(8):
         key = (key << np.uint64(8)) | np.roll(data, -k)
-    reach = 8
+    return key
+
+
+def sorted_rotations(key: np.ndarray, depth: int) -> np.ndarray:
+    """Positions ordered by the ``depth`` or more bytes that follow, given those of :func:`next_eight`."""
+    size, reach = len(key), 8
     while True:
         order = np.argsort(key)
         if reach >= depth:
             return order
         ordered = key[order]
-        rank = np.empty(len(data), np.uint64)
+        rank = np.empty(size, np.uint64)
         rank[order] = np.cumsum(np.r_[False, ordered[1:] != ordered[:-1]], dtype=np.uint64)
         key = (rank << np.uint64(32)) | np.roll(rank, -reach)
         reach *= 2
@@ -63,22 +70,29 @@ def equal_string_groups(data: np.ndarray, length: int) -> tuple[np.ndarray, np.n
     Returns the positions in the order of their suffixes, and where each group
     starts in that order. Boundaries between groups come from extending prefix
     intervals backwards on the Burrows-Wheeler transform, shortest prefixes first.
+    The intervals of eight-byte prefixes, where it begins, are read off the sorted
+    order. ``length`` is at least eight.
     """
-    size = len(data)
-    order = sorted_rotations(data, length)
+    size, eight = len(data), next_eight(data)
+    order = sorted_rotations(eight, length)
     before = data[order - 1]
     by_byte = np.argsort(before, kind="stable")
     back = np.empty(size, np.int64)
     back[by_byte] = np.arange(size)
-    previous, following = np.full(size, -1), np.full(size, size)
+    previous, following = np.full(size, -1, np.int32), np.full(size, size, np.int32)
     same = before[by_byte[1:]] == before[by_byte[:-1]]
     previous[by_byte[1:][same]] = by_byte[:-1][same]
     following[by_byte[:-1][same]] = by_byte[1:][same]
 
-    boundary = np.zeros(size + 1, bool)
-    boundary[[0, size]] = True
-    low, high = np.array([0]), np.array([size])
-    for _ in range(length):
+    eight = eight[order]
+    change = eight[1:] ^ eight[:-1]
+    boundary = np.ones(size + 1, bool)
+    boundary[1:-1] = change != 0
+    edges = np.flatnonzero(boundary)
+    # Like every later step, this one goes on with intervals whose end it is the first to find.
+    found_now = np.r_[change[edges[1:-1] - 1] < 256, True]
+    low, high = edges[:-1][found_now], edges[1:][found_now]
+    for _ in range(8, length):
         if not len(low):
             break
         sizes = high - low
@@ -242,6 +256,40 @@ def _send(table: pa.Table, shared: pa.Table, least: int, buckets: int) -> pa.Tab
     return table.append_column("share", pa.array(np.full(len(rows), share, np.int32)))
 
 
+def _repeats(
+    own: np.ndarray, anchor: np.ndarray, owner: np.ndarray, row: np.ndarray, start: np.ndarray, length: np.ndarray, share: np.ndarray, least: int
+) -> tuple[np.ndarray, ...]:
+    """Share, row, begin and end of what the segments (bytes in ``own``) repeat from smaller documents."""
+    at = np.cumsum(length) - length
+    # Equal segments stand in the transform once, for the smallest of their documents.
+    order, heads = _group_heads(span_hashes(own, at, at + length) ^ anchor)
+    kind = np.empty(len(order), np.int64)
+    kind[order] = np.repeat(np.arange(len(heads)), np.diff(np.r_[heads, len(order)]))
+    one = order[heads]
+    first_owner = np.minimum.reduceat(owner[order], heads)
+    size = length[one] + 1
+    begin = np.cumsum(size) - size
+    text = np.full(int(size.sum()), SEPARATOR, np.uint8)
+    text[_spread(begin, length[one])] = own[_spread(at[one], length[one])]
+
+    strings = length[one] - least + 1
+    holder = np.full(len(text), NO_ID)
+    holder[_spread(begin, strings)] = np.repeat(first_owner, strings)
+    suffixes, groups = equal_string_groups(text, least)
+    earliest = np.empty(len(text), np.int64)
+    earliest[suffixes] = np.repeat(np.minimum.reduceat(holder[suffixes], groups), np.diff(np.r_[groups, len(text)]))
+
+    strings = length - least + 1
+    segment = np.repeat(np.arange(len(owner)), strings)
+    gone = earliest[_spread(begin[kind], strings)] < owner[segment]
+    place = _spread(start, strings)
+    apart = segment[1:] != segment[:-1]
+    opens = gone & np.r_[True, ~gone[:-1] | apart]
+    closes = gone & np.r_[~gone[1:] | apart, True]
+    held = segment[opens]
+    return share[held], row[held], place[opens], place[closes] + least
+
+
 def _meet(table: pa.Table, least: int) -> pa.Table:
     """The spans to remove among the segments of one bucket, packed by share."""
     unpack = zstandard.ZstdDecompressor().decompress
@@ -261,34 +309,15 @@ def _meet(table: pa.Table, least: int) -> pa.Table:
     at = np.cumsum(length) - length
     done = [np.concatenate([s[k] for s in settled]) for k in range(6)]
     spans = [(done[5], done[2], done[3], done[3] + done[4])]
-    if len(anchor):
-        # Equal segments stand in the transform once, for the smallest of their documents.
-        order, heads = _group_heads(span_hashes(own, at, at + length) ^ anchor)
-        kind = np.empty(len(order), np.int64)
-        kind[order] = np.repeat(np.arange(len(heads)), np.diff(np.r_[heads, len(order)]))
-        one = order[heads]
-        first_owner = np.minimum.reduceat(owner[order], heads)
-        size = length[one] + 1
-        begin = np.cumsum(size) - size
-        text = np.full(int(size.sum()), SEPARATOR, np.uint8)
-        text[_spread(begin, length[one])] = own[_spread(at[one], length[one])]
-
-        strings = length[one] - least + 1
-        holder = np.full(len(text), NO_ID)
-        holder[_spread(begin, strings)] = np.repeat(first_owner, strings)
-        suffixes, groups = equal_string_groups(text, least)
-        earliest = np.empty(len(text), np.int64)
-        earliest[suffixes] = np.repeat(np.minimum.reduceat(holder[suffixes], groups), np.diff(np.r_[groups, len(text)]))
-
-        strings = length - least + 1
-        segment = np.repeat(np.arange(len(owner)), strings)
-        gone = earliest[_spread(begin[kind], strings)] < owner[segment]
-        place = _spread(start, strings)
-        apart = segment[1:] != segment[:-1]
-        opens = gone & np.r_[True, ~gone[:-1] | apart]
-        closes = gone & np.r_[~gone[1:] | apart, True]
-        held = segment[opens]
-        spans.append((share[held], row[held], place[opens], place[closes] + least))
+    # Equal strings have equal anchors, so each slice of the anchors is complete in itself.
+    slices = max(1, int(length.sum()) // TRANSFORM_BYTES)
+    number = mix(anchor.astype(np.uint64)) % np.uint64(slices)
+    by_slice = np.argsort(number, kind="stable")
+    edges = _edges(number[by_slice]) if len(anchor) else [0]
+    for x, z in zip(edges[:-1], edges[1:]):
+        one = by_slice[x:z]
+        segments = own[_spread(at[one], length[one])]
+        spans.append(_repeats(segments, *(c[one] for c in (anchor, owner, row, start, length, share)), least))
     share, *values = (np.concatenate([s[k] for s in spans]).astype(np.int64) for k in range(4))
     order = np.lexsort((values[0], share))
     share, edges = share[order], _edges(share[order]) if len(share) else np.zeros(1, int)
