@@ -26,12 +26,11 @@ T1DM_MED = [
     "insulin reg", "insulin,ultralente",
 ]
 
-# Type 2 diabetes drugs, lower-case. The definition writes "glucatrol " with a
-# trailing space; drug names are compared after stripping, so it is stripped
-# here, and repeated entries collapse.
+# Type 2 diabetes drugs, lower-case, as the definition writes them. "glucatrol "
+# ends in a space there, so it equals no drug name, which are all stripped.
 T2DM_MED = [
     "chlorpropamide", "diabinese", "diabanase", "diabinase", "glipizide", "glucotrol", "glucotrol xl",
-    "glucatrol", "glyburide", "micronase", "glynase", "diabetamide", "diabeta", "glimepiride", "amaryl",
+    "glucatrol ", "glyburide", "micronase", "glynase", "diabetamide", "diabeta", "glimepiride", "amaryl",
     "repaglinide", "prandin", "nateglinide", "metformin", "rosiglitazone", "pioglitazone", "acarbose",
     "miglitol", "sitagliptin", "exenatide", "tolazamide", "acetohexamide", "troglitazone", "tolbutamide",
     "avandia", "actos", "actos", "glipizide",

@@ -11,18 +11,18 @@ from cohort_engine.functions.text import _col
 # optional fraction, and an optional zone Z, +-HH, +-HHMM or +-HH:MM.
 INSTANT = (
     r"^([0-9]{4}-[0-9]{2}-[0-9]{2})"
-    r"(?:[T ]([0-9]{2}:[0-9]{2}:[0-9]{2}(?:\.[0-9]{1,9})?)"
-    r"(Z|[+-][0-9]{2}(?::?[0-9]{2})?)?)?$"
+    r"(?:[T ]([0-9]{2}:[0-9]{2}:[0-9]{2}(?:\.[0-9]+)?)"
+    r"(Z|[+-][0-9]{2}(?::?[0-9]{2})?)?)?\z"
 )
 
 # The strict feed pattern yyyy-MM-ddTHH:mm:ss with zone Z, +-HH or +-HHMM.
-FEED_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}(Z|[+-][0-9]{2}([0-9]{2})?)$"
+FEED_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}(Z|[+-][0-9]{2}([0-9]{2})?)\z"
 
 MICROS_PER_DAY = 86_400_000_000
 
 
 # The same shape without a zone: such times are UTC.
-ZONELESS = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}[T ][0-9]{2}:[0-9]{2}:[0-9]{2}(?:\.[0-9]{1,9})?$"
+ZONELESS = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}[T ][0-9]{2}:[0-9]{2}:[0-9]{2}(?:\.[0-9]+)?\z"
 
 
 def parse_instant(c: Column | str) -> Column:
@@ -42,6 +42,8 @@ def parse_instant(c: Column | str) -> Column:
         .when(raw.rlike(ZONELESS), F.concat(raw, F.lit("Z")))
         .otherwise(raw)
     )
+    # Instants hold microseconds; further digits of a fraction are cut off.
+    explicit = F.when(F.length(raw) > 26, F.regexp_replace(explicit, r"(\.[0-9]{6})[0-9]+", "$1")).otherwise(explicit)
     return F.when(raw.rlike(INSTANT), explicit.try_cast("timestamp"))
 
 

@@ -20,8 +20,6 @@ from cohort_engine.functions import utc_date
 from cohort_engine.storage import ensure_checkpoint_dir
 
 FEATURE_COLUMNS = ["patient_id", "feature", "value"]
-# Largest feature index broadcast to the patient rows (rows of a name and two ints).
-MAX_BROADCAST_FEATURES = 1_000_000
 LIST_NAMES = {"diagnosis": "diagnosis", "medication": "medication", "lab": "lab"}
 # A line of an allow-list holds one entry per line ending (CR, LF or CRLF).
 LINE_BREAK = "\r\n|\r|\n"
@@ -71,7 +69,7 @@ def allow_lists(feature_lists: DataFrame) -> DataFrame:
     """Allow-list entries ``(list_name, entry)``: lines split at line endings,
     lower-cased, otherwise kept as written; distinct per list."""
     entries = feature_lists.select(
-        "list_name", F.explode(F.split(F.col("line"), LINE_BREAK, -1)).alias("entry")
+        "list_name", F.explode(F.split(F.regexp_replace("line", r"\r\z", ""), LINE_BREAK, -1)).alias("entry")
     )
     return entries.select("list_name", F.lower("entry").alias("entry")).distinct()
 
@@ -104,33 +102,32 @@ def feature_vocabulary(tuples: DataFrame) -> DataFrame:
 
 
 def feature_index(tuples: DataFrame) -> DataFrame:
-    """Features numbered 0.. without gaps in code-point order, with the width ``size``."""
-    names = tuples.select("feature").distinct()
-    ordered = Window.orderBy("feature")
-    return names.select(
-        "feature",
-        (F.row_number().over(ordered) - 1).cast("int").alias("idx"),
-        F.count(F.lit(1)).over(Window.partitionBy()).cast("int").alias("size"),
-    )
-
+    """Features numbered 0.. without gaps in code-point order, with the width ``size``.
 
-def checked_index(index: DataFrame, max_rows: int = MAX_BROADCAST_FEATURES) -> DataFrame:
-    """The feature index, marked for broadcast when its measured size allows.
-
-    The index is checkpointed (written to the session's checkpoint folder,
-    which also cuts its lineage) and counted; up to ``max_rows`` names it is
-    broadcast, so the patient rows join it where they are, without a shuffle
-    by feature (which common codes would skew). Beyond that the join stays a
-    shuffle join.
+    The names are sorted in ranges, each range numbers its own, and the sizes of
+    the ranges before it are added, so no task handles the whole vocabulary. The
+    index is checkpointed, which fixes the ranges and cuts its lineage.
     """
-    ensure_checkpoint_dir(index.sparkSession)
-    index = index.checkpoint(eager=True)
-    return F.broadcast(index) if index.count() <= max_rows else index
+    spark = tuples.sparkSession
+    ensure_checkpoint_dir(spark)
+    names = tuples.select("feature").distinct().repartitionByRange("feature").sortWithinPartitions("feature")
+    # The upper bits of this id are the range, the lower 33 the place in it.
+    placed = names.select("feature", F.monotonically_increasing_id().alias("at")).checkpoint()
+    ranges = placed.groupBy(F.shiftright("at", 33).alias("part")).count().orderBy("part").collect()
+    before, total = [], 0
+    for row in ranges:
+        before.append((row["part"], total))
+        total += row["count"]
+    offsets = spark.createDataFrame(before, "part long, before long")
+    place = F.col("before") + F.col("at").bitwiseAND(F.lit((1 << 33) - 1))
+    return placed.withColumn("part", F.shiftright("at", 33)).join(offsets, "part").select(
+        "feature", place.cast("int").alias("idx"), F.lit(total).cast("int").alias("size")
+    )
 
 
 def indexed_feature_tuples(tuples: DataFrame, index: DataFrame | None = None) -> DataFrame:
     """Every feature tuple with its vector position."""
-    index = checked_index(feature_index(tuples) if index is None else index)
+    index = feature_index(tuples) if index is None else index
     return tuples.join(index.select("feature", "idx"), "feature", "inner").select(
         "patient_id", "feature", "idx", "value"
     )
@@ -140,7 +137,7 @@ def sparse_vectors(tuples: DataFrame, index: DataFrame | None = None) -> DataFra
     """One sparse vector per patient with features: ``size``, ascending
     ``indices`` and matching ``values``. Two rows of one patient with the same
     feature fail the job."""
-    index = checked_index(feature_index(tuples) if index is None else index)
+    index = feature_index(tuples) if index is None else index
     cells = tuples.join(index, "feature", "inner")
     grouped = cells.groupBy("patient_id").agg(
         F.first("size").alias("size"),

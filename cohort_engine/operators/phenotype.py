@@ -19,6 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cohort_engine.criteria import DIABETES_CRITERIA, Criteria
+from cohort_engine.functions import utc_date
 
 FLAGS = ["t1_dx", "t2_dx", "t1_med", "t2_med", "glucose", "abnormal", "dm_dx"]
 SOURCES = ["in_dx", "in_med", "in_lab"]
@@ -236,3 +237,21 @@ def case_path_counts(facts: DataFrame) -> DataFrame:
     return counts.selectExpr(
         "stack(3, 1, n1, 2, n2, 3, n3) as (path, patients)"
     ).select(F.col("path").cast("int"), F.col("patients").cast("bigint"))
+
+
+def treatment_onset(
+    cases: DataFrame, diagnoses: DataFrame, medications: DataFrame, criteria: Criteria = DIABETES_CRITERIA
+) -> DataFrame:
+    """First diagnosis, first type 2 diagnosis and first type 2 drug order of each
+    of ``cases`` (``patient_id``), and the UTC calendar days between them."""
+    first = diagnoses.groupBy("patient_id").agg(
+        F.min("ts").alias("first_dx"), F.min(F.when(criteria.matches("T2DM_DX", F.col("code")), F.col("ts"))).alias("first_t2_dx")
+    )
+    orders = first_order_time(medications, criteria).select("patient_id", F.col("first_t2").alias("first_t2_med"))
+    days = lambda start: F.date_diff(utc_date("first_t2_med"), utc_date(start))
+    return (
+        cases.select("patient_id")
+        .join(first, "patient_id", "left")
+        .join(orders, "patient_id", "left")
+        .select("patient_id", "first_dx", "first_t2_dx", "first_t2_med", days("first_dx").alias("days"), days("first_t2_dx").alias("t2_days"))
+    )

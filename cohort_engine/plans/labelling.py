@@ -107,6 +107,13 @@ def cohort_members(spark: SparkSession, data_dir: str, k: int = phenotype.CASE)
     return phenotype.cohort_members(Extract(spark, data_dir).labels, k)
 
 
+def cohort_first_diagnosis_age(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Treatment onset: per case, the days from the first diagnosis, of any kind and
+    of type 2 diabetes, to the first type 2 drug order."""
+    ex = Extract(spark, data_dir)
+    return phenotype.treatment_onset(phenotype.cohort_members(ex.labels, phenotype.CASE), ex.diagnoses, ex.medications, ex.criteria)
+
+
 def cohort_sizes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Patients per cohort: exactly three rows."""
     return phenotype.cohort_sizes(Extract(spark, data_dir).labels)

@@ -31,7 +31,7 @@ MEDICATION_EVENTS_SCHEMA = StructType(
 
 
 def _root(spark: SparkSession, data_dir: str, job: str) -> str:
-    return Extract(spark, data_dir).location(f"streams/{spark.sparkContext.applicationId}/{job}")
+    return Extract(spark, data_dir).location(f"streams/{job}")
 
 
 def stream_lab_events(spark: SparkSession, data_dir: str) -> DataFrame:

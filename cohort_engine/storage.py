@@ -2,7 +2,7 @@
 
 Jobs persist their outputs (event tables, labels, features, stream state) in
 a shared folder that every executor can reach. The folder is the one the
-cluster names in ``spark.checkpoint.dir`` (or ``SparkContext.setCheckpointDir``);
+cluster names in ``spark.checkpoint.dir``;
 ``spark.cohort.workspace`` overrides it. Only a local-mode session without
 either setting gets a fresh temporary folder of its own.
 """
@@ -18,22 +18,18 @@ from pyspark.sql import DataFrame, SparkSession
 WORKSPACE_CONF = "spark.cohort.workspace"
 
 
-def _checkpoint_dir(spark: SparkSession) -> str | None:
-    configured = spark.conf.get("spark.checkpoint.dir", None)
-    if configured:
-        return configured
-    return spark.sparkContext.getCheckpointDir()
-
-
 def workspace_root(spark: SparkSession) -> str:
     """The shared folder jobs write under."""
-    root = spark.conf.get(WORKSPACE_CONF, None) or _checkpoint_dir(spark)
+    root = spark.conf.get(WORKSPACE_CONF, None) or spark.conf.get("spark.checkpoint.dir", None)
+    if not root:
+        root = spark.sparkContext.getCheckpointDir()
+        if not root and spark.sparkContext.master.startswith("local"):
+            root = tempfile.mkdtemp(prefix="cohort-workspace-")
+        if root:
+            # Kept in the session, so that all its jobs write to the same folder.
+            spark.conf.set(WORKSPACE_CONF, root)
     if root:
         return root.rstrip("/")
-    if spark.sparkContext.master.startswith("local"):
-        root = tempfile.mkdtemp(prefix="cohort-workspace-")
-        spark.sparkContext.setCheckpointDir(root)
-        return root
     raise RuntimeError(
         "No shared folder to write to: set spark.checkpoint.dir (or "
         f"{WORKSPACE_CONF}) to a folder that all executors can reach."
