@@ -3,7 +3,7 @@
 Each language gets an interpolated Kneser-Ney trigram model over characters,
 learned from labelled texts. A text gets the language whose model has the lowest
 cross-entropy per character. A background model that knows letter frequencies
-but no order competes with the languages; texts that it explains nearly as well
+but no order, and expects any letter now and then, competes with the languages; texts that it explains nearly as well
 are rejected, at a level calibrated on texts of known language.
 
 Characters are folded into 128 classes, so a model has at most 128**3 entries,
@@ -135,7 +135,8 @@ class LanguageModels:
         languages = sorted(set(lang))
         keys = np.unique(trigram.astype(np.int64))
         weights, lower = np.zeros((2, CLASSES**2, len(languages)))
-        letters = np.bincount(trigram.astype(np.int64) & (CLASSES - 1), weights=n, minlength=CLASSES) + 0.5
+        letters = np.bincount(trigram.astype(np.int64) & (CLASSES - 1), weights=n, minlength=CLASSES) + 1e-9
+        letters = 0.9 * letters / letters.sum() + 0.1 / CLASSES
         own = []
         for k, language in enumerate(languages):
             mine = lang == language
@@ -146,7 +147,7 @@ class LanguageModels:
         seen = weights[keys >> 7] + lower[keys & (CLASSES**2 - 1)]
         for k, (mine_keys, probabilities) in enumerate(own):
             seen[np.searchsorted(keys, mine_keys), k] = probabilities
-        return cls(languages, keys, seen, weights, lower, np.log(letters / letters.sum()))
+        return cls(languages, keys, seen, weights, lower, np.log(letters))
 
     def predict(self, characters: Characters, texts: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """For each text the number of its language (-1: no letter), a score from 0
