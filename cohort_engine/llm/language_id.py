@@ -103,7 +103,7 @@ def _kneser_ney(trigrams: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, n
     discount = once / (once + 2 * twice) if once and twice else 0.5
     context, pair, last = trigrams >> 7, trigrams & (CLASSES**2 - 1), trigrams & (CLASSES - 1)
     follow = np.bincount(pair, minlength=CLASSES**2).reshape(CLASSES, CLASSES).astype(float)
-    single = follow.sum(0) + 0.1
+    single = follow.sum(0) + 0.001
     single /= single.sum()
     after = follow.sum(1, keepdims=True)
     kinds = (follow > 0).sum(1, keepdims=True)

@@ -77,17 +77,20 @@ def shingle_table(texts: DataFrame, size: int) -> DataFrame:
     return texts.select("id", "text").mapInArrow(build, "id long, shingles array<long>")
 
 
+def _signatures_agree(one: Column, other: Column, total: Column, percent: int) -> Column:
+    """False only if sets with these signatures and this total size can't be similar enough."""
+    differ = sum((F.bit_count(one[k].bitwiseXOR(other[k])) for k in range(SIGNATURE_PARTS)), F.lit(0))
+    return 100 * (total - differ) >= percent * (total + differ)
+
+
 def _verified(pairs: DataFrame, heads: DataFrame, sets: Callable[[DataFrame], DataFrame], percent: int) -> DataFrame:
     """The pairs ``a``, ``b`` whose whole sets are similar enough.
 
     Signatures rule out most others first; ``sets`` then gives the sets of the ids it is asked for.
     """
     side = lambda end: heads.select(F.col("id").alias(end), F.col("size").alias(f"size_{end}"), F.col("signature").alias(f"signature_{end}"))
-    differ = sum((F.bit_count(F.col("signature_a")[k].bitwiseXOR(F.col("signature_b")[k])) for k in range(SIGNATURE_PARTS)), F.lit(0))
-    total = F.col("size_a") + F.col("size_b")
-    likely = (
-        pairs.join(side("a"), "a").join(side("b"), "b").where(100 * (total - differ) >= percent * (total + differ)).select("a", "b").checkpoint()
-    )
+    agree = _signatures_agree(F.col("signature_a"), F.col("signature_b"), F.col("size_a") + F.col("size_b"), percent)
+    likely = pairs.join(side("a"), "a").join(side("b"), "b").where(agree).select("a", "b").checkpoint()
     found = sets(likely.select(F.explode(F.array("a", "b")).alias("id")).distinct()).checkpoint()
     own = lambda end: found.select(F.col("id").alias(end), F.col("shingles").alias(f"set_{end}"))
     shared = F.size(F.array_intersect("set_a", "set_b"))
@@ -96,13 +99,16 @@ def _verified(pairs: DataFrame, heads: DataFrame, sets: Callable[[DataFrame], Da
     ).select("a", "b").checkpoint()
 
 
-def similar_components(postings: DataFrame, heads: DataFrame, sets: Callable[[DataFrame], DataFrame], percent: int) -> tuple[DataFrame, DataFrame]:
+def similar_components(postings: DataFrame, heads: DataFrame, sets: Callable[[DataFrame], DataFrame], percent: int, crowded: bool = False) -> tuple[DataFrame, DataFrame]:
     """Link the sets that share a bucket and are similar enough.
 
     ``postings`` has ``bucket``, ``id``, ``size`` and ``place``, the number of
     members of the set that come before the shared one in the common order (0 if
     buckets have no order). ``heads`` has ``id``, ``size`` and ``signature`` of
     each set. Returns the components of linked ids and the links found.
+
+    Where buckets are ``crowded``, with many sets that share a bucket by chance,
+    signatures travel with the postings and rule pairs out while they form.
     """
     spread = F.xxhash64("id").bitwiseAND((1 << 40) - 1)
     ranked = postings.withColumn("rank", F.shiftleft(F.least("place", F.lit((1 << 22) - 1)).cast("long"), 40) + spread)
@@ -122,7 +128,12 @@ def similar_components(postings: DataFrame, heads: DataFrame, sets: Callable[[Da
     others = placed.join(leaders, "bucket").where("component != main and not leads").drop("main").checkpoint()
     open_buckets = others.select("bucket").distinct()
     mixed = placed.where("not leads").join(open_buckets, "bucket", "left_semi")
-    apart = others.alias("x").join(mixed.alias("y"), met & (F.col("x.component") != F.col("y.component"))).select(*ends).distinct()
+    apart = met & (F.col("x.component") != F.col("y.component"))
+    if crowded:
+        signed = heads.select("id", "signature")
+        others, mixed = others.join(signed, "id"), mixed.join(signed, "id")
+        apart &= _signatures_agree(F.col("x.signature"), F.col("y.signature"), F.col("x.size") + F.col("y.size"), percent)
+    apart = others.alias("x").join(mixed.alias("y"), apart).select(*ends).distinct()
     more = _verified(apart, heads, sets, percent)
     links = links.union(more)
     return connected_components(links), links
