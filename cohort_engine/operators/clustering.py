@@ -1,37 +1,32 @@
 """Scaling, principal components and clustering with Spark ML.
 
-Vectors enter Spark ML as dense ``VectorUDT`` columns (centring makes them
-dense anyway) and leave as ``array<double>`` columns. The scaler and PCA fit
-with one distributed aggregation each; only the d x d covariance and the
-k x d components reach the driver, so d (the vector width) must stay small,
-which the feature allow-lists and code vocabularies ensure. The projected rows
-are persisted around the iterative k-means and Gaussian-mixture fits and
-released afterwards.
-
-Two projection paths share one model of the result:
-
-* dense, narrow inputs (embeddings) use Spark ML's scaler and PCA;
-* sparse, wide inputs (patient features) never become dense: their
-  covariance comes from Spark's sparse Gramian aggregation (O(nnz^2) per row),
-  its eigenvectors from one symmetric eigendecomposition on the driver, and
-  the projection of every patient from a join of the long feature table with
-  per-feature loadings followed by one aggregation per patient.
+The projected rows are persisted around the iterative k-means and
+Gaussian-mixture fits and released afterwards. Two projection paths share one
+model of the result:
+
+* dense, narrow inputs (embeddings) use Spark ML's scaler and PCA, whose d x d
+  covariance reaches the driver;
+* sparse, wide inputs (patient features) never become dense: subspace
+  iteration finds their components from products of the covariance with a
+  narrow matrix, each one pass over the rows, and the projection of every
+  patient comes from a join of the long feature table with per-feature
+  loadings followed by one aggregation per patient.
 """
 
 from __future__ import annotations
 
-import math
+from collections.abc import Callable, Iterator
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 import numpy as np
+import pyarrow as pa
 from pyspark import StorageLevel
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.clustering import GaussianMixture, KMeans
 from pyspark.ml.feature import PCA, StandardScaler
 from pyspark.ml.functions import array_to_vector, vector_to_array
-from pyspark.ml.linalg import VectorUDT
-from pyspark.ml.stat import Correlation, Summarizer
+from pyspark.ml.stat import Summarizer
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DoubleType, IntegerType, StructField, StructType
@@ -42,6 +37,11 @@ KMEANS_MAX_ITER = 20
 GMM_MAX_ITER = 100
 GMM_TOL = 1e-3
 COMPONENTS = 10
+# The search for components of sparse rows: vectors beyond those wanted, the
+# relative residual that ends it, and its most products.
+OVERSAMPLING = 10
+EIGEN_TOL = 1e-3
+EIGEN_MAX_ITER = 30
 
 COMPONENTS_SCHEMA = StructType(
     [
@@ -128,27 +128,11 @@ def project(projection: Projection, df: DataFrame, id_col: str, array_col: str)
     return projection.transform(df, array_col).select(id_col, vector_to_array("_p").alias("projection"))
 
 
-ROWS_PER_FIT_PARTITION = 200_000
-# The covariance of the scaled features is d x d on the driver.
-MAX_SPARSE_WIDTH = 8192
-_VECTOR_JSON = StructType([StructField("v", VectorUDT())])
-
-
-def fit_partitions(n_rows: int, spark: SparkSession) -> int:
-    """Partitions for the iterative fits: enough for the data, few for small data
-    (every iteration pays a task per partition)."""
-    ceiling = max(1, int(spark.conf.get("spark.sql.shuffle.partitions")))
-    return max(1, min(ceiling, math.ceil(n_rows / ROWS_PER_FIT_PARTITION)))
-
-
 def _fit_points(projected: DataFrame, id_col: str) -> DataFrame:
-    """The projected rows in a fixed order (hash partitions sorted by id), so a
-    seed gives one result for one partition count; persisted for the fits."""
-    n = projected.count()
-    spark = projected.sparkSession
+    """The projected rows, sorted by id within the partitions they come in,
+    persisted for the fits. A written table is split by Spark's file settings."""
     return (
         projected.select(id_col, array_to_vector("projection").alias("_p"))
-        .repartition(fit_partitions(n, spark), id_col)
         .sortWithinPartitions(id_col)
         .persist(StorageLevel.MEMORY_AND_DISK)
     )
@@ -196,19 +180,6 @@ def assign(projected: DataFrame, id_col: str, algorithms: tuple[str, ...] = ("km
     return out
 
 
-def ml_sparse_vectors(sparse: DataFrame, id_col: str = "patient_id") -> DataFrame:
-    """``(id, size, indices, values)`` rows as Spark ML sparse vectors ``(id, v)``.
-
-    The vector type stores a sparse vector as ``{type: 0, size, indices,
-    values}``; the JSON reader builds it from that layout inside the JVM.
-    """
-    layout = F.struct(
-        F.lit(0).cast("tinyint").alias("type"), "size", "indices", "values"
-    )
-    parsed = F.from_json(F.to_json(F.struct(layout.alias("v"))), _VECTOR_JSON)
-    return sparse.select(id_col, parsed["v"].alias("v"))
-
-
 def _oriented(vectors: np.ndarray) -> np.ndarray:
     """Fix each eigenvector's sign: its largest-magnitude entry is positive."""
     pivots = np.argmax(np.abs(vectors), axis=0)
@@ -241,39 +212,113 @@ class SparseProjection:
         return self.mean @ self.loadings()
 
 
+def _feature_moments(rows: DataFrame, n: int, width: int) -> tuple[np.ndarray, np.ndarray]:
+    """Mean and sample standard deviation of every feature over all ``n`` rows, absent values being 0.
+
+    The spread of the stored values is combined with that of the zeros, which
+    gives exactly 0 for a constant feature.
+    """
+    cells = rows.select(F.explode(F.arrays_zip("indices", "values")).alias("c")).select("c.indices", "c.values")
+    stats = (
+        cells.groupBy("indices")
+        .agg(F.count("values").alias("n"), F.avg("values").alias("mean"), F.var_pop("values").alias("var"))
+        .toPandas()
+    )
+    stored, average = stats["n"].to_numpy(float), stats["mean"].to_numpy(float)
+    squares = stats["var"].to_numpy(float) * stored + average**2 * stored * (n - stored) / n
+    mean, sd = np.zeros(width), np.zeros(width)
+    mean[stats["indices"]] = average * stored / n
+    sd[stats["indices"]] = np.sqrt(squares / max(n - 1, 1))
+    return mean, sd
+
+
+def _covariance_product(
+    rows: DataFrame, n: int, mean: np.ndarray, scale: np.ndarray
+) -> Callable[[np.ndarray], np.ndarray]:
+    """The function that multiplies the covariance of the standardized rows by a narrow matrix.
+
+    Every task projects its sparse rows onto the matrix and adds them up per
+    feature, so neither a dense row nor the covariance itself exists anywhere.
+    """
+
+    def product(block: np.ndarray) -> np.ndarray:
+        weights = scale[:, None] * block
+        offset = mean @ weights
+        names = [f"w{j}" for j in range(block.shape[1])]
+
+        def partial_sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            total = np.zeros_like(weights)
+            for batch in batches:
+                lists = batch.column("indices")
+                idx, values = lists.flatten().to_numpy(), batch.column("values").flatten().to_numpy()
+                row = np.repeat(np.arange(len(lists)), lists.value_lengths().to_numpy())
+                for j in range(len(names)):
+                    y = np.bincount(row, values * weights[idx, j], len(lists)) - offset[j]
+                    total[:, j] += np.bincount(idx, values * y[row], len(total))
+            used = np.flatnonzero(total.any(axis=1))
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(used, pa.int32()), *(pa.array(total[used, j]) for j in range(len(names)))], ["idx", *names]
+            )
+
+        schema = "idx int, " + ", ".join(f"{name} double" for name in names)
+        partial = rows.select("indices", "values").mapInArrow(partial_sums, schema)
+        sums = partial.groupBy("idx").agg(*[F.sum(name).alias(name) for name in names]).toArrow()
+        out = np.zeros_like(block)
+        out[sums["idx"].to_numpy()] = np.column_stack([sums[name].to_numpy() for name in names])
+        return out * scale[:, None] / max(n - 1, 1)
+
+    return product
+
+
+def top_eigenpairs(
+    product: Callable[[np.ndarray], np.ndarray], width: int, k: int
+) -> tuple[np.ndarray, np.ndarray]:
+    """The ``k`` largest eigenvalues and their vectors of a symmetric matrix known by its products alone.
+
+    Subspace iteration: the basis grows by the residuals of its best vectors
+    and starts anew from these when it is four blocks wide. It ends when all
+    residuals are below ``EIGEN_TOL`` of the largest eigenvalue, or after
+    ``EIGEN_MAX_ITER`` products.
+    """
+    block = min(width, k + OVERSAMPLING)
+    basis = np.linalg.qr(np.random.default_rng(SEED).normal(size=(width, block)))[0]
+    image = product(basis)
+    for step in range(EIGEN_MAX_ITER):
+        values, rotation = np.linalg.eigh((basis.T @ image + image.T @ basis) / 2)
+        values, rotation = values[::-1][:block], rotation[:, ::-1][:, :block]
+        best, best_image = basis @ rotation, image @ rotation
+        residual = best_image - best * values
+        small = np.linalg.norm(residual[:, :k], axis=0).max() <= EIGEN_TOL * abs(values[0])
+        if small or basis.shape[1] == width or step == EIGEN_MAX_ITER - 1:
+            break
+        if basis.shape[1] >= 4 * block:
+            basis, image = best, best_image
+        added = residual[:, : width - basis.shape[1]]
+        for _ in range(2):  # the second pass removes what rounding left of the basis
+            added = np.linalg.qr(added - basis @ (basis.T @ added))[0]
+        basis, image = np.hstack([basis, added]), np.hstack([image, product(added)])
+    return values[:k], best[:, :k]
+
+
 def fit_sparse_projection(sparse: DataFrame, components: int = COMPONENTS) -> SparseProjection:
     """Standardize (sample sd, constant features to 0) and find the top
-    ``min(components, d)`` principal components of sparse rows, without
-    densifying them."""
-    v = ml_sparse_vectors(sparse).persist(StorageLevel.MEMORY_AND_DISK)
+    ``min(components, d)`` principal components of sparse rows of any width
+    ``d``. The driver holds a few d x (components + 10) matrices."""
+    rows = sparse.select("size", "indices", "values").persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        stats = v.select(Summarizer.metrics("mean", "variance", "count").summary(F.col("v")).alias("s")).first()["s"]
-        if stats is None or stats["count"] == 0:
+        shape = rows.agg(F.count(F.lit(1)).alias("n"), F.max("size").alias("width")).first()
+        if shape["n"] == 0:
             raise ValueError("no rows to fit")
-        mean = stats["mean"].toArray()
-        d = mean.shape[0]
-        if d > MAX_SPARSE_WIDTH:
-            raise ValueError(
-                f"vector width {d} exceeds {MAX_SPARSE_WIDTH}; restrict the features with allow-lists"
-            )
-        sd = np.sqrt(np.maximum(stats["variance"].toArray(), 0.0)) if stats["count"] > 1 else np.zeros(d)
-        corr = Correlation.corr(v, "v").first()[0].toArray() if stats["count"] > 1 else np.zeros((d, d))
+        mean, sd = _feature_moments(rows, shape["n"], shape["width"])
+        scale = np.divide(1.0, sd, out=np.zeros_like(sd), where=sd > 0)
+        product = _covariance_product(rows, shape["n"], mean, scale)
+        values, vectors = top_eigenpairs(product, shape["width"], min(components, shape["width"]))
     finally:
-        v.unpersist()
-    live = sd > 0
-    # Covariance of the standardized rows: correlations among non-constant
-    # features, zero rows and columns for constant ones.
-    cov = np.where(np.isnan(corr), 0.0, corr)
-    cov[~live, :] = 0.0
-    cov[:, ~live] = 0.0
-    np.fill_diagonal(cov, live.astype(float))
-    values, vectors = np.linalg.eigh(cov)
-    k = min(components, d)
-    order = np.argsort(values)[::-1][:k]
-    top = np.clip(values[order], 0.0, None)
-    trace = float(live.sum())
+        rows.unpersist()
+    top = np.clip(values, 0.0, None)
+    trace = float((sd > 0).sum())
     share = [float(x / trace) if trace > 0 else 0.0 for x in top]
-    return SparseProjection(mean, sd, _oriented(vectors[:, order]), [float(x) for x in top], share)
+    return SparseProjection(mean, sd, _oriented(vectors), [float(x) for x in top], share)
 
 
 def project_sparse(
@@ -282,14 +327,13 @@ def project_sparse(
     """``(id, projection)`` for each id of the long table ``(id, idx, value)``.
 
     projection = sum over the row's features of value * a_idx, minus the
-    offset: the scaled row times the components, computed sparsely. The
-    loadings table has d rows of k numbers, a bound checked at fit time, so it
-    is broadcast.
+    offset: the scaled row times the components, computed sparsely. Adaptive
+    execution chooses the join with the loadings, d rows of k numbers.
     """
     a = projection.loadings()
     rows = [(int(j), [float(x) for x in a[j]]) for j in range(a.shape[0])]
     loadings = spark.createDataFrame(rows, "idx int, a array<double>")
-    joined = indexed.join(F.broadcast(loadings), "idx", "inner")
+    joined = indexed.join(loadings, "idx", "inner")
     sums = joined.groupBy(id_col).agg(
         *[F.sum(F.col("value") * F.col("a")[j]).alias(f"s{j}") for j in range(projection.k)]
     )

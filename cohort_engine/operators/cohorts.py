@@ -3,9 +3,8 @@
 Wherever a join only needs to know whether a patient is present, the other
 side is reduced to distinct ids first (partial aggregation on the map side),
 and wherever rows are only counted, they are pre-aggregated per patient before
-the join, so a very active patient never lands in one task whole. Adaptive
-execution picks broadcast joins from measured sizes and splits skewed
-partitions for the row-level semi and anti joins.
+the join. Joins that keep whole event rows deal each patient's rows over
+several slices, so a very active patient never lands in one task whole.
 """
 
 from __future__ import annotations
@@ -15,19 +14,33 @@ from pyspark.sql import functions as F
 
 from cohort_engine.operators.filters import filter_name_contains
 
+# Parts into which a row-level join deals the rows of one patient.
+SLICES = 16
+
 
 def _patients(df: DataFrame) -> DataFrame:
     return df.where(F.col("patient_id").isNotNull()).select("patient_id").distinct()
 
 
+def _join_sliced(rows: DataFrame, patients: DataFrame, how: str) -> DataFrame:
+    """Join event rows with one row per patient, each patient's rows in ``SLICES`` parts.
+
+    The slice comes from the row's own values, so a recomputed task deals its
+    rows alike; the narrow patient rows are repeated for every slice.
+    """
+    sliced = rows.withColumn("_slice", F.pmod(F.xxhash64(*rows.columns), F.lit(SLICES)))
+    repeated = patients.withColumn("_slice", F.explode(F.expr(f"sequence(0L, {SLICES - 1}L)")))
+    return sliced.join(repeated, ["patient_id", "_slice"], how).drop("_slice")
+
+
 def semi_join_patients(rows: DataFrame, patients: DataFrame) -> DataFrame:
     """Rows whose patient is in ``patients``; each row once."""
-    return rows.join(_patients(patients), "patient_id", "left_semi")
+    return _join_sliced(rows, _patients(patients), "left_semi").select(*rows.columns)
 
 
 def anti_join_patients(rows: DataFrame, patients: DataFrame) -> DataFrame:
     """Rows whose patient is not in ``patients``."""
-    return rows.join(_patients(patients), "patient_id", "left_anti")
+    return _join_sliced(rows, _patients(patients), "left_anti").select(*rows.columns)
 
 
 def glucose_tested_patients(labs: DataFrame, word: str = "glucose") -> DataFrame:
@@ -48,7 +61,7 @@ def medication_only_patients(medications: DataFrame, diagnoses: DataFrame, labs:
         .agg(F.count(F.lit(1)).alias("orders"))
     )
     seen = _patients(diagnoses).unionByName(_patients(labs))
-    return anti_join_patients(orders, seen)
+    return orders.join(_patients(seen), "patient_id", "left_anti")
 
 
 def labs_without_diagnoses(labs: DataFrame, diagnoses: DataFrame) -> DataFrame:
@@ -169,21 +182,29 @@ def cohort_lab_summary(labs: DataFrame, labels: DataFrame, accuracy: int = 10_00
     """Per label and normalized test: patients tested, rows, mean, and estimated
     median and 90th percentile of the non-NaN values.
 
-    Rows are first reduced to per-patient sketches of nothing but counts and
-    sums for the exact figures; the quantiles are Greenwald-Khanna summaries,
-    merged on the map side, so a hot test name never moves as raw rows.
+    The exact figures come from one row of counts and sums per patient and
+    test. The quantiles are Greenwald-Khanna summaries, merged on the map
+    side, so a frequent test never moves to one task as raw rows.
     """
     values = labs.where(
         F.col("patient_id").isNotNull() & F.col("result_name").isNotNull() & ~F.isnan("value")
+    ).select("patient_id", "ts", "result_name", "value")
+    labels = labels.select("patient_id", "label")
+    keys = ["label", "result_name"]
+    figures = (
+        values.groupBy("patient_id", "result_name")
+        .agg(F.count(F.lit(1)).alias("n"), F.sum("value").alias("total"))
+        .join(labels, "patient_id", "inner")
+        .groupBy(*keys)
+        .agg(F.count(F.lit(1)).alias("patients"), F.sum("n").alias("rows"), F.sum("total").alias("total"))
+    )
+    quantiles = (
+        _join_sliced(values, labels, "inner")
+        .groupBy(*keys)
+        .agg(F.percentile_approx("value", [0.5, 0.9], accuracy).alias("q"))
     )
-    tagged = values.join(labels, "patient_id", "inner")
-    q = F.percentile_approx("value", [0.5, 0.9], accuracy)
-    return tagged.groupBy("label", "result_name").agg(
-        F.count_distinct("patient_id").cast("bigint").alias("patients"),
-        F.count(F.lit(1)).cast("bigint").alias("rows"),
-        F.avg("value").alias("mean_value"),
-        q.alias("q"),
-    ).select(
-        F.col("label").cast("int"), "result_name", "patients", "rows", "mean_value",
+    return figures.join(quantiles, keys, "inner").select(
+        F.col("label").cast("int"), "result_name", "patients", "rows",
+        (F.col("total") / F.col("rows")).alias("mean_value"),
         F.col("q")[0].alias("p50"), F.col("q")[1].alias("p90"),
     )

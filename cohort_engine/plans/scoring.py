@@ -115,7 +115,8 @@ def cluster_and_score(spark: SparkSession, data_dir: str) -> DataFrame:
     """K-means and Gaussian-mixture purity of the patients' feature vectors."""
     ex = Extract(spark, data_dir)
     tuples = write_and_read(spark, ex.feature_tuples, ex.location("cluster_and_score/feature_tuples"))
-    return score_clusterings(spark, tuples, ex.labels, ex.location("cluster_and_score/patients_projected"))
+    labels = write_and_read(spark, ex.labels, ex.location("cluster_and_score/phenotype_labels"))
+    return score_clusterings(spark, tuples, labels, ex.location("cluster_and_score/patients_projected"))
 
 
 def feature_set_comparison(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -94,7 +94,24 @@ def test_planted_clusters_are_found(spark, planted):
     assert min(probs) >= 1 / 3 - 1e-9 and max(probs) <= 1 + 1e-9
 
 
-def test_ml_sparse_vectors_layout(spark):
-    sparse = spark.createDataFrame([("a", 4, [1, 3], [2.0, 5.0])], "patient_id string, size int, indices array<int>, values array<double>")
-    v = clustering.ml_sparse_vectors(sparse).first().v
-    assert v.size == 4 and list(v.indices) == [1, 3] and list(v.values) == [2.0, 5.0]
+def test_components_of_wide_sparse_rows(spark):
+    """Twelve thousand features, of which two planted groups vary together."""
+    rng = np.random.default_rng(3)
+    n, d = 150, 12_000
+    x = np.zeros((n, d))
+    x[np.arange(d) % n, np.arange(d)] = 1.0
+    x[:50, :400] += 2.0
+    x[50:90, 400:700] += rng.integers(1, 4, (40, 1))
+    rows = [(i, d, np.flatnonzero(r).tolist(), r[np.flatnonzero(r)].tolist()) for i, r in enumerate(x)]
+    sparse = spark.createDataFrame(rows, "patient_id int, size int, indices array<int>, values array<double>")
+    got = clustering.fit_sparse_projection(sparse, components=2)
+    z = (x - x.mean(axis=0)) / x.std(axis=0, ddof=1)
+    _, s, vt = np.linalg.svd(z, full_matrices=False)
+    assert np.allclose(got.variance, s[:2] ** 2 / (n - 1), rtol=1e-5)
+    assert np.allclose(np.abs(np.sum(got.components * vt[:2].T, axis=0)), 1.0, atol=1e-4)
+
+
+def test_one_row_has_no_components(spark):
+    sparse = spark.createDataFrame([("a", 2, [0, 1], [1.0, 4.0])], "patient_id string, size int, indices array<int>, values array<double>")
+    got = clustering.fit_sparse_projection(sparse)
+    assert got.variance == [0.0, 0.0] and not got.loadings().any()

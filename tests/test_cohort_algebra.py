@@ -52,3 +52,24 @@ def test_criteria_from_csv_files(spark, tmp_path):
     crit = criteria_from_tables(dx.unionByName(med))
     assert crit.entries("T2DM_MED") == {"metformin", "glucatrol", "insulin,ultralente"}
     assert crit.prefixes["DM_RELATED_DX"] == {"250."}
+
+
+def test_rows_of_one_patient_are_joined_in_several_tasks(spark):
+    from cohort_engine.operators import cohorts
+
+    rows = spark.range(4000).selectExpr("if(id % 4 = 0, concat('p', id), 'hot') patient_id", "id value")
+    hot = spark.createDataFrame([("hot",), ("hot",)], "patient_id string")
+    other = spark.createDataFrame([("p4",)], "patient_id string")
+    changed = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.enabled": "false"}
+    before = {key: spark.conf.get(key) for key in changed}
+    try:
+        for key, value in changed.items():
+            spark.conf.set(key, value)
+        for kept in (cohorts.semi_join_patients(rows, hot), cohorts.anti_join_patients(rows, other)):
+            found = kept.where("patient_id = 'hot'").selectExpr("value", "spark_partition_id() task").collect()
+            assert len(found) == len({r.value for r in found}) == 3000
+            assert len({r.task for r in found}) > 1
+        assert cohorts.anti_join_patients(rows, other).count() == 3999
+    finally:
+        for key, value in before.items():
+            spark.conf.set(key, value)
