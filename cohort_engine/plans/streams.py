@@ -2,9 +2,9 @@
 processes everything that has arrived (``availableNow``) and returns the
 resulting table.
 
-Stream folders (sinks, state, checkpoints) sit under the workspace in a folder
-of the running application, so calling a job again in the same application
-resumes from its saved progress, while a new application starts afresh.
+Stream folders (sinks, state, checkpoints) sit under the workspace in a fixed
+folder per extract, so a job called again, also by a new application, resumes
+from its saved progress.
 """
 
 from __future__ import annotations
