@@ -3,8 +3,9 @@
 Each language gets an interpolated Kneser-Ney trigram model over characters,
 learned from labelled texts. A text gets the language whose model has the lowest
 cross-entropy per character. A background model that knows letter frequencies
-but no order, and expects any letter now and then, competes with the languages; texts that it explains nearly as well
-are rejected, at a level calibrated on texts of known language.
+but no order, and expects any letter now and then, competes with the languages;
+texts that it explains nearly as well are rejected, at a level calibrated on
+texts of known language.
 
 Characters are folded into 128 classes, so a model has at most 128**3 entries,
 however many texts and scripts it is learned from.
@@ -27,38 +28,43 @@ CLASSES = 128
 UNDETERMINED = "und"
 #: Characters beyond which more text doesn't make a prediction surer.
 EVIDENCE = 60
-#: Texts used at most to calibrate the rejection. A text is rejected when its score
-#: is a thousand times lower than that of all but one in a thousand of them.
-CALIBRATION_TEXTS = 2_000
+#: A text is rejected when its score is a thousand times lower than that of all but
+#: one in a thousand of the texts of known language.
 LOW_SHARE = 0.001
 REJECTION_RATIO = 0.001
 
 
-def _letter_classes() -> np.ndarray:
-    """Class of every 16-bit code point: 0 if it is no letter, 1 to 26 for a to z."""
-    classes = np.zeros(1 << 16, np.uint8)
-    for code in range(1 << 16):
-        letter = chr(code)
-        if letter.isalpha():
-            low = ord(letter.lower()[0])
-            classes[code] = low - 96 if 97 <= low <= 122 else 27 + low % 101
-    return classes
+def _letter_class(letter: str) -> int:
+    """0 if it is no letter, 1 to 26 for a to z, a fixed one of the others for the rest."""
+    if not letter.isalpha():
+        return 0
+    low = ord(letter.lower()[0])
+    return low - 96 if 97 <= low <= 122 else 27 + low % 101
 
 
 class Characters:
     """Folds texts into character classes and their trigrams."""
 
     def __init__(self) -> None:
-        self._classes = _letter_classes()
+        self._classes = np.array([_letter_class(chr(code)) for code in range(1 << 16)], np.uint8)
+
+    def _fold(self, codes: np.ndarray) -> np.ndarray:
+        """The class of every code point; the rare ones beyond 16 bits are looked up one by one."""
+        high = codes >= 1 << 16
+        folded = self._classes[np.where(high, 0, codes)]
+        if high.any():
+            rare, at = np.unique(codes[high], return_inverse=True)
+            folded[high] = np.array([_letter_class(chr(code)) for code in rare], np.uint8)[at]
+        return folded
 
     def trigrams(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
         """The trigram at every letter and word end of the texts, and its text's number.
 
-        Runs of other characters count as one gap, and a gap precedes each text.
+        Runs of other characters count as one gap, and a gap surrounds each text.
         """
-        codes = np.frombuffer("".join(["\n\n" + t for t in texts]).encode("utf-32-le", "replace"), np.uint32)
-        owner = np.repeat(np.arange(len(texts), dtype=np.int64), np.fromiter((len(t) + 2 for t in texts), np.int64, len(texts)))
-        folded = self._classes[np.where(codes < 1 << 16, codes, 0x4E00)]
+        codes = np.frombuffer("".join([t + "\n" for t in texts]).encode("utf-32-le", "replace"), np.uint32)
+        owner = np.repeat(np.arange(len(texts), dtype=np.int64), np.fromiter((len(t) + 1 for t in texts), np.int64, len(texts)))
+        folded = self._fold(codes)
         keep = folded > 0
         keep[1:] |= folded[:-1] > 0
         folded, owner = folded[keep].astype(np.uint32), owner[keep]
@@ -177,18 +183,17 @@ class LanguageModels:
 def learn_languages(documents: DataFrame) -> LanguageModels:
     """Learn the models from all rows with ``lang`` and ``text`` and calibrate the rejection.
 
-    The calibration takes at most ``CALIBRATION_TEXTS`` of the texts, chosen by a
-    hash, and sets the lowest score accepted far below what they get, so that
-    only texts unlike all languages learned are rejected.
+    The calibration scores the same texts and sets the lowest score accepted far
+    below what they get, so that only texts unlike all languages learned are
+    rejected. Only the counts and one quantile reach the driver.
     """
     counts = count_trigrams(documents).toPandas()
     models = LanguageModels.from_counts(counts["lang"].to_numpy(), counts["trigram"].to_numpy(), counts["n"].to_numpy())
     if models.languages:
-        known = documents.where("lang is not null and text is not null").select("text", F.xxhash64("text").alias("turn"))
-        sample = [row.text for row in known.select(F.substring("text", 1, 4000).alias("text"), "turn").orderBy("turn").limit(CALIBRATION_TEXTS).collect()]
-        best, score, _ = models.predict(Characters(), sample)
-        if (best >= 0).any():
-            models.least_score = REJECTION_RATIO * float(min(0.5, np.quantile(score[best >= 0], LOW_SHARE)))
+        known = documents.where("lang is not null and text is not null").select(F.lit(0).alias("doc_id"), "text")
+        scored = identify_languages(known, models).where(F.col("lang_pred") != UNDETERMINED)
+        low = scored.agg(F.percentile_approx("score", LOW_SHARE, 10_000)).first()[0]
+        models.least_score = REJECTION_RATIO * min(0.5, low or 0.0)
     return models
 
 

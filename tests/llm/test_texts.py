@@ -195,6 +195,12 @@ def test_language_models_tell_made_up_languages_apart(spark):
     assert [found[k].accepted for k in (1, 2, 3, 5)] == [True, True, False, False]
 
 
+def test_texts_without_letters_have_no_trigrams():
+    keys, owner = language_id.Characters().trigrams(["ab", "", "12 +", "\U0001f600", "b", "\U00020000"])
+    assert owner.tolist() == [0, 0, 0, 4, 4, 5, 5]
+    assert keys[:5].tolist() == [1, (1 << 7) | 2, (1 << 14) | (2 << 7), 2, 2 << 7]
+
+
 def test_quality_scores_rank_held_out_texts(spark):
     rows = [(k, prose(k, 80) if k % 2 else "SPAM!! " * (20 + k), k % 2) for k in range(120)]
     table = spark.createDataFrame(rows + [(900, None, None)], "doc_id long, text string, label int")
