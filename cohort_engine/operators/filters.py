@@ -33,4 +33,4 @@ def filter_abnormal_labs(labs: DataFrame, criteria: Criteria = DIABETES_CRITERIA
 def sample_by_id_modulo(rows: DataFrame, m: int = 17, id_col: str = "patient_id") -> DataFrame:
     """Keep whole patients whose first nine id characters are digits divisible by ``m``."""
     head = F.substring(F.col(id_col), 1, 9)
-    return rows.where(head.rlike("^[0-9]{9}$") & (F.pmod(head.cast("bigint"), F.lit(m)) == 0))
+    return rows.where(head.rlike("^[0-9]{9}$") & (F.pmod(head.try_cast("bigint"), F.lit(m)) == 0))
