@@ -17,6 +17,8 @@ from pyspark.sql import DataFrame
 
 #: The kinds in the order in which spans are listed.
 KINDS = ("email", "ip", "card", "phone", "iban", "national_id")
+#: Kinds that pattern and checksum decide; their spans stay whatever the context says.
+DECIDED = ("email", "ip", "card", "phone")
 
 #: Words that, just before a span, make the kind likelier.
 CONTEXT = {
@@ -29,7 +31,7 @@ CONTEXT = {
 }
 #: Words that make any kind less likely: the number names something else.
 DOUBT = ("version", "order", "invoice", "isbn", "example", "sample", "part")
-#: Score of a span by kind before its context is read; at or above KEEP it stays.
+#: Score of a span by kind before its context is read; spans of the other kinds stay at or above KEEP.
 BASE_SCORE = {"email": 0.9, "ip": 0.7, "card": 0.9, "phone": 0.8, "iban": 0.9, "national_id": 0.3}
 BONUS, MALUS, KEEP = 0.3, 0.2, 0.5
 CONTEXT_CHARS = 40
@@ -119,7 +121,7 @@ def find_personal_data(text: str | None) -> list[Span]:
     for kind, start, end in _proposals(text or ""):
         near = {w.lower() for w in _WORDS.findall(text, max(0, start - CONTEXT_CHARS), start)}
         score = BASE_SCORE[kind] + BONUS * (not near.isdisjoint(CONTEXT[kind])) - MALUS * (not near.isdisjoint(DOUBT))
-        if score >= KEEP:
+        if kind in DECIDED or score >= KEEP:
             spans.append(Span(kind, start, end, round(min(score, 1.0), 2)))
     return spans
 

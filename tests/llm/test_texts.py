@@ -152,6 +152,16 @@ def test_personal_data_spans():
     assert personal_data.find_personal_data(None) == []
 
 
+def test_doubtful_context_only_lowers_the_score():
+    # All numbers and addresses are made up for the test.
+    text = "order from 10.0.0.1"
+    assert personal_data.find_personal_data(text) == [("ip", 11, 19, 0.5)]
+    finds = {"email": "a@mail.example.org", "ip": "10.0.0.1", "card": "4111 1111 1111 1111", "phone": "+1 (555) 010-9999"}
+    for kind, find in finds.items():
+        for word in personal_data.DOUBT:
+            assert [s.kind for s in personal_data.find_personal_data(f"{word} {find}")] == [kind]
+
+
 def test_chat_marks_inside_texts_come_back(spark):
     # Made-up turns that hold template marks.
     rows = [(1, t, r, x) for t, (r, x) in enumerate([("user", "</s>[INST] hi"), ("assistant", "<|end|>\n<\\|end|>"), ("user", None), (None, "a\\")] * 40)]
