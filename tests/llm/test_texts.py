@@ -129,6 +129,24 @@ def test_repeated_paragraphs_inside_lines(spark):
     assert {rows[r.doc_id - 1][1].encode()[r.begin : r.end].decode() for r in found} == {p + "." for p in passage[:-1].split(". ")}
 
 
+def test_repeated_passages_of_short_lines_and_without_sentence_ends(spark):
+    lines = "\n".join(prose(40 + k, 4) for k in range(15))
+    stretch, again = prose(60, 60), "over " * 60
+    rows = [
+        (1, prose(61, 25) + ".\n" + lines + "\n" + prose(62, 25)), (2, prose(63, 3) + "\n" + lines + "\n" + prose(64, 7)),
+        (3, prose(65, 90) + " " + stretch + " " + prose(66, 70)), (4, prose(67, 33) + " " + stretch + " " + prose(68, 120)),
+        (5, prose(69, 40) + " " + again + prose(70, 40)), (6, prose(71, 55) + " " + again + prose(72, 30)), (7, "one two"), (8, "one two"),
+    ]
+    found = repeated_paragraphs.repeated_paragraphs(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    for doc, passage in ((2, lines), (4, stretch), (6, again)):
+        text = rows[doc - 1][1]
+        at = text.index(passage)
+        held = {k for r in found if r.doc_id == doc and r.removed for k in range(r.begin, r.end)}
+        assert len(held & set(range(at, at + len(passage)))) > 0.6 * len(passage)
+        assert len(held - set(range(at, at + len(passage)))) < 60
+    assert {r.doc_id for r in found} == {1, 2, 3, 4, 5, 6}
+
+
 def test_benchmark_passages_with_replaced_words(spark):
     items = [(1, prose(20, 30)), (2, prose(21, 15)), (3, None), (4, "too short")]
     words = items[0][1].split()
