@@ -5,7 +5,8 @@ ignores the others, so a passage is still found when some of its words were
 replaced. Seeds of all benchmark items are hashed into a bit table of fixed
 size; the scan of the documents hashes every position under every mask and
 keeps only positions that the table may hold. Those few are joined with the
-benchmark seeds, and each hit is verified by comparing the words around it.
+benchmark seeds, and each hit is verified by comparing the words around it, in
+every window of the item that holds the seed.
 
 Only column functions are used. The bit table is the one thing sent to all
 tasks, and its size doesn't depend on any table.
@@ -50,17 +51,18 @@ def _positions(table: DataFrame, *columns: str) -> DataFrame:
 
 
 def benchmark_seeds(benchmark: DataFrame) -> DataFrame:
-    """Every seed of every item: ``seed``, ``item_id``, the words of the compared
-    window, and where in that window the seed lies."""
+    """Every seed of every item: ``seed``, ``item_id``, the item's words that share
+    a window with it, how many of them come before it, and the window's length."""
     items = benchmark.select("item_id", word_codes(F.col("text")).alias("codes"))
     places = _positions(items, "item_id")
     length = F.least(F.size("codes"), F.lit(WINDOW))
-    first = F.greatest(F.lit(0), F.least(F.col("at") - F.floor((length - SPAN) / 2).cast("int"), F.size("codes") - length))
+    first = F.greatest(F.lit(0), F.col("at") + SPAN - length)
     return places.select(
         "item_id",
         F.explode(F.array(*[_seed(F.col("codes"), F.col("at"), m) for m in range(len(MASKS))])).alias("seed"),
-        F.slice("codes", first + 1, length).alias("item_window"),
+        F.slice("codes", first + 1, F.col("at") + length - first).alias("item_words"),
         (F.col("at") - first).alias("lead"),
+        length.alias("length"),
     )
 
 
@@ -109,13 +111,19 @@ def benchmark_leaks(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
     )
     hits = near.select("doc_id", "text_key", "at", "from", "around", F.explode("found").alias("seed")).join(seeds, "seed")
     start = F.col("at") - F.col("lead")
-    equal = F.aggregate(
-        F.sequence(F.lit(0), F.size("item_window") - 1),
-        F.lit(0),
-        lambda n, k: n + F.when(F.get("around", start - F.col("from") + k) == F.get("item_window", k), 1).otherwise(0),
+    equal = F.transform(
+        "item_words", lambda word, k: F.when(F.get("around", F.greatest(start - F.col("from") + k, F.lit(-1))) == word, 1).otherwise(0)
     )
+    compared = hits.select("doc_id", "text_key", "item_id", "length", start.alias("start"), equal.alias("equal")).distinct()
+    windows = F.transform(
+        F.sequence(F.lit(0), F.size("equal") - F.col("length")),
+        lambda k: F.struct(
+            F.aggregate(F.slice("equal", k + 1, F.col("length")), F.lit(0), lambda n, one: n + one).alias("equal"), (-k).alias("back")
+        ),
+    )
+    best = compared.withColumn("best", F.array_max(windows))
     return (
-        hits.select("doc_id", "text_key", "item_id", start.alias("start"), (equal / F.size("item_window")).alias("agreement"))
+        best.select("doc_id", "text_key", "item_id", (F.col("start") - F.col("best.back")).alias("start"), (F.col("best.equal") / F.col("length")).alias("agreement"))
         .where(F.col("agreement") >= AGREEMENT)
         .groupBy("doc_id", "text_key", "item_id")
         .agg(F.max("agreement").alias("agreement"), F.greatest(F.min("start"), F.lit(0)).alias("first_word"))

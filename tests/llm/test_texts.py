@@ -159,6 +159,36 @@ def test_benchmark_passages_with_replaced_words(spark):
     assert sorted(r.doc_id for r in benchmark_leaks.without_leaks(table, benchmark).collect()) == [3, 4, 5]
 
 
+def test_benchmark_excerpts_match_brute_force(spark):
+    pick = random.Random(8)
+    items = [prose(200 + k, 60).split() for k in range(5)]
+    texts = []
+    for k in range(300):
+        size, at = pick.choice([20, 25]), pick.randrange(35)
+        part = items[k % 5][at : at + size]
+        for place in pick.sample(range(len(part)), pick.randrange(6)):
+            part[place] = "other"
+        texts.append(prose(300 + k, pick.randrange(30)).split() + part + prose(700 + k, pick.randrange(30)).split())
+
+    def seeded(text, item, shift, at):
+        # A window counts when one of the masks sees only equal words in it.
+        return any(all(text[shift + at + k + m] == item[at + k + m] for m in mask) for mask in benchmark_leaks.MASKS for k in range(20 - benchmark_leaks.SPAN + 1))
+
+    want = {}
+    for doc, text in enumerate(texts):
+        for number, item in enumerate(items):
+            for at in range(len(item) - 19):
+                for shift in range(-at, len(text) - at - 19):
+                    share = sum(text[shift + at + k] == item[at + k] for k in range(20)) / 20
+                    if share >= 0.8 and seeded(text, item, shift, at):
+                        want[doc, number] = max(share, want.get((doc, number), 0))
+    found = benchmark_leaks.benchmark_leaks(
+        spark.createDataFrame([(k, " ".join(t)) for k, t in enumerate(texts)], "doc_id long, text string"),
+        spark.createDataFrame([(k, " ".join(t)) for k, t in enumerate(items)], "item_id long, text string"),
+    ).collect()
+    assert {(r.doc_id, r.item_id): r.agreement for r in found} == want
+
+
 def test_personal_data_spans():
     # All numbers and addresses are made up for the test.
     text = "Write to a.b@mail.example.org or +1 (555) 010-9999, card 4111 1111 1111 1111, host 10.0.0.255, not 10.0.0.256 or 4111111111111112."
