@@ -5,8 +5,10 @@ conversation are rendered and consecutive outputs compared, which locates each
 turn's span in the output without knowing the template, and shows when a template
 rewrites what it wrote for earlier turns.
 
-Long conversations are rendered in blocks of turns, each after the turn before
-it, so that neither time nor memory grows with the square of their length.
+A template may depend on all earlier turns, so whole prefixes are rendered, which
+takes time with the square of a conversation's length. Only for templates known to
+treat each turn alike are long conversations rendered in blocks of turns, each
+after the turn before it.
 """
 
 from __future__ import annotations
@@ -70,7 +72,7 @@ def turn_spans(turns: Turns, template: Callable[[Turns], str], context: int = 0)
     return spans, rewritten
 
 
-def format_conversations(conversations: DataFrame, template: Callable[[Turns], str] = marked_turns, block: int = BLOCK) -> DataFrame:
+def format_conversations(conversations: DataFrame, template: Callable[[Turns], str] = marked_turns, block: int = BLOCK, turns_alike: bool | None = None) -> DataFrame:
     """Render every conversation (``conv_id``, ``turn``, ``role``, ``text``).
 
     Returns a row per turn: ``conv_id``, ``block``, ``place`` (order within the
@@ -79,15 +81,23 @@ def format_conversations(conversations: DataFrame, template: Callable[[Turns], s
     output in that block). Joined in order, the spans are the formatted
     conversation.
 
+    ``turns_alike`` declares that the template renders a turn the same whatever
+    came before the turn ahead of it; conversations are then rendered in blocks of
+    ``block`` turn numbers. Otherwise each forms one block. By default only
+    :func:`marked_turns` counts as such a template.
+
     Turns are taken in the order of ``turn``, nulls first, ties by role and
     text. Null texts and roles count as empty; repeated rows are turns of their
     own. A null ``conv_id`` is a conversation like any other.
     """
+    if turns_alike is None:
+        turns_alike = template is marked_turns
+    number = F.floor(F.col("turn") / block) if turns_alike else F.lit(0).cast("long")
     turns = conversations.select(
         "conv_id", F.col("turn").cast("long").alias("turn"), F.coalesce("role", F.lit("")).alias("role"), F.coalesce("text", F.lit("")).alias("text")
     )
     blocks = (
-        turns.groupBy("conv_id", F.floor(F.col("turn") / block).alias("block"))
+        turns.groupBy("conv_id", number.alias("block"))
         .agg(F.sort_array(F.collect_list(F.struct("turn", "role", "text"))).alias("turns"))
         .withColumn("last_turn", F.element_at("turns", -1))
     )

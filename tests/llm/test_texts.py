@@ -221,6 +221,16 @@ def test_chat_marks_inside_texts_come_back(spark):
     assert chat_format.turn_spans([("a", "1"), ("b", "2")], lambda turns: f"{len(turns)}:{turns[-1][1]}")[1]
 
 
+def test_templates_see_all_earlier_turns(spark):
+    # Made-up turns; the template writes a start mark once and numbers the turns.
+    template = lambda turns: "<begin>" + "".join(f"{k}/{turns[0][1]}:{role}:{text};" for k, (role, text) in enumerate(turns))
+    rows = [(1, t, "user" if t % 2 else "assistant", f"text {t}") for t in range(150)]
+    table = spark.createDataFrame(rows, "conv_id long, turn long, role string, text string")
+    found = sorted(chat_format.format_conversations(table, template).collect(), key=lambda r: (r.block, r.place))
+    assert "".join(r.formatted for r in found) == template([(r, x) for _, _, r, x in rows])
+    assert len(found) == 150 and not any(r.rewritten for r in found)
+
+
 def test_packing_round_trip(documents):
     from tokenizers import Tokenizer
 
