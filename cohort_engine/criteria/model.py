@@ -1,10 +1,10 @@
 """Criteria as data, and their two table forms.
 
 A :class:`Criteria` holds named code sets (exact entries and prefixes) and
-lab rules. Operators turn them into literal ``IN`` lists and comparisons,
-which Catalyst evaluates as hash-set lookups inside generated code, so the
-event tables never join against the criteria. Criteria tables are small by
-nature (hand-curated lists); :func:`criteria_from_tables` checks that bound.
+lab rules written in code. Operators turn them into literal ``IN`` lists and
+comparisons, which Catalyst evaluates as hash-set lookups inside generated code.
+Criteria kept in tables, of any size, are joined to the events instead: see
+:mod:`cohort_engine.operators.criteria_tables`.
 """
 
 from __future__ import annotations
@@ -31,8 +31,6 @@ LAB_RULES_SCHEMA = StructType(
     ]
 )
 
-MAX_CRITERIA_ROWS = 100_000
-
 
 @dataclass(frozen=True)
 class LabRule:
@@ -95,35 +93,6 @@ class Criteria:
         return spark.createDataFrame(rows, LAB_RULES_SCHEMA)
 
 
-def criteria_from_tables(sets: DataFrame, rules: DataFrame | None = None) -> Criteria:
-    """Build criteria from a criteria-sets table and an optional lab-rules table.
-
-    Criteria tables are configuration, so they are brought to the driver to
-    become literal predicates; more than ``MAX_CRITERIA_ROWS`` rows is refused.
-    """
-    set_rows = sets.select("set_name", "code", "match_type").limit(MAX_CRITERIA_ROWS + 1).collect()
-    if len(set_rows) > MAX_CRITERIA_ROWS:
-        raise ValueError(f"criteria table has more than {MAX_CRITERIA_ROWS} rows")
-    exact: dict[str, set[str]] = {}
-    prefixes: dict[str, set[str]] = {}
-    for r in set_rows:
-        target = prefixes if r.match_type == "prefix" else exact
-        target.setdefault(r.set_name, set()).add(r.code)
-    lab_rules: tuple[LabRule, ...] = ()
-    if rules is not None:
-        rule_rows = rules.limit(MAX_CRITERIA_ROWS + 1).collect()
-        if len(rule_rows) > MAX_CRITERIA_ROWS:
-            raise ValueError(f"lab rules table has more than {MAX_CRITERIA_ROWS} rows")
-        lab_rules = tuple(
-            LabRule(r.result_name, float(r.threshold), bool(r.inclusive)) for r in rule_rows
-        )
-    return Criteria(
-        {k: frozenset(v) for k, v in exact.items()},
-        {k: frozenset(v) for k, v in prefixes.items()},
-        lab_rules,
-    )
-
-
 # One rule line of a criteria text: 'Test name' >= 6.0 (unit and text after it ignored).
 RULE_LINE = r"^\s*'([^']+)'\s*(>=|>)\s*([0-9]+(?:\.[0-9]+)?)"
 

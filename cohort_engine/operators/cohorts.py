@@ -22,7 +22,7 @@ def _patients(df: DataFrame) -> DataFrame:
     return df.where(F.col("patient_id").isNotNull()).select("patient_id").distinct()
 
 
-def _join_sliced(rows: DataFrame, patients: DataFrame, how: str) -> DataFrame:
+def join_sliced(rows: DataFrame, patients: DataFrame, how: str) -> DataFrame:
     """Join event rows with one row per patient, each patient's rows in ``SLICES`` parts.
 
     The slice comes from the row's own values, so a recomputed task deals its
@@ -35,12 +35,12 @@ def _join_sliced(rows: DataFrame, patients: DataFrame, how: str) -> DataFrame:
 
 def semi_join_patients(rows: DataFrame, patients: DataFrame) -> DataFrame:
     """Rows whose patient is in ``patients``; each row once."""
-    return _join_sliced(rows, _patients(patients), "left_semi").select(*rows.columns)
+    return join_sliced(rows, _patients(patients), "left_semi").select(*rows.columns)
 
 
 def anti_join_patients(rows: DataFrame, patients: DataFrame) -> DataFrame:
     """Rows whose patient is not in ``patients``."""
-    return _join_sliced(rows, _patients(patients), "left_anti").select(*rows.columns)
+    return join_sliced(rows, _patients(patients), "left_anti").select(*rows.columns)
 
 
 def glucose_tested_patients(labs: DataFrame, word: str = "glucose") -> DataFrame:
@@ -199,7 +199,7 @@ def cohort_lab_summary(labs: DataFrame, labels: DataFrame, accuracy: int = 10_00
         .agg(F.count(F.lit(1)).alias("patients"), F.sum("n").alias("rows"), F.sum("total").alias("total"))
     )
     quantiles = (
-        _join_sliced(values, labels, "inner")
+        join_sliced(values, labels, "inner")
         .groupBy(*keys)
         .agg(F.percentile_approx("value", [0.5, 0.9], accuracy).alias("q"))
     )

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cohort_engine.criteria import DIABETES_CRITERIA, Criteria
@@ -30,7 +30,12 @@ def filter_abnormal_labs(labs: DataFrame, criteria: Criteria = DIABETES_CRITERIA
     return labs.where(criteria.abnormal(F.col("result_name"), F.col("value")))
 
 
+def id_divisible(m: int, id_col: str = "patient_id") -> Column:
+    """Whether the first nine characters of an id are digits divisible by ``m``; false for a null id."""
+    head = F.substring(F.col(id_col), 1, 9)
+    return F.coalesce(head.rlike("^[0-9]{9}$") & (F.pmod(head.try_cast("bigint"), F.lit(m)) == 0), F.lit(False))
+
+
 def sample_by_id_modulo(rows: DataFrame, m: int = 17, id_col: str = "patient_id") -> DataFrame:
     """Keep whole patients whose first nine id characters are digits divisible by ``m``."""
-    head = F.substring(F.col(id_col), 1, 9)
-    return rows.where(head.rlike("^[0-9]{9}$") & (F.pmod(head.try_cast("bigint"), F.lit(m)) == 0))
+    return rows.where(id_divisible(m, id_col))

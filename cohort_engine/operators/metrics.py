@@ -55,3 +55,23 @@ def purity_weighted(cells: DataFrame) -> DataFrame:
 def purity(assignments: DataFrame, cluster: str = "cluster", label: str = "label") -> DataFrame:
     """One row ``(purity, n)`` from one ``(cluster, label)`` row per sample."""
     return purity_weighted(contingency_counts(assignments, cluster, label))
+
+
+def cluster_profile(assignments: DataFrame, tuples: DataFrame) -> DataFrame:
+    """How common each feature is in each cluster, and by what factor more so than in all clusters.
+
+    ``assignments`` has one row ``(patient_id, cluster)`` per patient. One row per
+    cluster and feature that a patient of it has: the cluster's ``size``, the
+    ``patients`` with the feature, their ``share``, and ``lift``, the share over
+    that of all clustered patients.
+    """
+    has = tuples.select("patient_id", "feature").distinct().join(assignments, "patient_id")
+    counts = has.groupBy("cluster", "feature").agg(F.count(F.lit(1)).alias("patients"))
+    sizes = assignments.groupBy("cluster").agg(F.count(F.lit(1)).alias("size"))
+    everywhere = counts.groupBy("feature").agg(F.sum("patients").alias("with_feature"))
+    total = assignments.count()
+    share = F.col("patients") / F.col("size")
+    return counts.join(sizes, "cluster").join(everywhere, "feature").select(
+        F.col("cluster").cast("int").alias("cluster"), "feature", "size", "patients", share.alias("share"),
+        (share / (F.col("with_feature") / F.lit(total))).alias("lift"),
+    )

@@ -15,6 +15,8 @@ The rule (type 2 diabetes preset), per patient:
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -27,13 +29,12 @@ CASE, CONTROL, OTHER = 1, 2, 3
 GLUCOSE_WORD = "glucose"
 
 
-
 def _null_ts() -> Column:
     return F.lit(None).cast("timestamp")
 
 
 def _indicator_row(patient: Column, values: dict[str, Column], t1_ts: Column, t2_ts: Column) -> list[Column]:
-    cols = [patient.alias("patient_id")]
+    cols = [patient.alias("patient_id"), F.col("ts")]
     for name in SOURCES + FLAGS:
         cols.append(values.get(name, F.lit(False)).alias(name))
     cols += [t1_ts.alias("t1_ts"), t2_ts.alias("t2_ts")]
@@ -109,6 +110,7 @@ def patient_facts(
     medications: DataFrame | None = None,
     labs: DataFrame | None = None,
     criteria: Criteria = DIABETES_CRITERIA,
+    extra: Sequence[Column] = (),
 ) -> DataFrame:
     """Every fact the rule needs, one row per non-null patient of the given tables.
 
@@ -116,12 +118,14 @@ def patient_facts(
     flags (false, never null, without supporting events), ``first_t1`` and
     ``first_t2`` (earliest non-null order time in each drug set), and
     ``case_path`` (1, 2 or 3 for the case path that applies, else null).
+    ``extra`` adds aggregates over the :func:`event_indicators` of a patient.
     """
     ind = event_indicators(diagnoses, medications, labs, criteria)
     facts = ind.groupBy("patient_id").agg(
         *[F.bool_or(c).alias(c) for c in SOURCES + FLAGS],
         F.min("t1_ts").alias("first_t1"),
         F.min("t2_ts").alias("first_t2"),
+        *extra,
     )
     return facts.withColumn("case_path", case_path_expr()).withColumn("label", label_expr())
 

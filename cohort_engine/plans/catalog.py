@@ -6,9 +6,9 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cohort_engine.plans import featurizing, labelling, loading, scoring, streams
+from cohort_engine.plans import featurizing, labelling, loading, scoring, streams, studies
 
-_MODULES = (loading, labelling, featurizing, scoring, streams)
+_MODULES = (loading, labelling, featurizing, scoring, studies, streams)
 
 
 def jobs() -> dict[str, Callable[[SparkSession, str], DataFrame]]:

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from cohort_engine.criteria import DIABETES_CRITERIA, Criteria
 from cohort_engine.operators import events, features, phenotype
 from cohort_engine.sources.feeds import RawFeeds, read_table
-from cohort_engine.storage import table_location
+from cohort_engine.storage import table_location, write_and_read
 
 
 class Extract:
@@ -63,6 +63,14 @@ class Extract:
     def labs(self) -> DataFrame:
         return events.lab_events(self.lab_results)
 
+    def with_written_events(self, job: str) -> "Extract":
+        """The same extract with its event tables written once into the job's folder,
+        for jobs that pass over the events several times."""
+        written = Extract(self.spark, self.data_dir, self.criteria)
+        for name in ("diagnoses", "medications", "labs"):
+            setattr(written, name, write_and_read(self.spark, getattr(self, name), self.location(f"{job}/{name}")))
+        return written
+
     @cached_property
     def facts(self) -> DataFrame:
         return phenotype.patient_facts(self.diagnoses, self.medications, self.labs, self.criteria)

@@ -4,9 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cohort_engine.criteria import DIABETES_CRITERIA, Criteria, criteria_from_tables, dm_related_file_rows
-from cohort_engine.criteria.model import CRITERIA_SETS_SCHEMA
-from cohort_engine.operators import cohorts, events, filters, phenotype
+from cohort_engine.criteria import DIABETES_CRITERIA, DIABETES_FILE_CRITERIA, Criteria
+from cohort_engine.operators import cohorts, criteria_tables, events, filters, phenotype
 from cohort_engine.plans.extract import Extract
 from cohort_engine.sources.feeds import RawFeeds
 from cohort_engine.storage import write_and_read
@@ -86,20 +85,29 @@ def phenotype_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     return write_and_read(spark, ex.labels, ex.location("phenotype_labels"))
 
 
-def file_criteria_table(spark: SparkSession) -> DataFrame:
-    """The diabetes-related code list as the criteria file writes it, as a criteria table."""
-    return spark.createDataFrame(dm_related_file_rows(), CRITERIA_SETS_SCHEMA)
+def criteria_tables_of(ex: Extract, criteria: Criteria, job: str) -> tuple[DataFrame, DataFrame]:
+    """Criteria written as the job's two tables and read back: code and drug sets, and lab rules."""
+    return (
+        write_and_read(ex.spark, criteria.sets_table(ex.spark), ex.location(f"{job}/code_and_drug_sets")),
+        write_and_read(ex.spark, criteria.rules_table(ex.spark), ex.location(f"{job}/lab_rules")),
+    )
+
+
+def criteria_hits_of(ex: Extract, sets: DataFrame, rules: DataFrame, job: str) -> DataFrame:
+    """The extract's events joined to criteria tables: see :func:`~cohort_engine.operators.criteria_tables.criteria_hits`."""
+    names = ex.encounter_dx.selectExpr("code_id as name").union(ex.medications.selectExpr("medicine as name"))
+    # Written, so that Spark knows its size when it joins the events to it.
+    entries = write_and_read(ex.spark, criteria_tables.matching_entries(names, sets), ex.location(f"{job}/matching_entries"))
+    return criteria_tables.criteria_hits(ex.diagnoses, ex.medications, ex.labs, entries, rules)
 
 
 def phenotype_labels_file_criteria(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Labels by the same rule with the criteria file's related-code list,
-    written to a label table of its own."""
-    related = criteria_from_tables(file_criteria_table(spark))
-    criteria = DIABETES_CRITERIA.with_set(
-        "DM_RELATED_DX", related.entries("DM_RELATED_DX"), related.prefixes.get("DM_RELATED_DX", ())
-    )
-    ex = Extract(spark, data_dir, criteria)
-    return write_and_read(spark, ex.labels, ex.location("phenotype_labels_file_criteria"))
+    """Labels by the same rule with the criteria file's related-code list, read
+    from criteria tables and written to a label table of its own."""
+    ex, job = Extract(spark, data_dir), "phenotype_labels_file_criteria"
+    hits = criteria_hits_of(ex, *criteria_tables_of(ex, DIABETES_FILE_CRITERIA, job), job)
+    labels = phenotype.phenotype_labels(criteria_tables.labelled_hits(hits))
+    return write_and_read(spark, labels, ex.location(f"{job}/labels"))
 
 
 def cohort_members(spark: SparkSession, data_dir: str, k: int = phenotype.CASE) -> DataFrame:

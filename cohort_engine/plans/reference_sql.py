@@ -337,6 +337,104 @@ PURITY_SQL = f"""WITH {_STAND_IN}
 SELECT CASE WHEN sum(size) > 0 THEN sum(majority) / sum(size) END AS purity,
        CAST(coalesce(sum(size), 0) AS BIGINT) AS n FROM maj"""
 
+_CRITERIA = ", ".join(
+    "('{}', '{}', '{}')".format(name, kind, entry)
+    for name, kind, entries in (
+        ("T1DM_DX", "dx", T1DM_DX), ("T2DM_DX", "dx", T2DM_DX), ("DM_RELATED_DX", "dx", [*DM_RELATED_DX, "250.*"]),
+        ("T1DM_MED", "med", T1DM_MED), ("T2DM_MED", "med", T2DM_MED), ("ABNORMAL_LAB", "lab", [n for n, _, _ in ABNORMAL_LABS]),
+    )
+    for entry in sorted(set(entries))
+)
+CRITERIA_MATCHES_SQL = f"""WITH {_EVENTS}, criteria AS (SELECT * FROM (VALUES {_CRITERIA}) t(set_name, kind, entry)),
+named AS (
+  SELECT 'dx' AS kind, code AS name, patient_id FROM dx
+  UNION ALL SELECT 'med', medicine, patient_id FROM med
+  UNION ALL SELECT 'lab', result_name, patient_id FROM lab WHERE {ABNORMAL_SQL})
+SELECT set_name, entry, count(name) AS events, count(DISTINCT patient_id) AS patients
+FROM criteria c LEFT JOIN named n ON n.kind = c.kind AND (name = entry OR (entry = '250.*' AND starts_with(name, '250.')))
+GROUP BY set_name, entry"""
+
+_REGISTRY = f"""{FACTS},
+spans AS (
+  SELECT patient_id, min(ts) AS first_ts, max(ts) AS last_ts, count(*) AS events
+  FROM (SELECT patient_id, ts FROM dx UNION ALL SELECT patient_id, ts FROM med UNION ALL SELECT patient_id, ts FROM lab)
+  GROUP BY patient_id),
+diagnosed AS (SELECT patient_id, min(ts) AS ts FROM dx WHERE code IN {_in(T2DM_DX)} GROUP BY patient_id),
+tested AS (SELECT patient_id, min(ts) AS ts FROM lab WHERE contains(result_name, 'glucose') GROUP BY patient_id),
+registry AS (
+  SELECT l.patient_id, label,
+         CASE WHEN label = 2 THEN 'control' WHEN label = 3 THEN 'other' WHEN case_path = 1 THEN 'no_t1_med'
+              WHEN case_path = 2 THEN 't1_med_only' ELSE 't2_med_first' END AS reason,
+         CASE label WHEN 1 THEN d.ts WHEN 2 THEN t.ts END AS index_ts, first_ts, last_ts, events
+  FROM labels l JOIN spans s ON s.patient_id = l.patient_id
+       LEFT JOIN diagnosed d ON d.patient_id = l.patient_id LEFT JOIN tested t ON t.patient_id = l.patient_id)"""
+COHORT_REGISTRY_SQL = f"WITH {_REGISTRY} SELECT * FROM registry"
+
+_PAIRS = f"""{_REGISTRY},
+ranked AS (
+  SELECT *, year(first_ts) AS y, len(bin(events)) AS c,
+         row_number() OVER (PARTITION BY label, year(first_ts), len(bin(events)) ORDER BY encode(patient_id)) AS i
+  FROM registry WHERE (label = 1 AND index_ts IS NOT NULL) OR (label = 2 AND first_ts IS NOT NULL)),
+pairs AS (
+  SELECT a.patient_id AS case_id, b.patient_id AS control_id, a.index_ts
+  FROM ranked a LEFT JOIN ranked b ON b.label = 2 AND b.y = a.y AND b.c = a.c AND b.i = a.i WHERE a.label = 1)"""
+MATCHED_CONTROLS_SQL = f"WITH {_PAIRS} SELECT * FROM pairs"
+
+_BASELINE = f"""{_PAIRS},
+subjects AS (
+  SELECT case_id AS pair, case_id AS patient_id, 1 AS label, index_ts FROM pairs WHERE control_id IS NOT NULL
+  UNION ALL SELECT case_id, control_id, 2, index_ts FROM pairs WHERE control_id IS NOT NULL),
+happened AS (
+  SELECT 'diagnosis' AS domain, patient_id, ts, code AS feature, 1.0::DOUBLE AS value FROM dx
+  UNION ALL SELECT 'medication', patient_id, ts, medicine, 1.0 FROM med
+  UNION ALL SELECT 'lab', patient_id, ts, result_name, value FROM lab WHERE NOT isnan(value)),
+baseline AS (
+  SELECT pair, s.patient_id, CAST(label AS INTEGER) AS label, domain, feature,
+         CASE WHEN domain = 'lab' THEN avg(value) ELSE sum(value) END AS value
+  FROM happened h JOIN subjects s ON s.patient_id = h.patient_id AND h.ts < s.index_ts
+  WHERE feature IS NOT NULL GROUP BY pair, s.patient_id, label, domain, feature)"""
+BASELINE_FEATURES_SQL = f"WITH {_BASELINE} SELECT patient_id, label, domain, feature, value FROM baseline"
+EARLY_SIGNS_SQL = f"""WITH {_BASELINE},
+sides AS (
+  SELECT coalesce(a.domain, b.domain) AS domain, coalesce(a.feature, b.feature) AS feature,
+         a.pair IS NOT NULL AS has_case, b.pair IS NOT NULL AS has_control
+  FROM (SELECT * FROM baseline WHERE label = 1) a FULL JOIN (SELECT * FROM baseline WHERE label = 2) b
+       ON a.pair = b.pair AND a.domain = b.domain AND a.feature = b.feature),
+counts AS (
+  SELECT domain, feature, count(*) FILTER (has_case AND has_control) AS in_both,
+         count(*) FILTER (NOT has_control) AS case_only, count(*) FILTER (NOT has_case) AS control_only
+  FROM sides GROUP BY domain, feature)
+SELECT *, case_only / nullif(control_only, 0)::DOUBLE AS odds_ratio,
+       (case_only - control_only) ** 2 / nullif(case_only + control_only, 0)::DOUBLE AS chi2
+FROM counts"""
+
+COHORT_GROWTH_SQL = f"""WITH {_EVENTS},
+happened AS (
+  SELECT patient_id, ts, code IN {_in(T1DM_DX)} AS t1_dx, code IN {_in(T2DM_DX)} AS t2_dx, false AS t1_med, false AS t2_med,
+         false AS glucose, false AS abnormal, code IN {_in(DM_RELATED_DX)} OR starts_with(code, '250.') AS dm_dx FROM dx
+  UNION ALL SELECT patient_id, ts, false, false, medicine IN {_in(T1DM_MED)}, medicine IN {_in(T2DM_MED)}, false, false, false FROM med
+  UNION ALL SELECT patient_id, ts, false, false, false, false, contains(result_name, 'glucose'), {ABNORMAL_SQL}, false FROM lab),
+dated AS (SELECT * FROM happened WHERE patient_id IS NOT NULL AND ts IS NOT NULL),
+months AS (SELECT month, row_number() OVER (ORDER BY month) AS i FROM (SELECT DISTINCT date_trunc('month', ts)::DATE AS month FROM dated)),
+known AS (
+  SELECT i, patient_id, coalesce(bool_or(t1_dx), false) AS t1_dx, coalesce(bool_or(t2_dx), false) AS t2_dx,
+         coalesce(bool_or(t1_med), false) AS t1_med, coalesce(bool_or(t2_med), false) AS t2_med,
+         coalesce(bool_or(glucose), false) AS glucose, coalesce(bool_or(abnormal), false) AS abnormal, coalesce(bool_or(dm_dx), false) AS dm_dx,
+         min(ts) FILTER (t1_med) AS first_t1, min(ts) FILTER (t2_med) AS first_t2
+  FROM months JOIN dated ON ts < month + INTERVAL 1 MONTH GROUP BY i, patient_id),
+labelled AS (
+  SELECT i, patient_id, CASE WHEN t2_dx AND NOT t1_dx AND (NOT t1_med OR NOT t2_med OR coalesce(first_t2 < first_t1, false)) THEN 1
+                             WHEN glucose AND NOT abnormal AND NOT dm_dx THEN 2 ELSE 3 END AS label FROM known),
+k AS (SELECT * FROM (VALUES (1), (2), (3)) t(label))
+SELECT month, CAST(k.label AS INTEGER) AS label,
+       (SELECT count(*) FROM labelled l WHERE l.i = m.i AND l.label = k.label) AS patients,
+       (SELECT count(*) FROM labelled l LEFT JOIN labelled p ON p.i = l.i - 1 AND p.patient_id = l.patient_id
+        WHERE l.i = m.i AND l.label = k.label AND p.label IS DISTINCT FROM l.label) AS joined,
+       (SELECT count(*) FROM labelled p JOIN labelled l ON p.i = l.i - 1 AND p.patient_id = l.patient_id
+        WHERE l.i = m.i AND p.label = k.label AND l.label != p.label) AS gone
+FROM months m, k"""
+
+
 REFERENCE_SQL: dict[str, str] = {
     "diagnosis_events": DIAGNOSIS_EVENTS_SQL,
     "medication_events": MEDICATION_EVENTS_SQL,
@@ -408,4 +506,10 @@ REFERENCE_SQL: dict[str, str] = {
     "cluster_majority": CLUSTER_MAJORITY_SQL,
     "purity": PURITY_SQL,
     "purity_weighted": PURITY_SQL,
+    "criteria_matches": CRITERIA_MATCHES_SQL,
+    "cohort_registry": COHORT_REGISTRY_SQL,
+    "matched_controls": MATCHED_CONTROLS_SQL,
+    "baseline_features": BASELINE_FEATURES_SQL,
+    "early_signs": EARLY_SIGNS_SQL,
+    "cohort_growth": COHORT_GROWTH_SQL,
 }

@@ -37,7 +37,8 @@ def test_views_and_rules_from_text(spark, odd_dir):
 
 
 def test_criteria_from_csv_files(spark, tmp_path):
-    from cohort_engine.criteria.model import criteria_from_tables, criteria_sets_from_csv
+    from cohort_engine.criteria.model import criteria_sets_from_csv
+    from cohort_engine.operators.criteria_tables import matching_entries
 
     # Small criteria files in the published layout, made up for the test.
     (tmp_path / "dx.csv").write_bytes(
@@ -49,9 +50,12 @@ def test_criteria_from_csv_files(spark, tmp_path):
     assert {tuple(r) for r in dx.collect()} == {
         ("DM_RELATED_DX", "790.21", "exact"), ("DM_RELATED_DX", "648.81", "exact"), ("DM_RELATED_DX", "250.", "prefix")
     }
-    crit = criteria_from_tables(dx.unionByName(med))
-    assert crit.entries("T2DM_MED") == {"metformin", "glucatrol", "insulin,ultralente"}
-    assert crit.prefixes["DM_RELATED_DX"] == {"250."}
+    names = ["metformin", "Metformin", "glucatrol", "insulin,ultralente", "250.00", "250", "648.81", "648.8", None]
+    found = matching_entries(spark.createDataFrame([(n,) for n in names], "name string"), dx.unionByName(med))
+    assert {(r.name, r.set_name, r.entry) for r in found.collect()} == {
+        ("metformin", "T2DM_MED", "metformin"), ("glucatrol", "T2DM_MED", "glucatrol"), ("insulin,ultralente", "T2DM_MED", "insulin,ultralente"),
+        ("250.00", "DM_RELATED_DX", "250.*"), ("648.81", "DM_RELATED_DX", "648.81"),
+    }
 
 
 def test_rows_of_one_patient_are_joined_in_several_tasks(spark):
