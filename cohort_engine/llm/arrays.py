@@ -38,7 +38,7 @@ def text_bytes(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return np.frombuffer(data, np.uint8)[offsets[0] : offsets[-1]], offsets - offsets[0]
 
 
-def pieces(offsets: np.ndarray, most: int = 4_000_000) -> Iterator[tuple[int, int]]:
+def pieces(offsets: np.ndarray, most: int = 500_000) -> Iterator[tuple[int, int]]:
     """Row ranges of about ``most`` bytes each; a longer text forms a range of its own."""
     first, rows = 0, len(offsets) - 1
     while first < rows:
@@ -66,7 +66,7 @@ def powers(base: int, count: int) -> np.ndarray:
     """``base`` to the power 0, 1, ... modulo 2**64."""
     have = _powers.get(base)
     if have is None or len(have) < count:
-        row = np.full(max(count, 1 << 22), base, np.uint64)
+        row = np.full(1 << max(count, 1 << 16).bit_length(), base, np.uint64)
         row[0] = 1
         have = _powers[base] = np.cumprod(row, dtype=np.uint64)
     return have[:count]
@@ -80,9 +80,9 @@ def span_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.nd
     return mix(shifted + (ends - starts).astype(np.uint64))
 
 
-def words(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Start and end of every run of bytes other than white space; no run crosses a row."""
-    solid = ~WHITE[data]
+def words(data: np.ndarray, offsets: np.ndarray, between: np.ndarray = WHITE) -> tuple[np.ndarray, np.ndarray]:
+    """Start and end of every run of bytes other than those ``between`` words; no run crosses a row."""
+    solid = ~between[data]
     if not len(data):
         return np.zeros(0, np.int64), np.zeros(0, np.int64)
     inner = offsets[:-1][(offsets[:-1] > 0) & (offsets[:-1] < len(data))]
@@ -122,6 +122,15 @@ def shingle_sets(data: np.ndarray, offsets: np.ndarray, size: int) -> Iterator[n
             yield chain(codes[first:last], last - first) if last > first else all_shingles[:0]
 
 
+def spans(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> pa.Array:
+    """The given spans of UTF-8 bytes as a string column."""
+    lengths = ends - starts
+    offsets = np.zeros(len(starts) + 1, np.int64)
+    np.cumsum(lengths, out=offsets[1:])
+    flat = data[np.arange(offsets[-1]) + np.repeat(starts - offsets[:-1], lengths)]
+    return pa.LargeStringArray.from_buffers(len(starts), pa.py_buffer(offsets), pa.py_buffer(flat)).cast(pa.string())
+
+
 def folded_lists(values: list[np.ndarray], kind: pa.DataType) -> pa.Array:
     """A list column of the given arrays."""
     offsets = np.zeros(len(values) + 1, np.int32)

@@ -8,7 +8,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cohort_engine.llm import benchmark_leaks as leaks
+from cohort_engine.llm import collocations as phrases
 from cohort_engine.llm import exact_copies as copies
+from cohort_engine.llm import fill_in_middle as middles
 from cohort_engine.llm import language_id as languages
 from cohort_engine.llm import personal_data as personal
 from cohort_engine.llm import repeated_paragraphs as paragraphs
@@ -99,3 +101,18 @@ def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
 def repeated_paragraphs(spark: SparkSession, folder: str) -> DataFrame:
     """Every paragraph that nearly or exactly repeats in another document."""
     return paragraphs.repeated_paragraphs(_table(spark, folder, "documents"))
+
+
+def phrase_collocations(spark: SparkSession, folder: str) -> DataFrame:
+    """The phrases of each language whose words belong together most firmly."""
+    return phrases.collocations(_table(spark, folder, "documents"))
+
+
+def filled_middles(spark: SparkSession, folder: str) -> DataFrame:
+    """Digests of every document after its middle moved to the end, and of the text restored from that."""
+    moved = middles.fill_in_middle(_table(spark, folder, "documents"))
+    digest = lambda text: F.sha2(text.cast("binary"), 256)
+    return moved.select(
+        "doc_id", "n", "form", F.col("prefix_units").alias("prefix_chars"), F.col("middle_units").alias("middle_chars"),
+        digest(F.col("output")).alias("output_sha256"), digest(middles.restored_text("output", "form")).alias("restored_sha256"),
+    )
