@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cohort_engine.llm import benchmark_leaks as leaks
+from cohort_engine.llm import boilerplate
 from cohort_engine.llm import collocations as phrases
 from cohort_engine.llm import exact_copies as copies
 from cohort_engine.llm import fill_in_middle as middles
@@ -116,3 +117,11 @@ def filled_middles(spark: SparkSession, folder: str) -> DataFrame:
         "doc_id", "n", "form", F.col("prefix_units").alias("prefix_chars"), F.col("middle_units").alias("middle_chars"),
         digest(F.col("output")).alias("output_sha256"), digest(middles.restored_text("output", "form")).alias("restored_sha256"),
     )
+
+
+def judged_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """The rule counts of every document and whether its lines hold enough content to keep it."""
+    documents = _table(spark, folder, "documents")
+    labels = _table(spark, folder, "labels").select("doc_id", F.col("quality").alias("label"))
+    lines = boilerplate.learn_lines(documents.select("doc_id", "text").join(labels, "doc_id"))
+    return boilerplate.judge_documents(documents, lines)
