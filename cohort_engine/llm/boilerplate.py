@@ -169,13 +169,16 @@ def _fit(features: np.ndarray, row: np.ndarray, marks: np.ndarray, bound: bool =
     return LineField(weights[:-1], max(0.0, float(weights[-1])))
 
 
-def learn_lines(labelled: DataFrame) -> LineField:
-    """Learn the field from ``labelled`` documents (``doc_id``, ``text``, ``label``: 1 good, 0 bad).
+def learn_lines(documents: DataFrame, labels: DataFrame) -> LineField:
+    """Learn the field from documents (``doc_id``, ``text``) with ``labels`` (``doc_id``, ``label``: 1 good, 0 bad).
 
-    Takes all of them up to ``TRAINING_DOCUMENTS`` of each label, then those whose
-    hashed ids are smallest. If one of the labels is missing, all lines are content.
+    Takes all labels up to ``TRAINING_DOCUMENTS`` of each kind, then those whose
+    hashed ids are smallest. If one of the kinds is missing, all lines are content.
     """
-    known = [labelled.where(F.col("label") == label).orderBy(F.xxhash64("doc_id"), "doc_id").limit(TRAINING_DOCUMENTS) for label in (0, 1)]
+    rows = labels.select("doc_id", F.col("label").cast("int").alias("label"))
+    taken = [rows.where(F.col("label") == label).orderBy(F.xxhash64("doc_id"), "doc_id").limit(TRAINING_DOCUMENTS) for label in (0, 1)]
+    # No more than twice TRAINING_DOCUMENTS short rows, so the texts stay where they are.
+    known = documents.select("doc_id", "text").join(F.broadcast(taken[0].union(taken[1])), "doc_id")
 
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -186,7 +189,7 @@ def learn_lines(labelled: DataFrame) -> LineField:
                 own = [lines.features[x:y].ravel() for x, y in zip(at[:-1], at[1:])]
                 yield pa.RecordBatch.from_arrays([batch.column("label")[a:b], folded_lists(own, pa.float64())], ["label", "features"])
 
-    rows = known[0].union(known[1]).select(F.col("label").cast("int").alias("label"), "text").mapInArrow(describe, "label int, features array<double>").toArrow()
+    rows = known.select("label", "text").mapInArrow(describe, "label int, features array<double>").toArrow()
     lists = rows.column("features").combine_chunks()
     size = lists.value_lengths().to_numpy() // len(FEATURES)
     features = lists.flatten().to_numpy().reshape(-1, len(FEATURES))

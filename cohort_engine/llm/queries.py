@@ -123,5 +123,4 @@ def judged_documents(spark: SparkSession, folder: str) -> DataFrame:
     """The rule counts of every document and whether its lines hold enough content to keep it."""
     documents = _table(spark, folder, "documents")
     labels = _table(spark, folder, "labels").select("doc_id", F.col("quality").alias("label"))
-    lines = boilerplate.learn_lines(documents.select("doc_id", "text").join(labels, "doc_id"))
-    return boilerplate.judge_documents(documents, lines)
+    return boilerplate.judge_documents(documents, boilerplate.learn_lines(documents, labels))

@@ -140,13 +140,13 @@ def page(seed: int, bad: bool) -> str:
 def test_lines_learned_from_whole_documents_tell_menus_from_sentences(spark):
     rows = [(n, page(n, n % 3 == 0), int(n % 3 != 0)) for n in range(150)]
     labelled = spark.createDataFrame(rows, "doc_id long, text string, label int")
-    field = boilerplate.learn_lines(labelled.where("doc_id < 100"))
+    field = boilerplate.learn_lines(labelled.drop("label"), labelled.where("doc_id < 100").drop("text"))
     judged = boilerplate.judge_documents(labelled.where("doc_id >= 100"), field).collect()
     assert len(judged) == 50
     for r in judged:
         assert r.kept == (r.doc_id % 3 != 0) and r.boilerplate == ([] if r.kept else list(range(2, 11)))
     # Without bad documents nothing is known to be boilerplate.
-    assert not boilerplate.learn_lines(labelled.where("label = 1")).weights.any()
+    assert not boilerplate.learn_lines(labelled.drop("label"), labelled.where("label = 1")).weights.any()
 
 
 def test_decoding_finds_the_likeliest_marks():
