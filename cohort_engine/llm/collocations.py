@@ -15,6 +15,7 @@ first word that is too rare.
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Iterator
 
 import numpy as np
@@ -23,7 +24,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cohort_engine.llm.arrays import lower_ascii, mix, span_hashes, spans, text_bytes, words
-from cohort_engine.storage import ensure_checkpoint_dir
+from cohort_engine.storage import workspace_root
 
 #: Bytes that end a piece of text, which no phrase crosses, and those that end a word.
 PIECE_ENDS = np.zeros(256, dtype=bool)
@@ -189,15 +190,21 @@ def phrase_counts(documents: DataFrame, least: int = 30, longest: int = 4) -> tu
     phrases of up to ``longest`` words that occur ``least`` times or more, and
     ``(lang, n)``, the number of all words. A null language counts as ``und``.
     """
-    ensure_checkpoint_dir(documents.sparkSession)
+    spark = documents.sparkSession
+    folder = f"{workspace_root(spark)}/collocations/{uuid.uuid4().hex}"
+
+    def written(rows: DataFrame, name: str) -> DataFrame:
+        rows.write.option("compression", "zstd").parquet(f"{folder}/{name}")
+        return spark.read.parquet(f"{folder}/{name}")
+
     texts = documents.where("text is not null").select(F.coalesce("lang", F.lit("und")).alias("lang"), "text")
-    single = _word_counts(texts).checkpoint()
+    single = written(_word_counts(texts), "words")
     frequent = single.where(F.col("f") >= least)
-    leaves = _leaves(texts, _word_filter(frequent), longest).checkpoint()
+    leaves = written(_leaves(texts, _word_filter(frequent), longest), "leaves")
     groups = leaves.count() // GROUP_LEAVES + 1
     dealt = leaves.repartitionByRange(groups, "lang", "leaf").sortWithinPartitions("lang", "leaf")
     longer = _subtrees(dealt, least, longest).groupBy("lang", "phrase").agg(F.sum("f").alias("f")).where(F.col("f") >= least)
-    return frequent.select("lang", "phrase", "f").unionByName(longer).checkpoint(), single.groupBy("lang").agg(F.sum("f").alias("n"))
+    return written(frequent.select("lang", "phrase", "f").unionByName(longer), "phrases"), single.groupBy("lang").agg(F.sum("f").alias("n"))
 
 
 def _part(first: Column, count: Column) -> Column:
