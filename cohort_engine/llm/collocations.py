@@ -24,6 +24,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cohort_engine.llm.arrays import lower_ascii, mix, span_hashes, spans, text_bytes, words
+from cohort_engine.llm.bit_tables import bit_table, may_hold
 from cohort_engine.storage import workspace_root
 
 #: Bytes that end a piece of text, which no phrase crosses, and those that end a word.
@@ -34,8 +35,6 @@ WORD_ENDS[[0x20, 0x09]] = True
 
 #: Bytes of text counted at a time, and leaves that a group holds at most on average.
 BLOCK, GROUP_LEAVES = 2_000_000, 2_000_000
-#: Most slots of the filter that leaves out rare words; a full filter only lets more of them pass.
-FILTER_SLOTS = 1 << 27
 
 
 def _languages(batch: pa.RecordBatch) -> np.ndarray:
@@ -90,30 +89,19 @@ def _word_counts(texts: DataFrame) -> DataFrame:
     return found.groupBy("lang", "phrase").agg(F.first("code").alias("code"), F.sum("f").alias("f"))
 
 
-def _word_filter(frequent: DataFrame) -> np.ndarray:
-    """A bit for every slot that the code of a frequent word falls into."""
-    slots = min(FILTER_SLOTS, 1 << max(16, (16 * frequent.count()).bit_length()))
-    slot = F.col("code").bitwiseAND(F.lit(slots - 1))
-    filled = frequent.groupBy(F.shiftright(slot, 3).alias("at")).agg(F.bit_or(F.expr(f"shiftleft(1, cast(code & 7 as int))")).alias("bits")).toArrow()
-    table = np.zeros(slots // 8, np.uint8)
-    table[filled["at"].to_numpy()] = filled["bits"].to_numpy().astype(np.uint8)
-    return table
-
-
 def _leaves(texts: DataFrame, known: np.ndarray, longest: int) -> DataFrame:
     """``lang``, ``leaf`` (up to ``longest`` frequent words, a space after each) and its occurrences ``f``."""
 
     def build(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for block, row in _blocks(batch):
-                slot = (block.codes & np.uint64(8 * len(known) - 1)).astype(np.int64)
-                usual = (known[slot >> 3] >> (slot & 7)) & 1 == 1
-                follows = np.zeros(len(slot) + longest, dtype=bool)
-                follows[: max(0, len(slot) - 1)] = usual[1:] & usual[:-1] & (block.piece[1:] == block.piece[:-1])
-                depth, open_ = np.ones(len(slot), np.int64), np.ones(len(slot), dtype=bool)
+                usual, size = may_hold(known, block.codes), len(block.codes)
+                follows = np.zeros(size + longest, dtype=bool)
+                follows[: max(0, size - 1)] = usual[1:] & usual[:-1] & (block.piece[1:] == block.piece[:-1])
+                depth, open_ = np.ones(size, np.int64), np.ones(size, dtype=bool)
                 leaf = block.codes.copy()
                 for k in range(1, longest):
-                    open_ &= follows[k - 1 : k - 1 + len(slot)]
+                    open_ &= follows[k - 1 : k - 1 + size]
                     at = np.flatnonzero(open_)
                     leaf[at] = mix(leaf[at] * np.uint64(0x2545F4914F6CDD1D) + block.codes[at + k])
                     depth[at] += 1
@@ -200,7 +188,7 @@ def phrase_counts(documents: DataFrame, least: int = 30, longest: int = 4) -> tu
     texts = documents.where("text is not null").select(F.coalesce("lang", F.lit("und")).alias("lang"), "text")
     single = written(_word_counts(texts), "words")
     frequent = single.where(F.col("f") >= least)
-    leaves = written(_leaves(texts, _word_filter(frequent), longest), "leaves")
+    leaves = written(_leaves(texts, bit_table(frequent.select("code")), longest), "leaves")
     groups = leaves.count() // GROUP_LEAVES + 1
     dealt = leaves.repartitionByRange(groups, "lang", "leaf").sortWithinPartitions("lang", "leaf")
     longer = _subtrees(dealt, least, longest).groupBy("lang", "phrase").agg(F.sum("f").alias("f")).where(F.col("f") >= least)

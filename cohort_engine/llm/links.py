@@ -42,8 +42,8 @@ def connected_components(links: DataFrame) -> DataFrame:
     """``id`` and ``component`` (its smallest reachable id) of every end of ``links`` (``a``, ``b``).
 
     Stars are formed in turn around the smallest neighbour of each id, which
-    halves distances, until nothing changes. No step gathers the neighbours of
-    an id in one place.
+    halves distances, until nothing changes. The neighbours of an id meet in a
+    join; adaptive execution splits that of an id with very many.
     """
     edges = links.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).where("a > b").distinct().checkpoint()
     state = None
@@ -102,28 +102,36 @@ def _verified(pairs: DataFrame, heads: DataFrame, sets: Callable[[DataFrame], Da
 def similar_components(postings: DataFrame, heads: DataFrame, sets: Callable[[DataFrame], DataFrame], percent: int, crowded: bool = False) -> tuple[DataFrame, DataFrame]:
     """Link the sets that share a bucket and are similar enough.
 
-    ``postings`` has ``bucket``, ``id``, ``size`` and ``place``, the number of
-    members of the set that come before the shared one in the common order (0 if
-    buckets have no order). ``heads`` has ``id``, ``size`` and ``signature`` of
-    each set. Returns the components of linked ids and the links found.
+    ``heads`` has ``id``, ``size`` and ``signature`` of each set, and its ``group``:
+    sets of one size that are in the same buckets may form a group, named by the id
+    of one of them. ``postings`` has a row per group and ``bucket``: ``id`` (of the
+    group), ``size``, ``members`` and ``place``, the number of elements of its sets
+    that come before the shared one in the common order (0 if buckets have no
+    order). Returns the components of linked ids and the links found.
 
-    Where buckets are ``crowded``, with many sets that share a bucket by chance,
-    signatures travel with the postings and rule pairs out while they form.
+    Pairs of groups are formed and filtered first; the members are compared only
+    in pairs that are left. Where buckets are ``crowded``, with many sets that share
+    a bucket by chance, signatures join in and rule pairs out while they form.
     """
     spread = F.xxhash64("id").bitwiseAND((1 << 40) - 1)
     ranked = postings.withColumn("rank", F.shiftleft(F.least("place", F.lit((1 << 22) - 1)).cast("long"), 40) + spread)
-    buckets = ranked.groupBy("bucket").agg(F.min("rank").alias("first"), F.count(F.lit(1)).alias("n")).where("n > 1")
-    shared = ranked.join(buckets.drop("n"), "bucket").select("bucket", "id", "size", "place", (F.col("rank") == F.col("first")).alias("leads")).checkpoint()
+    buckets = ranked.groupBy("bucket").agg(F.min("rank").alias("first"), F.sum("members").alias("n")).where("n > 1")
+    leads = (F.col("rank") == F.col("first")).alias("leads")
+    shared = ranked.join(buckets.drop("n"), "bucket").select("bucket", F.col("id").alias("group"), "size", "place", leads).checkpoint()
+    members = heads.select("id", "group")
 
     rest = lambda x: F.col(f"{x}.size") - F.col(f"{x}.place")
     near = enough_overlap(F.least(rest("x"), rest("y")), F.col("x.size"), F.col("y.size"), percent)
-    ends = [F.least("x.id", "y.id").alias("a"), F.greatest("x.id", "y.id").alias("b")]
-    met = (F.col("x.bucket") == F.col("y.bucket")) & (F.col("x.id") != F.col("y.id")) & near
-    led = shared.where("leads").alias("x").join(shared.alias("y"), met).select(*ends).distinct()
+    ends = lambda x, y: [F.least(x, y).alias("a"), F.greatest(x, y).alias("b")]
+    met = (F.col("x.bucket") == F.col("y.bucket")) & near
+    # The first set of the group that leads a bucket is compared with all sets of the bucket.
+    led = shared.where("leads").alias("x").join(shared.alias("y"), met).select(F.col("x.group").alias("one"), F.col("y.group").alias("group")).distinct()
+    led = led.join(members, "group").where("one != id").select(*ends("one", "id")).distinct()
     links = _verified(led, heads, sets, percent)
     groups = connected_components(links)
 
-    placed = shared.join(groups, "id", "left").withColumn("component", F.coalesce("component", "id"))
+    placed = shared.join(members, "group").withColumn("leads", F.col("leads") & (F.col("id") == F.col("group"))).drop("group")
+    placed = placed.join(groups, "id", "left").withColumn("component", F.coalesce("component", "id"))
     leaders = placed.where("leads").groupBy("bucket").agg(F.min("component").alias("main"))
     others = placed.join(leaders, "bucket").where("component != main and not leads").drop("main").checkpoint()
     open_buckets = others.select("bucket").distinct()
@@ -133,7 +141,7 @@ def similar_components(postings: DataFrame, heads: DataFrame, sets: Callable[[Da
         signed = heads.select("id", "signature")
         others, mixed = others.join(signed, "id"), mixed.join(signed, "id")
         apart &= _signatures_agree(F.col("x.signature"), F.col("y.signature"), F.col("x.size") + F.col("y.size"), percent)
-    apart = others.alias("x").join(mixed.alias("y"), apart).select(*ends).distinct()
+    apart = others.alias("x").join(mixed.alias("y"), apart).select(*ends("x.id", "y.id")).distinct()
     more = _verified(apart, heads, sets, percent)
     links = links.union(more)
     return connected_components(links), links

@@ -2,10 +2,10 @@
 
 The shingles of a document are put in one order for the whole corpus, rare ones
 first. Documents as similar as asked for must share a shingle among the first
-few of each, their prefixes. Documents with the same size and prefix form one
-group, so copies take part in the join once; pairs of groups are filtered by
-size, by the place of the shared shingle and by signatures, and those left are
-verified on the whole sets.
+few of each, their prefixes. Equal sets count once, and sets with the same size and
+prefix form one group. Groups are joined on the shingles of their prefixes, and
+pairs of groups filtered by size and by the place of the shared shingle. The
+members of those left are compared by signatures, then on the whole sets.
 
 How common a shingle is comes from a table of counts of fixed size that covers
 all documents. It only has to be the same table everywhere: an inexact count
@@ -22,14 +22,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cohort_engine.llm.arrays import folded_lists, lower_ascii, mix, pieces, shingle_sets, text_bytes
+from cohort_engine.llm.bit_tables import bit_table, may_hold
 from cohort_engine.llm.links import shingle_table, signature, similar_components
 from cohort_engine.llm.rows import NO_ID, only, text_key
 from cohort_engine.storage import ensure_checkpoint_dir
 
 #: Words to a shingle, and the least similarity in percent, where nothing else is asked for.
 SHINGLE_WORDS, PERCENT = 5, 80
-#: Slots of the table of counts, and the parts in which tasks hand it over.
-SLOTS, SLOT_PARTS = 1 << 20, 32
+#: Slots of the table of counts, and how many of them make a row.
+SLOTS, ROW_SLOTS = 1 << 19, 64
 
 
 def _sets(batch: pa.RecordBatch, size: int) -> Iterator[np.ndarray]:
@@ -39,24 +40,25 @@ def _sets(batch: pa.RecordBatch, size: int) -> Iterator[np.ndarray]:
 
 
 def shingle_counts(texts: DataFrame, size: int) -> np.ndarray:
-    """In how many texts the shingles of each slot occur, over all texts."""
+    """In how many texts the shingles of each slot occur, over all texts.
+
+    A task hands over rows of ``ROW_SLOTS`` counts, and Spark adds them up.
+    """
+    names = [f"n{k}" for k in range(ROW_SLOTS)]
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = np.zeros(SLOTS, np.int64)
+        total = np.zeros((SLOTS // ROW_SLOTS, ROW_SLOTS), np.int32)
+        flat = total.ravel()
         for batch in batches:
             for shingles in _sets(batch, size):
-                np.add.at(total, (shingles & np.uint64(SLOTS - 1)).astype(np.int64), 1)
-        parts = list(total.reshape(SLOT_PARTS, -1))
-        yield pa.RecordBatch.from_arrays([pa.array(np.arange(SLOT_PARTS)), folded_lists(parts, pa.int64())], ["part", "counts"])
-
-    def add(table: pa.Table) -> pa.Table:
-        total = table.column("counts").combine_chunks().flatten().to_numpy(zero_copy_only=False).reshape(-1, SLOTS // SLOT_PARTS).sum(0)
-        return pa.table({"part": table.column("part")[:1], "counts": folded_lists([total], pa.int64())})
-
-    parts = texts.select("text").mapInArrow(count, "part long, counts array<long>").groupBy("part").applyInArrow(add, "part long, counts array<long>")
-    table = np.zeros((SLOT_PARTS, SLOTS // SLOT_PARTS), np.int64)
-    for row in parts.toLocalIterator():
-        table[row.part] = row.counts
+                np.add.at(flat, (shingles & np.uint64(SLOTS - 1)).astype(np.int64), 1)
+        used = np.flatnonzero(total.any(axis=1))
+        yield pa.RecordBatch.from_arrays([pa.array(used), *(pa.array(total[used, k]) for k in range(ROW_SLOTS))], ["at", *names])
+
+    rows = texts.select("text").mapInArrow(count, "at long, " + ", ".join(f"{name} int" for name in names))
+    sums = rows.groupBy("at").agg(*[F.sum(name).alias(name) for name in names]).toArrow()
+    table = np.zeros((SLOTS // ROW_SLOTS, ROW_SLOTS), np.int64)
+    table[sums["at"].to_numpy()] = np.column_stack([sums[name].to_numpy() for name in names])
     return np.minimum(table.ravel(), 2**31 - 1).astype(np.int32)
 
 
@@ -85,6 +87,29 @@ def prefixes(texts: DataFrame, counts: np.ndarray, size: int, percent: int) -> D
     return texts.select("id", "text").mapInArrow(build, schema)
 
 
+def _postings(groups: DataFrame) -> DataFrame:
+    """``bucket``, ``id``, ``size``, ``members`` and ``place`` for each shingle of a group's
+    ``prefix``, without most of those that no other set has in its prefix.
+
+    Shingles are counted first by 40 bits of their hash. What is left of a shingle
+    that only seems to be shared does no harm.
+    """
+    counted = groups.select("members", F.explode("prefix").alias("code")).select("members", F.col("code").bitwiseAND((1 << 40) - 1).alias("code"))
+    common = bit_table(counted.groupBy("code").agg(F.sum("members").alias("n")).where("n > 1").select("code"))
+
+    def build(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            lists = batch.column("prefix")
+            lengths, bucket = lists.value_lengths().to_numpy(), lists.flatten().to_numpy()
+            row = np.repeat(np.arange(len(lengths)), lengths)
+            place = np.arange(len(bucket)) - np.repeat(np.cumsum(lengths) - lengths, lengths)
+            kept = np.flatnonzero(may_hold(common, bucket.view(np.uint64)))
+            of_row = [batch.column(name).take(pa.array(row[kept])) for name in ("id", "size", "members")]
+            yield pa.RecordBatch.from_arrays([pa.array(bucket[kept]), *of_row, pa.array(place[kept])], ["bucket", "id", "size", "members", "place"])
+
+    return groups.select("id", "size", "members", "prefix").mapInArrow(build, "bucket long, id long, size long, members long, place long")
+
+
 def similar_documents(documents: DataFrame, shingle_words: int = SHINGLE_WORDS, percent: int = PERCENT) -> DataFrame:
     """Group documents (``doc_id``, ``text``) whose shingle sets are similar.
 
@@ -108,13 +133,16 @@ def similar_documents(documents: DataFrame, shingle_words: int = SHINGLE_WORDS,
     same = ["size", "whole1", "whole2"]
     heads = found.where("size > 0").groupBy(*same).agg(
         F.min("id").alias("id"), F.first("prefix").alias("prefix"), F.first("signature").alias("signature")
-    ).checkpoint()
-    postings = heads.select("id", "size", F.posexplode("prefix").alias("place", "bucket"))
+    )
+    alike = ["size", "prefix1", "prefix2"]
+    heads = heads.withColumns({"prefix1": F.xxhash64("prefix"), "prefix2": F.hash("prefix")}).checkpoint()
+    groups = heads.groupBy(*alike).agg(F.min("id").alias("id"), F.count(F.lit(1)).alias("members"), F.first("prefix").alias("prefix")).checkpoint()
+    grouped = heads.drop("prefix").join(groups.select(*alike, F.col("id").alias("group")), alike).select("id", "size", "signature", "group")
 
     def sets(ids: DataFrame) -> DataFrame:
         return shingle_table(texts.join(ids, "id", "left_semi").dropDuplicates(["id"]), shingle_words)
 
-    components, _ = similar_components(postings, heads.drop("prefix"), sets, percent)
+    components, _ = similar_components(_postings(groups), grouped, sets, percent)
     member = found.select("id", *same).distinct().join(heads.select(*same, F.col("id").alias("head")), same, "left")
     member = member.join(components.select(F.col("id").alias("head"), "component"), "head", "left").select(
         "id", F.col("size").alias("n_shingles"), F.coalesce("component", "head", "id").alias("component")
