@@ -91,8 +91,8 @@ def _postings(groups: DataFrame) -> DataFrame:
     """``bucket``, ``id``, ``size``, ``members`` and ``place`` for each shingle of a group's
     ``prefix``, without most of those that no other set has in its prefix.
 
-    Shingles are counted first by 40 bits of their hash. What is left of a shingle
-    that only seems to be shared does no harm.
+    Shingles are counted first by 40 bits of their hash, rows that repeat a group
+    included. What is left of a shingle that only seems to be shared does no harm.
     """
     counted = groups.select("members", F.explode("prefix").alias("code")).select("members", F.col("code").bitwiseAND((1 << 40) - 1).alias("code"))
     common = bit_table(counted.groupBy("code").agg(F.sum("members").alias("n")).where("n > 1").select("code"))
@@ -107,7 +107,7 @@ def _postings(groups: DataFrame) -> DataFrame:
             of_row = [batch.column(name).take(pa.array(row[kept])) for name in ("id", "size", "members")]
             yield pa.RecordBatch.from_arrays([pa.array(bucket[kept]), *of_row, pa.array(place[kept])], ["bucket", "id", "size", "members", "place"])
 
-    return groups.select("id", "size", "members", "prefix").mapInArrow(build, "bucket long, id long, size long, members long, place long")
+    return groups.select("id", "size", "members", "prefix").dropDuplicates(["id"]).mapInArrow(build, "bucket long, id long, size long, members long, place long")
 
 
 def similar_documents(documents: DataFrame, shingle_words: int = SHINGLE_WORDS, percent: int = PERCENT) -> DataFrame:
@@ -130,19 +130,19 @@ def similar_documents(documents: DataFrame, shingle_words: int = SHINGLE_WORDS,
     texts = documents.select("doc_id", "text", text_key().alias("text_key")).withColumn("id", F.xxhash64("doc_id", "text"))
     counts = shingle_counts(texts, shingle_words)
     found = prefixes(texts, counts, shingle_words, percent).checkpoint()
-    same = ["size", "whole1", "whole2"]
+    same, alike = ["size", "whole1", "whole2"], ["size", "prefix1", "prefix2"]
+    # Prefixes are the bulk of the rows, so only their hashes travel until groups are known.
     heads = found.where("size > 0").groupBy(*same).agg(
-        F.min("id").alias("id"), F.first("prefix").alias("prefix"), F.first("signature").alias("signature")
-    )
-    alike = ["size", "prefix1", "prefix2"]
-    heads = heads.withColumns({"prefix1": F.xxhash64("prefix"), "prefix2": F.hash("prefix")}).checkpoint()
-    groups = heads.groupBy(*alike).agg(F.min("id").alias("id"), F.count(F.lit(1)).alias("members"), F.first("prefix").alias("prefix")).checkpoint()
-    grouped = heads.drop("prefix").join(groups.select(*alike, F.col("id").alias("group")), alike).select("id", "size", "signature", "group")
+        F.min("id").alias("id"), F.first("signature").alias("signature"), F.first(F.xxhash64("prefix")).alias("prefix1"), F.first(F.hash("prefix")).alias("prefix2")
+    ).checkpoint()
+    groups = heads.groupBy(*alike).agg(F.min("id").alias("id"), F.count(F.lit(1)).alias("members")).checkpoint()
+    postings = _postings(found.select("id", "size", "prefix").join(groups.select("id", "members"), "id"))
+    grouped = heads.join(groups.select(*alike, F.col("id").alias("group")), alike).select("id", "size", "signature", "group")
 
     def sets(ids: DataFrame) -> DataFrame:
         return shingle_table(texts.join(ids, "id", "left_semi").dropDuplicates(["id"]), shingle_words)
 
-    components, _ = similar_components(_postings(groups), grouped, sets, percent)
+    components, _ = similar_components(postings, grouped, sets, percent)
     member = found.select("id", *same).distinct().join(heads.select(*same, F.col("id").alias("head")), same, "left")
     member = member.join(components.select(F.col("id").alias("head"), "component"), "head", "left").select(
         "id", F.col("size").alias("n_shingles"), F.coalesce("component", "head", "id").alias("component")
