@@ -9,8 +9,8 @@ Every group builds its own subtree in one pass over its sorted leaves: a phrase
 occurs as often as all leaves below it. Only the phrases on a group's two edges
 can continue in a neighbour, and their parts are added up at the end.
 
-A phrase is never more frequent than one of its words, so leaves end before the
-first word that is too rare.
+A phrase is never more frequent than a part of it, so words are counted first, then
+pairs of frequent words, and leaves end before the first pair that is too rare.
 """
 
 from __future__ import annotations
@@ -43,6 +43,9 @@ def _languages(batch: pa.RecordBatch) -> np.ndarray:
     return mix(span_hashes(names, offsets[:-1], offsets[1:]))
 
 
+_STEP = np.uint64(0x2545F4914F6CDD1D)
+
+
 class _Block:
     """The words of neighbouring texts: their codes, languages and pieces."""
 
@@ -53,6 +56,12 @@ class _Block:
         self.piece = np.cumsum(PIECE_ENDS[data])[self.starts] + self.row
         self.codes = mix(span_hashes(self.data, self.starts, self.ends) ^ languages[self.row])
 
+    def pairs(self, known: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The words that the next word of the piece follows, both frequent, and a code of 40 bits for each such pair."""
+        usual = may_hold(known, self.codes)
+        at = np.flatnonzero(usual[1:] & usual[:-1] & (self.piece[1:] == self.piece[:-1]))
+        return at, mix(self.codes[at] * _STEP + self.codes[at + 1]) & np.uint64((1 << 40) - 1)
+
 
 def _blocks(batch: pa.RecordBatch) -> Iterator[tuple[_Block, int]]:
     """The batch in blocks that end where a piece ends, each with its first row."""
@@ -89,21 +98,34 @@ def _word_counts(texts: DataFrame) -> DataFrame:
     return found.groupBy("lang", "phrase").agg(F.first("code").alias("code"), F.sum("f").alias("f"))
 
 
-def _leaves(texts: DataFrame, known: np.ndarray, longest: int) -> DataFrame:
-    """``lang``, ``leaf`` (up to ``longest`` frequent words, a space after each) and its occurrences ``f``."""
+def _frequent_pairs(texts: DataFrame, known: np.ndarray, least: int) -> DataFrame:
+    """The ``code`` of every pair of words that occurs ``least`` times or more; a few rarer ones may share it."""
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for block, _ in _blocks(batch):
+                codes, n = np.unique(block.pairs(known)[1], return_counts=True)
+                yield pa.RecordBatch.from_arrays([pa.array(codes.view(np.int64)), pa.array(n)], ["code", "f"])
+
+    return texts.mapInArrow(count, "code long, f long").groupBy("code").agg(F.sum("f").alias("f")).where(F.col("f") >= least).select("code")
+
+
+def _leaves(texts: DataFrame, known: np.ndarray, pairs: np.ndarray, longest: int) -> DataFrame:
+    """``lang``, ``leaf`` (up to ``longest`` words in frequent pairs, a space after each) and its occurrences ``f``."""
 
     def build(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for block, row in _blocks(batch):
-                usual, size = may_hold(known, block.codes), len(block.codes)
+                size = len(block.codes)
+                at, codes = block.pairs(known)
                 follows = np.zeros(size + longest, dtype=bool)
-                follows[: max(0, size - 1)] = usual[1:] & usual[:-1] & (block.piece[1:] == block.piece[:-1])
+                follows[at] = may_hold(pairs, codes)
                 depth, open_ = np.ones(size, np.int64), np.ones(size, dtype=bool)
                 leaf = block.codes.copy()
                 for k in range(1, longest):
                     open_ &= follows[k - 1 : k - 1 + size]
                     at = np.flatnonzero(open_)
-                    leaf[at] = mix(leaf[at] * np.uint64(0x2545F4914F6CDD1D) + block.codes[at + k])
+                    leaf[at] = mix(leaf[at] * _STEP + block.codes[at + k])
                     depth[at] += 1
                 at = np.flatnonzero(depth > 1)
                 _, one, n = np.unique(leaf[at], return_index=True, return_counts=True)
@@ -188,7 +210,9 @@ def phrase_counts(documents: DataFrame, least: int = 30, longest: int = 4) -> tu
     texts = documents.where("text is not null").select(F.coalesce("lang", F.lit("und")).alias("lang"), "text")
     single = written(_word_counts(texts), "words")
     frequent = single.where(F.col("f") >= least)
-    leaves = written(_leaves(texts, bit_table(frequent.select("code")), longest), "leaves")
+    known = bit_table(frequent.select("code"))
+    pairs = bit_table(written(_frequent_pairs(texts, known, least), "pairs"))
+    leaves = written(_leaves(texts, known, pairs, longest), "leaves")
     groups = leaves.count() // GROUP_LEAVES + 1
     dealt = leaves.repartitionByRange(groups, "lang", "leaf").sortWithinPartitions("lang", "leaf")
     longer = _subtrees(dealt, least, longest).groupBy("lang", "phrase").agg(F.sum("f").alias("f")).where(F.col("f") >= least)
