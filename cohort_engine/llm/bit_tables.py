@@ -12,10 +12,14 @@ MOST_SLOTS = 1 << 27
 
 def bit_table(codes: DataFrame) -> np.ndarray:
     """A bit for the slot of every 64-bit ``code``, with 16 slots or more to a code while they suffice."""
-    slots = min(MOST_SLOTS, 1 << max(16, (16 * codes.count()).bit_length()))
-    slot = F.col("code").bitwiseAND(F.lit(slots - 1))
-    bits = F.bit_or(F.expr("shiftleft(1, cast(code & 7 as int))")).alias("bits")
-    filled = codes.groupBy(F.shiftright(slot, 3).alias("at")).agg(bits).toArrow()
+    codes = codes.select("code").persist()
+    try:
+        slots = min(MOST_SLOTS, 1 << max(16, (16 * codes.count()).bit_length()))
+        slot = F.col("code").bitwiseAND(F.lit(slots - 1))
+        bits = F.bit_or(F.expr("shiftleft(1, cast(code & 7 as int))")).alias("bits")
+        filled = codes.groupBy(F.shiftright(slot, 3).alias("at")).agg(bits).toArrow()
+    finally:
+        codes.unpersist()
     table = np.zeros(slots // 8, np.uint8)
     table[filled["at"].to_numpy()] = filled["bits"].to_numpy().astype(np.uint8)
     return table

@@ -19,6 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cohort_engine.llm.arrays import folded_lists, lower_ascii, pieces, shingle_sets, text_bytes
+from cohort_engine.llm.bit_tables import bit_table, may_hold
 
 #: 64-bit parts of a set's parity signature.
 SIGNATURE_PARTS = 8
@@ -64,17 +65,23 @@ def connected_components(links: DataFrame) -> DataFrame:
         state = now
 
 
-def shingle_table(texts: DataFrame, size: int) -> DataFrame:
-    """``id`` and ``shingles``, the sorted distinct shingle hashes of each ``text``."""
+def shingle_table(texts: DataFrame, size: int, ids: DataFrame) -> DataFrame:
+    """``id`` and ``shingles``, the sorted distinct shingle hashes of each ``text`` named in ``ids``.
+
+    Texts are picked where they are, by a table of bits, so they are never
+    shuffled; a few that are not asked for may slip through.
+    """
+    wanted = bit_table(ids.select(F.col("id").alias("code")))
 
     def build(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
+            batch = batch.filter(pa.array(may_hold(wanted, batch.column("id").to_numpy().view(np.uint64))))
             data, offsets = text_bytes(batch.column("text"))
             for a, b in pieces(offsets):
                 own = [s.view(np.int64) for s in shingle_sets(lower_ascii(data[offsets[a] : offsets[b]]), offsets[a : b + 1] - offsets[a], size)]
                 yield pa.RecordBatch.from_arrays([batch.column("id")[a:b], folded_lists(own, pa.int64())], ["id", "shingles"])
 
-    return texts.select("id", "text").mapInArrow(build, "id long, shingles array<long>")
+    return texts.select("id", "text").mapInArrow(build, "id long, shingles array<long>").dropDuplicates(["id"])
 
 
 def _signatures_agree(one: Column, other: Column, total: Column, percent: int) -> Column:

@@ -140,7 +140,7 @@ def similar_documents(documents: DataFrame, shingle_words: int = SHINGLE_WORDS,
     grouped = heads.join(groups.select(*alike, F.col("id").alias("group")), alike).select("id", "size", "signature", "group")
 
     def sets(ids: DataFrame) -> DataFrame:
-        return shingle_table(texts.join(ids, "id", "left_semi").dropDuplicates(["id"]), shingle_words)
+        return shingle_table(texts, shingle_words, ids)
 
     components, _ = similar_components(postings, grouped, sets, percent)
     member = found.select("id", *same).distinct().join(heads.select(*same, F.col("id").alias("head")), same, "left")
