@@ -16,13 +16,13 @@ def bit_table(codes: DataFrame) -> np.ndarray:
     try:
         slots = min(MOST_SLOTS, 1 << max(16, (16 * codes.count()).bit_length()))
         slot = F.col("code").bitwiseAND(F.lit(slots - 1))
-        bits = F.bit_or(F.expr("shiftleft(1, cast(code & 7 as int))")).alias("bits")
-        filled = codes.groupBy(F.shiftright(slot, 3).alias("at")).agg(bits).toArrow()
+        bits = F.bit_or(F.expr("shiftleft(1L, cast(code & 63 as int))")).alias("bits")
+        filled = codes.groupBy(F.shiftright(slot, 6).alias("at")).agg(bits).toArrow()
     finally:
         codes.unpersist()
-    table = np.zeros(slots // 8, np.uint8)
-    table[filled["at"].to_numpy()] = filled["bits"].to_numpy().astype(np.uint8)
-    return table
+    table = np.zeros(slots // 64, "<i8")
+    table[filled["at"].to_numpy()] = filled["bits"].to_numpy()
+    return table.view(np.uint8)
 
 
 def may_hold(table: np.ndarray, codes: np.ndarray) -> np.ndarray:

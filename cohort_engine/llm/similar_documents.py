@@ -87,15 +87,15 @@ def prefixes(texts: DataFrame, counts: np.ndarray, size: int, percent: int) -> D
     return texts.select("id", "text").mapInArrow(build, schema)
 
 
-def _postings(groups: DataFrame) -> DataFrame:
-    """``bucket``, ``id``, ``size``, ``members`` and ``place`` for each shingle of a group's
-    ``prefix``, without most of those that no other set has in its prefix.
+def _postings(found: DataFrame, groups: DataFrame) -> DataFrame:
+    """``bucket``, ``id``, ``size``, ``members`` and ``place`` for each shingle in the prefix of
+    the ``groups``, without most of those that no other text has in its prefix.
 
-    Shingles are counted first by 40 bits of their hash, rows that repeat a group
-    included. What is left of a shingle that only seems to be shared does no harm.
+    Shingles are counted first by 40 bits of their hash, copies included. What is
+    left of a shingle that only seems to be shared does no harm.
     """
-    counted = groups.select("members", F.explode("prefix").alias("code")).select("members", F.col("code").bitwiseAND((1 << 40) - 1).alias("code"))
-    common = bit_table(counted.groupBy("code").agg(F.sum("members").alias("n")).where("n > 1").select("code"))
+    codes = found.select(F.explode("prefix").alias("code")).select(F.col("code").bitwiseAND((1 << 40) - 1).alias("code"))
+    common = bit_table(codes.groupBy("code").count().where("count > 1"))
 
     def build(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -107,7 +107,8 @@ def _postings(groups: DataFrame) -> DataFrame:
             of_row = [batch.column(name).take(pa.array(row[kept])) for name in ("id", "size", "members")]
             yield pa.RecordBatch.from_arrays([pa.array(bucket[kept]), *of_row, pa.array(place[kept])], ["bucket", "id", "size", "members", "place"])
 
-    return groups.select("id", "size", "members", "prefix").dropDuplicates(["id"]).mapInArrow(build, "bucket long, id long, size long, members long, place long")
+    named = found.select("id", "size", "prefix").join(groups.select("id", "members"), "id").dropDuplicates(["id"])
+    return named.mapInArrow(build, "bucket long, id long, size long, members long, place long")
 
 
 def similar_documents(documents: DataFrame, shingle_words: int = SHINGLE_WORDS, percent: int = PERCENT) -> DataFrame:
@@ -136,7 +137,7 @@ def similar_documents(documents: DataFrame, shingle_words: int = SHINGLE_WORDS,
         F.min("id").alias("id"), F.first("signature").alias("signature"), F.first(F.xxhash64("prefix")).alias("prefix1"), F.first(F.hash("prefix")).alias("prefix2")
     ).checkpoint()
     groups = heads.groupBy(*alike).agg(F.min("id").alias("id"), F.count(F.lit(1)).alias("members")).checkpoint()
-    postings = _postings(found.select("id", "size", "prefix").join(groups.select("id", "members"), "id"))
+    postings = _postings(found, groups)
     grouped = heads.join(groups.select(*alike, F.col("id").alias("group")), alike).select("id", "size", "signature", "group")
 
     def sets(ids: DataFrame) -> DataFrame:
