@@ -5,15 +5,14 @@ medication counts, and lab means. Vectors are built from it with a feature
 index numbered in code-point order.
 
 The vocabulary is bounded by the code systems and allow-lists, not by the
-number of patients (and it is the vector width, so principal components need
-it small). It is therefore numbered in one ordered window, and joined back to
-the patient rows, where adaptive execution broadcasts it by measured size.
+number of patients. It is numbered range by range, in parallel, and joined back
+to the patient rows, where adaptive execution broadcasts it by measured size.
 Patient rows never leave their hash partitions more than once.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cohort_engine.functions import utc_date
@@ -93,11 +92,10 @@ def allow_listed_feature_tuples(
 
 def feature_vocabulary(tuples: DataFrame) -> DataFrame:
     """Distinct features with the vocabulary size and the patients having each."""
-    per_feature = tuples.groupBy("feature").agg(F.count_distinct("patient_id").alias("patients"))
+    ensure_checkpoint_dir(tuples.sparkSession)
+    per_feature = tuples.groupBy("feature").agg(F.count_distinct("patient_id").alias("patients")).checkpoint()
     return per_feature.select(
-        "feature",
-        F.count(F.lit(1)).over(Window.partitionBy()).alias("n_features"),
-        F.col("patients").cast("bigint"),
+        "feature", F.lit(per_feature.count()).cast("bigint").alias("n_features"), F.col("patients").cast("bigint")
     )
 
 
