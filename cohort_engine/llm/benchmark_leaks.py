@@ -2,14 +2,17 @@
 
 Spaced seeds do the search: a mask looks at some words of a stretch and
 ignores the others, so a passage is still found when some of its words were
-replaced. Seeds of all benchmark items are hashed into a bit table of fixed
-size; the scan of the documents hashes every position under every mask and
-keeps only positions that the table may hold. Those few are joined with the
-benchmark seeds, and each hit is verified by comparing the words around it, in
-every window of the item that holds the seed.
-
-Only column functions are used. The bit table is the one thing sent to all
-tasks, and its size doesn't depend on any table.
+replaced. The masks are chosen so that one of them sees only equal words in
+every window that agrees well enough, wherever the replaced words stand. Seeds
+of all benchmark items are hashed into a table of bits; the scan of the
+documents hashes every position under every mask and keeps only positions that
+the table may hold. Those few are joined with the benchmark seeds, and each hit
+is verified by comparing the words around it, in every window of the item that
+holds the seed.
+
+Only column functions are used. The table of bits is the one thing sent to all
+tasks. It grows with the benchmark up to ``MOST_BITS``; beyond that it only lets
+more positions pass on to the join.
 """
 
 from __future__ import annotations
@@ -19,15 +22,18 @@ from pyspark.sql import functions as F
 
 from cohort_engine.llm.rows import text_key, without
 
-#: Positions of the words that each mask looks at. Either mask still hits when
-#: every fifth word of a passage was replaced.
-MASKS = ((0, 1, 2, 5, 6), (0, 1, 3, 5, 6))
-SPAN = 1 + max(max(mask) for mask in MASKS)
 #: Words compared around a hit, and the share of them that must agree.
 WINDOW = 20
 AGREEMENT = 0.8
-#: Entries of the bit table, one byte each.
-TABLE_SIZE = 1 << 20
+#: Positions of the words that each mask looks at. The first two miss no window of
+#: 15 to 20 words with a fifth of them replaced, all four none of 7 words or more.
+MASKS = ((0, 1, 2, 3, 4), (0, 1, 2, 4, 5), (0, 1, 2, 3, 6), (0, 1, 3, 5, 6))
+LONG_MASKS, LONG_WORDS = 2, 15
+SHORTEST = 1 + min(mask[-1] for mask in MASKS)
+#: Items of fewer words turn up by chance, so only a text of just these words leaks them.
+LEAST_WORDS = 7
+#: Size of the largest table of bits (8 MB), and bits to a seed in smaller ones.
+MOST_BITS, SEED_BITS = 1 << 26, 32
 
 
 def word_codes(text: Column) -> Column:
@@ -36,43 +42,56 @@ def word_codes(text: Column) -> Column:
     return F.transform(F.filter(parts, lambda w: w != ""), lambda w: F.xxhash64(w))
 
 
-def _seed(codes: Column, at: Column, mask: int) -> Column:
-    return F.xxhash64(F.lit(mask), *[F.get(codes, at + offset) for offset in MASKS[mask]])
-
-
-def _slots(seed: Column) -> tuple[Column, Column]:
-    return F.pmod(seed, F.lit(TABLE_SIZE)).cast("int"), F.pmod(F.shiftright(seed, 32), F.lit(TABLE_SIZE)).cast("int")
+def _seeds() -> list[Column]:
+    """The seed of each mask at the place ``at`` of ``codes``, null where it doesn't fit,
+    and that of a whole text of few words."""
+    words = F.size("codes")
+    masked = [
+        F.when(words > F.col("at") + mask[-1], F.xxhash64(F.lit(m), *[F.get("codes", F.col("at") + offset) for offset in mask]))
+        for m, mask in enumerate(MASKS)
+    ]
+    return [*masked, F.when((F.col("at") == 0) & (words < LEAST_WORDS), F.xxhash64(F.lit(len(MASKS)), "codes"))]
 
 
 def _positions(table: DataFrame, *columns: str) -> DataFrame:
-    """A row for every place in ``codes`` where a mask fits."""
-    places = F.when(F.size("codes") >= SPAN, F.sequence(F.lit(0), F.size("codes") - SPAN))
+    """A row for every place in ``codes`` where a mask fits, and for the start of shorter texts."""
+    places = F.when(F.size("codes") > 0, F.sequence(F.lit(0), F.greatest(F.size("codes") - SHORTEST, F.lit(0))))
     return table.select(*columns, "codes", F.explode(places).alias("at"))
 
 
 def benchmark_seeds(benchmark: DataFrame) -> DataFrame:
     """Every seed of every item: ``seed``, ``item_id``, the item's words that share
-    a window with it, how many of them come before it, and the window's length."""
-    items = benchmark.select("item_id", word_codes(F.col("text")).alias("codes"))
-    places = _positions(items, "item_id")
-    length = F.least(F.size("codes"), F.lit(WINDOW))
-    first = F.greatest(F.lit(0), F.col("at") + SPAN - length)
-    return places.select(
+    a window with it, how many of them come before it, the window's length, and
+    ``stretch``, which is the same for equal words and lengths."""
+    places = _positions(benchmark.select("item_id", word_codes(F.col("text")).alias("codes")), "item_id")
+    words = F.size("codes")
+    length = F.least(words, F.lit(WINDOW))
+    first = F.greatest(F.lit(0), F.col("at") + F.least(F.lit(SHORTEST), length) - length)
+    *masked, whole = _seeds()
+    used = F.when(words < LEAST_WORDS, F.array(whole)).when(words < LONG_WORDS, F.array(*masked)).otherwise(F.array(*masked[:LONG_MASKS]))
+    found = places.select(
         "item_id",
-        F.explode(F.array(*[_seed(F.col("codes"), F.col("at"), m) for m in range(len(MASKS))])).alias("seed"),
+        F.explode(F.array_compact(used)).alias("seed"),
         F.slice("codes", first + 1, F.col("at") + length - first).alias("item_words"),
         (F.col("at") - first).alias("lead"),
         length.alias("length"),
     )
+    return found.withColumn("stretch", F.xxhash64("item_words", "length"))
+
+
+def _slots(seed: Column, bits: int) -> tuple[Column, Column]:
+    return seed.bitwiseAND(F.lit(bits - 1)), F.shiftrightunsigned(seed, 32).bitwiseAND(F.lit(bits - 1))
 
 
-def _bit_table(seeds: DataFrame) -> Column:
-    low, high = _slots(F.col("seed"))
-    used = seeds.select(F.explode(F.array(low, high)).alias("slot")).distinct()
-    table = bytearray(TABLE_SIZE)
-    for row in used.toLocalIterator():
-        table[row.slot] = 1
-    return seeds.sparkSession.createDataFrame([(table,)], "bits binary").scalar()
+def _bit_table(seeds: DataFrame) -> tuple[Column, int]:
+    """A table with two bits set for every seed, as 64-bit numbers, and how many bits it has."""
+    bits = min(MOST_BITS, 1 << max(16, (SEED_BITS * seeds.count()).bit_length()))
+    slots = seeds.select(F.explode(F.array(*_slots(F.col("seed"), bits))).alias("slot"))
+    one = F.expr("shiftleft(1L, cast(slot & 63 as int))")
+    table = [0] * (bits // 64)
+    for row in slots.groupBy(F.shiftright("slot", 6).alias("at")).agg(F.bit_or(one).alias("bits")).toLocalIterator():
+        table[row["at"]] = row["bits"]
+    return seeds.sparkSession.createDataFrame([(table,)], "bits array<long>").scalar(), bits
 
 
 def benchmark_leaks(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
@@ -81,40 +100,43 @@ def benchmark_leaks(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
     ``documents`` has ``doc_id`` and ``text``, ``benchmark`` has ``item_id``
     and ``text``; other columns are ignored. A document leaks an item when, in
     a window of 20 words of the item (all its words if it has fewer), at least
-    80 percent stand in the document in the same places. Returns a row per
+    80 percent stand in the document in the same places; an item of fewer than
+    seven words leaks only where it is the whole text. Returns a row per
     document and leaked item: ``doc_id``, ``item_id``, ``agreement`` (the best
     window's share of equal words), ``first_word`` (where the first such window
     starts in the document) and ``text_key`` (``xxhash64`` of the text, which
     tells apart texts that share an id).
 
-    Null texts count as empty. Texts and items of fewer than seven words have
-    no seed and leak nothing; repeated rows give one result row.
+    Null texts count as empty; texts and items without words leak nothing.
+    Repeated rows give one result row. A very long text is hashed word by word
+    in one task, which holds its word hashes, 8 bytes each.
     """
     seeds = benchmark_seeds(benchmark)
-    table = _bit_table(seeds)
-    known = lambda slot: F.substring(F.col("bits"), slot + 1, F.lit(1)) == F.lit(b"\x01")
+    table, bits = _bit_table(seeds.select("seed").distinct())
+    known = lambda slot: F.getbit(F.get("bits", F.shiftright(slot, 6).cast("int")), slot.bitwiseAND(F.lit(63)).cast("int")) == 1
     scanned = _positions(
         documents.select("doc_id", text_key().alias("text_key"), word_codes(F.col("text")).alias("codes")), "doc_id", "text_key"
     )
-    hashed = scanned.select(
-        "doc_id", "text_key", "codes", "at", *[_seed(F.col("codes"), F.col("at"), m).alias(f"seed{m}") for m in range(len(MASKS))]
-    ).withColumn("bits", table)
-    marks = [known(low) & known(high) for low, high in (_slots(F.col(f"seed{m}")) for m in range(len(MASKS)))]
+    names = [f"seed{m}" for m in range(len(MASKS) + 1)]
+    hashed = scanned.select("*", *[seed.alias(name) for seed, name in zip(_seeds(), names)]).withColumn("bits", table)
+    marks = [known(low) & known(high) for low, high in (_slots(F.col(name), bits) for name in names)]
     first = F.greatest(F.lit(0), F.col("at") - WINDOW)
-    near = hashed.where(marks[0] | marks[1]).select(
+    near = hashed.where(F.coalesce(*[F.when(mark, True) for mark in marks], F.lit(False))).select(
         "doc_id",
         "text_key",
         "at",
         first.alias("from"),
-        F.slice("codes", first + 1, F.lit(2 * WINDOW + SPAN)).alias("around"),
-        F.array(*[F.col(f"seed{m}") for m in range(len(MASKS))]).alias("found"),
+        F.slice("codes", first + 1, F.lit(3 * WINDOW)).alias("around"),
+        F.array_compact(F.array(*[F.when(mark, F.col(name)) for mark, name in zip(marks, names)])).alias("found"),
     )
-    hits = near.select("doc_id", "text_key", "at", "from", "around", F.explode("found").alias("seed")).join(seeds, "seed")
+    # Items that share a stretch of words are compared once and told apart afterwards.
+    stretches = seeds.drop("item_id").dropDuplicates(["seed", "stretch", "lead"])
+    hits = near.select("doc_id", "text_key", "at", "from", "around", F.explode("found").alias("seed")).join(stretches, "seed")
     start = F.col("at") - F.col("lead")
     equal = F.transform(
         "item_words", lambda word, k: F.when(F.get("around", F.greatest(start - F.col("from") + k, F.lit(-1))) == word, 1).otherwise(0)
     )
-    compared = hits.select("doc_id", "text_key", "item_id", "length", start.alias("start"), equal.alias("equal")).distinct()
+    compared = hits.select("doc_id", "text_key", "stretch", "length", start.alias("start"), equal.alias("equal")).distinct()
     windows = F.transform(
         F.sequence(F.lit(0), F.size("equal") - F.col("length")),
         lambda k: F.struct(
@@ -123,8 +145,11 @@ def benchmark_leaks(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
     )
     best = compared.withColumn("best", F.array_max(windows))
     return (
-        best.select("doc_id", "text_key", "item_id", (F.col("start") - F.col("best.back")).alias("start"), (F.col("best.equal") / F.col("length")).alias("agreement"))
+        best.select("doc_id", "text_key", "stretch", (F.col("start") - F.col("best.back")).alias("start"), (F.col("best.equal") / F.col("length")).alias("agreement"))
         .where(F.col("agreement") >= AGREEMENT)
+        .groupBy("doc_id", "text_key", "stretch")
+        .agg(F.max("agreement").alias("agreement"), F.min("start").alias("start"))
+        .join(seeds.select("stretch", "item_id").distinct(), "stretch")
         .groupBy("doc_id", "text_key", "item_id")
         .agg(F.max("agreement").alias("agreement"), F.greatest(F.min("start"), F.lit(0)).alias("first_word"))
         .select("doc_id", "item_id", "agreement", "first_word", "text_key")

@@ -155,38 +155,47 @@ def test_benchmark_passages_with_replaced_words(spark):
     table = spark.createDataFrame([(i, t, 1) for i, t in texts], "doc_id long, text string, item_id int")
     benchmark = spark.createDataFrame(items, "item_id long, text string")
     found = benchmark_leaks.benchmark_leaks(table, benchmark).collect()
-    assert sorted((r.doc_id, r.item_id, r.first_word >= 0) for r in found) == [(1, 1, True), (2, 2, True)]
-    assert sorted(r.doc_id for r in benchmark_leaks.without_leaks(table, benchmark).collect()) == [3, 4, 5]
+    assert sorted((r.doc_id, r.item_id, r.first_word >= 0) for r in found) == [(1, 1, True), (2, 2, True), (5, 4, True)]
+    assert sorted(r.doc_id for r in benchmark_leaks.without_leaks(table, benchmark).collect()) == [3, 4]
 
 
 def test_benchmark_excerpts_match_brute_force(spark):
     pick = random.Random(8)
-    items = [prose(200 + k, 60).split() for k in range(5)]
+    lengths = [*range(1, 21), 30, 60]
+    items = [prose(200 + n, n).split() for n in lengths]
+    items.append(items[-1][:40] + prose(299, 20).split())
     texts = []
-    for k in range(300):
-        size, at = pick.choice([20, 25]), pick.randrange(35)
-        part = items[k % 5][at : at + size]
-        for place in pick.sample(range(len(part)), pick.randrange(6)):
+    for k in range(700):
+        item = items[k % len(items)]
+        size = min(len(item), pick.choice([20, 25]))
+        at = pick.randrange(len(item) - size + 1)
+        part = item[at : at + size]
+        for place in pick.sample(range(size), min(size, pick.randrange(size // 5 + 2))):
             part[place] = "other"
-        texts.append(prose(300 + k, pick.randrange(30)).split() + part + prose(700 + k, pick.randrange(30)).split())
-
-    def seeded(text, item, shift, at):
-        # A window counts when one of the masks sees only equal words in it.
-        return any(all(text[shift + at + k + m] == item[at + k + m] for m in mask) for mask in benchmark_leaks.MASKS for k in range(20 - benchmark_leaks.SPAN + 1))
+        around = [prose(300 + k, pick.randrange(30)).split(), prose(1300 + k, pick.randrange(30)).split()] if k % 3 else [[], []]
+        texts.append(around[0] + part + around[1])
 
     want = {}
     for doc, text in enumerate(texts):
         for number, item in enumerate(items):
-            for at in range(len(item) - 19):
-                for shift in range(-at, len(text) - at - 19):
-                    share = sum(text[shift + at + k] == item[at + k] for k in range(20)) / 20
-                    if share >= 0.8 and seeded(text, item, shift, at):
-                        want[doc, number] = max(share, want.get((doc, number), 0))
+            if len(item) < 7:
+                if text == item:
+                    want[doc, number] = 1.0
+                continue
+            length = min(20, len(item))
+            padded = [None] * length + text + [None] * length
+            for at in range(len(item) - length + 1):
+                window = item[at : at + length]
+                for start in range(len(padded) - length + 1):
+                    same = sum(map(str.__eq__, window, (w or "" for w in padded[start : start + length])))
+                    if same / length >= 0.8:
+                        want[doc, number] = max(same / length, want.get((doc, number), 0))
     found = benchmark_leaks.benchmark_leaks(
         spark.createDataFrame([(k, " ".join(t)) for k, t in enumerate(texts)], "doc_id long, text string"),
         spark.createDataFrame([(k, " ".join(t)) for k, t in enumerate(items)], "item_id long, text string"),
     ).collect()
     assert {(r.doc_id, r.item_id): r.agreement for r in found} == want
+    assert {number for _, number in want} == set(range(len(items)))
 
 
 def test_personal_data_spans():
