@@ -9,12 +9,14 @@ import zlib
 from collections import defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from cohort_engine.llm import (
     benchmark_leaks, chat_format, exact_copies, language_id, personal_data, repeated_paragraphs, repeated_passages, sequence_packing, similar_documents,
     text_quality,
 )
+from cohort_engine.llm.arrays import text_bytes
 
 WORDS = "stone river cloud market window garden letter silver engine forest candle harbor thunder basket mirror ladder pepper violin anchor meadow".split()
 
@@ -144,7 +146,36 @@ def test_repeated_passages_of_short_lines_and_without_sentence_ends(spark):
         held = {k for r in found if r.doc_id == doc and r.removed for k in range(r.begin, r.end)}
         assert len(held & set(range(at, at + len(passage)))) > 0.6 * len(passage)
         assert len(held - set(range(at, at + len(passage)))) < 60
-    assert {r.doc_id for r in found} == {1, 2, 3, 4, 5, 6}
+    assert {r.doc_id for r in found} == {1, 2, 3, 4, 5, 6, 7, 8}
+
+
+def test_similar_paragraphs_of_all_sizes_match_brute_force(spark):
+    pick, rows = random.Random(11), []
+    for k in range(240):
+        lines = [prose(3000 + (k % 40) * 10 + n, 4 + 3 * n).split() for n in range(7)]
+        for line in lines:
+            if pick.random() < 0.5:
+                line.insert(pick.choice([0, len(line), pick.randrange(len(line))]), f"new{pick.randrange(10**6)}")
+        rows.append((k, "\n".join(map(" ".join, lines))))
+    rows += [(900, "one two"), (901, "One  two"), (902, "one"), (903, None), (903, None), (904, "a b c d e f g"), (905, "a b c d e f g\n")]
+    sets, held = {}, defaultdict(set)
+    for doc, text in rows:
+        data, offsets = text_bytes(pa.array([text], pa.string()))
+        found = repeated_paragraphs.split_paragraphs(data, offsets)
+        for own, code, begin, end in zip(np.split(found.shingles, found.first[1:]), found.code.tolist(), found.begin.tolist(), found.end.tolist()):
+            sets[code] = set(own.tolist())
+            held[code].add((doc, begin, end))
+    codes = list(sets)
+    similar = [(a, b) for i, a in enumerate(codes) for b in codes[:i] if 100 * len(sets[a] & sets[b]) >= 80 * len(sets[a] | sets[b])]
+    table = spark.createDataFrame(rows, "doc_id long, text string")
+    group = {(r.doc_id, r.begin, r.end): r.paragraph_group for r in repeated_paragraphs.repeated_paragraphs(table).collect()}
+    spanning = [(a, b) for a, b in similar if len({doc for doc, _, _ in held[a] | held[b]}) > 1]
+    linked = [len({group.get(place) for place in held[a] | held[b]} - {None}) == 1 and held[a] | held[b] <= set(group) for a, b in spanning]
+    small = [min(len(sets[a]), len(sets[b])) <= repeated_paragraphs.SMALL for a, b in spanning]
+    assert sum(small) > 100 and sum(linked) >= 0.95 * len(linked)
+    assert all(one for one, few in zip(linked, small) if few)
+    assert all(place in group for places in held.values() if len({doc for doc, _, _ in places}) > 1 for place in places)
+    assert {900, 901, 904, 905} <= {doc for doc, _, _ in group} and not {902, 903} & {doc for doc, _, _ in group}
 
 
 def test_benchmark_passages_with_replaced_words(spark):
