@@ -9,6 +9,8 @@ several slices, so a very active patient never lands in one task whole.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -22,15 +24,15 @@ def _patients(df: DataFrame) -> DataFrame:
     return df.where(F.col("patient_id").isNotNull()).select("patient_id").distinct()
 
 
-def join_sliced(rows: DataFrame, patients: DataFrame, how: str) -> DataFrame:
-    """Join event rows with one row per patient, each patient's rows in ``SLICES`` parts.
+def join_sliced(rows: DataFrame, patients: DataFrame, how: str, keys: Sequence[str] = ("patient_id",)) -> DataFrame:
+    """Join event rows with few rows per patient, or per other ``keys``, each patient's rows in ``SLICES`` parts.
 
     The slice comes from the row's own values, so a recomputed task deals its
     rows alike; the narrow patient rows are repeated for every slice.
     """
     sliced = rows.withColumn("_slice", F.pmod(F.xxhash64(*rows.columns), F.lit(SLICES)))
     repeated = patients.withColumn("_slice", F.explode(F.expr(f"sequence(0L, {SLICES - 1}L)")))
-    return sliced.join(repeated, ["patient_id", "_slice"], how).drop("_slice")
+    return sliced.join(repeated, [*keys, "_slice"], how).drop("_slice")
 
 
 def semi_join_patients(rows: DataFrame, patients: DataFrame) -> DataFrame:

@@ -435,6 +435,75 @@ SELECT month, CAST(k.label AS INTEGER) AS label,
 FROM months m, k"""
 
 
+_STARTS = f"""{FACTS},
+starts AS (
+  SELECT m.patient_id, medicine, min(ts) AS start FROM med m JOIN labels l ON l.patient_id = m.patient_id AND label = 1
+  WHERE medicine IN {_in(T2DM_MED)} AND ts IS NOT NULL GROUP BY m.patient_id, medicine)"""
+TREATMENT_PATHWAYS_SQL = f"""WITH {_STARTS},
+steps AS (SELECT patient_id, start, string_agg(medicine, ' + ' ORDER BY encode(medicine)) AS step FROM starts GROUP BY patient_id, start),
+routes AS (SELECT patient_id, string_agg(step, ' > ' ORDER BY start) AS path FROM steps GROUP BY patient_id)
+SELECT coalesce(path, 'none') AS path, count(*) AS patients, count(*) / sum(count(*)) OVER () AS share
+FROM labels l LEFT JOIN routes p ON p.patient_id = l.patient_id WHERE label = 1 GROUP BY 1"""
+TREATMENT_RESPONSE_SQL = f"""WITH {_STARTS},
+tests AS (SELECT * FROM lab WHERE result_name IN ('hba1c', 'hemoglobin a1c') AND ts IS NOT NULL AND NOT isnan(value)),
+course AS (
+  SELECT medicine,
+         (SELECT value FROM tests t WHERE t.patient_id = s.patient_id AND ts BETWEEN start - INTERVAL 180 DAY AND start ORDER BY ts DESC, value LIMIT 1) AS before,
+         (SELECT value FROM tests t WHERE t.patient_id = s.patient_id AND ts BETWEEN start + INTERVAL 90 DAY AND start + INTERVAL 365 DAY ORDER BY ts, value LIMIT 1) AS after
+  FROM starts s)
+SELECT medicine, count(*) AS starters, count(before + after) AS measured, avg(before) FILTER (after IS NOT NULL) AS mean_before,
+       avg(after) FILTER (before IS NOT NULL) AS mean_after, count(*) FILTER (after < before) AS improved
+FROM course GROUP BY medicine"""
+TIME_TO_DIAGNOSIS_SQL = f"""WITH {_REGISTRY},
+started AS (SELECT patient_id, min(ts) AS start FROM lab WHERE {ABNORMAL_SQL} GROUP BY patient_id),
+followed AS (
+  SELECT CAST(floor((epoch_us(coalesce(d.ts, last_ts)) - epoch_us(start)) / (30 * 86400 * 1000000.0)) AS INTEGER) AS month, d.ts IS NOT NULL AS diagnosed
+  FROM started s JOIN spans p ON p.patient_id = s.patient_id LEFT JOIN diagnosed d ON d.patient_id = s.patient_id
+  WHERE start IS NOT NULL AND (d.patient_id IS NULL OR d.ts > start)),
+months AS (SELECT CAST(unnest(range(max(month) + 1)) AS INTEGER) AS month FROM followed),
+counts AS (
+  SELECT m.month, count(*) FILTER (f.month >= m.month) AS at_risk, count(*) FILTER (f.month = m.month AND diagnosed) AS diagnosed,
+         count(*) FILTER (f.month = m.month AND NOT diagnosed) AS ended
+  FROM months m, followed f GROUP BY m.month)
+SELECT *, product(1 - diagnosed / at_risk) OVER (ORDER BY month) AS undiagnosed_share FROM counts"""
+NEW_CONDITIONS_SQL = f"""WITH {_PAIRS},
+members AS (
+  SELECT case_id AS patient_id, true AS is_case, index_ts FROM pairs WHERE control_id IS NOT NULL
+  UNION ALL SELECT control_id, false, index_ts FROM pairs WHERE control_id IS NOT NULL),
+followed AS (SELECT m.*, last_ts FROM members m JOIN spans s ON s.patient_id = m.patient_id WHERE last_ts > m.index_ts),
+onsets AS (SELECT patient_id, code, min(ts) AS onset FROM dx WHERE code IS NOT NULL AND ts IS NOT NULL GROUP BY patient_id, code),
+seen AS (
+  SELECT c.code, is_case, onset IS NOT NULL AS new, (epoch_us(coalesce(onset, last_ts)) - epoch_us(index_ts)) / (365.25 * 86400 * 1000000) AS years
+  FROM (SELECT DISTINCT code FROM onsets) c CROSS JOIN followed f
+       LEFT JOIN onsets o ON o.patient_id = f.patient_id AND o.code = c.code
+  WHERE onset IS NULL OR onset > index_ts),
+counts AS (
+  SELECT code, count(*) FILTER (new AND is_case) AS case_new, count(*) FILTER (new AND NOT is_case) AS control_new,
+         coalesce(sum(years) FILTER (is_case), 0)::DOUBLE AS case_years, coalesce(sum(years) FILTER (NOT is_case), 0)::DOUBLE AS control_years
+  FROM seen GROUP BY code)
+SELECT *, (case_new / nullif(case_years, 0)) / nullif(control_new / nullif(control_years, 0), 0) AS rate_ratio
+FROM counts WHERE case_new + control_new > 0"""
+CRITERIA_NEAR_MISSES_SQL = rf"""WITH {_EVENTS}, criteria AS (SELECT * FROM (VALUES {_CRITERIA}) t(set_name, kind, entry) WHERE entry != '250.*'),
+names AS (
+  SELECT domain, name, count(*) AS events, count(DISTINCT patient_id) AS patients FROM (
+    SELECT 'dx' AS domain, code AS name, patient_id FROM dx
+    UNION ALL SELECT 'med', medicine, patient_id FROM med UNION ALL SELECT 'lab', result_name, patient_id FROM lab)
+  WHERE name IS NOT NULL GROUP BY domain, name),
+compared AS (
+  SELECT set_name, entry, name, CASE
+           WHEN lower(regexp_replace(name, '[^\p{{L}}\p{{N}}]', '', 'g')) = lower(regexp_replace(entry, '[^\p{{L}}\p{{N}}]', '', 'g')) THEN 'format'
+           WHEN domain = 'dx' THEN NULL
+           WHEN regexp_matches(name, '(^|[^\p{{L}}\p{{N}}])' || regexp_escape(trim(entry)) || '($|[^\p{{L}}\p{{N}}])') THEN 'part'
+           WHEN levenshtein(name, trim(entry)) <= 2 THEN 'typo' END AS closeness, events, patients
+  FROM names n JOIN criteria c ON c.kind = n.domain
+  WHERE NOT EXISTS (SELECT 1 FROM criteria e WHERE e.set_name = c.set_name AND e.entry = n.name))
+SELECT set_name, entry, name, closeness AS kind, events, patients FROM compared WHERE closeness IS NOT NULL"""
+UNDIAGNOSED_PATIENTS_SQL = f"""WITH {_EVENTS}
+SELECT patient_id, count(DISTINCT CAST(ts AS DATE)) AS days, min(CAST(ts AS DATE)) AS first_day, max(CAST(ts AS DATE)) AS last_day
+FROM lab WHERE {ABNORMAL_SQL} AND ts IS NOT NULL AND patient_id IS NOT NULL
+     AND patient_id NOT IN (SELECT patient_id FROM dx WHERE starts_with(code, '250.') AND patient_id IS NOT NULL)
+GROUP BY patient_id HAVING count(DISTINCT CAST(ts AS DATE)) >= 2"""
+
 REFERENCE_SQL: dict[str, str] = {
     "diagnosis_events": DIAGNOSIS_EVENTS_SQL,
     "medication_events": MEDICATION_EVENTS_SQL,
@@ -512,4 +581,10 @@ REFERENCE_SQL: dict[str, str] = {
     "baseline_features": BASELINE_FEATURES_SQL,
     "early_signs": EARLY_SIGNS_SQL,
     "cohort_growth": COHORT_GROWTH_SQL,
+    "treatment_pathways": TREATMENT_PATHWAYS_SQL,
+    "treatment_response": TREATMENT_RESPONSE_SQL,
+    "time_to_diagnosis": TIME_TO_DIAGNOSIS_SQL,
+    "new_conditions": NEW_CONDITIONS_SQL,
+    "criteria_near_misses": CRITERIA_NEAR_MISSES_SQL,
+    "undiagnosed_patients": UNDIAGNOSED_PATIENTS_SQL,
 }

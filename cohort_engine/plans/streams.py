@@ -122,3 +122,16 @@ def incremental_feature_refresh(spark: SparkSession, data_dir: str) -> DataFrame
     )
     jobs.await_all(queries)
     return table.current().select("patient_id", "feature", "value")
+
+
+def undiagnosed_patients(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Patients with abnormal labs on two or more days and no diabetes diagnosis, kept
+    current from streams of labs, encounters and diagnosis codes."""
+    dx_sink = _diagnosis_sink(spark, data_dir)
+    root = _root(spark, data_dir, "undiagnosed_refresh")
+    table = VersionedTable(spark, f"{root}/undiagnosed_patients", jobs.UNDIAGNOSED_SCHEMA)
+    queries = jobs.start_undiagnosed_refresh(
+        stream_files(spark, dx_sink, jobs.DIAGNOSIS_EVENTS_SCHEMA), stream_table(spark, data_dir, "lab_results"), table, f"{root}/checkpoints"
+    )
+    jobs.await_all(queries)
+    return table.current()

@@ -5,9 +5,13 @@ from __future__ import annotations
 import logging
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from cohort_engine.criteria import DIABETES_CRITERIA
-from cohort_engine.operators import clustering, criteria_tables, features, growth, matched_pairs, metrics, prediction
+from cohort_engine.operators import (
+    clustering, criteria_tables, features, follow_up, growth, matched_pairs, metrics, near_misses, phenotype, prediction, release, treatment,
+)
 from cohort_engine.operators.events import events_long
 from cohort_engine.operators.filters import id_divisible
 from cohort_engine.operators.upsert import VersionedTable
@@ -119,3 +123,58 @@ def cluster_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     projected = write_and_read(spark, projected, place("patients_projected"))
     clusters = clustering.assign(projected, "patient_id", ("kmeans",))["kmeans"]
     return metrics.cluster_profile(write_and_read(spark, clusters, place("assignments")), tuples)
+
+
+def criteria_near_misses(spark: SparkSession, data_dir: str, sets: DataFrame | None = None, rules: DataFrame | None = None) -> DataFrame:
+    """Codes, drugs and lab tests that a labelling criterion misses only for their spelling, with the patients affected."""
+    ex = Extract(spark, data_dir)
+    sets, rules = _criteria(ex, "criteria_near_misses", sets, rules)
+    counts = near_misses.name_counts(events_long(ex.diagnoses, ex.medications, ex.labs))
+    names = write_and_read(spark, counts, ex.location("criteria_near_misses/names"))
+    return near_misses.criteria_near_misses(names, criteria_tables.criteria_entries(sets.where("match_type = 'exact'"), rules))
+
+
+def _treated_cases(ex: Extract, job: str) -> tuple[DataFrame, DataFrame]:
+    """The cases and the first orders of their type 2 drugs, both written."""
+    cases = write_and_read(ex.spark, phenotype.cohort_members(ex.labels, phenotype.CASE), ex.location(f"{job}/cases"))
+    return cases, write_and_read(ex.spark, treatment.treatment_starts(cases, ex.medications, ex.criteria), ex.location(f"{job}/starts"))
+
+
+def treatment_pathways(spark: SparkSession, data_dir: str) -> DataFrame:
+    """In what order cases were started on their type 2 diabetes drugs, and how many followed each path."""
+    cases, starts = _treated_cases(Extract(spark, data_dir), "treatment_pathways")
+    return treatment.treatment_pathways(cases, starts, cases.count())
+
+
+def treatment_response(spark: SparkSession, data_dir: str) -> DataFrame:
+    """HbA1c of cases before and after they started each type 2 diabetes drug."""
+    ex = Extract(spark, data_dir)
+    return treatment.treatment_response(_treated_cases(ex, "treatment_response")[1], ex.labs)
+
+
+def time_to_diagnosis(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How soon patients with a first abnormal lab receive a type 2 diagnosis, month by month."""
+    ex = Extract(spark, data_dir)
+    return follow_up.time_to_diagnosis(ex.diagnoses, ex.medications, ex.labs, ex.criteria)
+
+
+def new_conditions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often each diagnosis newly appears in cases and in their matched controls, per year of follow-up."""
+    ex = Extract(spark, data_dir)
+    registry = _registry(ex, "new_conditions")
+    pairs = write_and_read(spark, matched_pairs.matched_controls(registry), ex.location("new_conditions/pairs"))
+    return follow_up.new_conditions(pairs, registry, ex.diagnoses)
+
+
+def deidentified_events(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All events for outside research, without patient ids, true dates or rare names.
+
+    The released events are written to the job's folder. The key table lies in a
+    folder of its own and is kept: another run gives every patient the same key
+    and shift.
+    """
+    ex = Extract(spark, data_dir).with_written_events("deidentified_events/identified")
+    events = events_long(ex.diagnoses, ex.medications, ex.labs)
+    table = VersionedTable(spark, ex.location("release_keys"), StructType.fromDDL(release.KEYS_SCHEMA))
+    keys = table.snapshot(table.merge(events.select("patient_id", F.lit(None).alias("patient_key"), F.lit(None).alias("shift_days")), release.with_new_patients))
+    return write_and_read(spark, release.deidentified_events(events, keys), ex.location("deidentified_events/released"))

@@ -24,7 +24,7 @@ from pyspark.sql.types import (
 
 from cohort_engine.criteria import DIABETES_CRITERIA, Criteria
 from cohort_engine.functions import utc_date
-from cohort_engine.operators import events, phenotype
+from cohort_engine.operators import events, filters, phenotype
 from cohort_engine.operators.upsert import VersionedTable, replace_by_key
 
 DIAGNOSIS_EVENTS_SCHEMA = StructType(
@@ -299,3 +299,57 @@ def start_feature_refresh(
     return [query]
 
 
+
+
+UNDIAGNOSED_SCHEMA = StructType(
+    [
+        StructField("patient_id", StringType()),
+        StructField("days", LongType()),
+        StructField("first_day", DateType()),
+        StructField("last_day", DateType()),
+    ]
+)
+
+
+def start_undiagnosed_refresh(
+    dx_events_stream: DataFrame,
+    lab_stream: DataFrame,
+    table: VersionedTable,
+    checkpoints: str,
+    trigger: dict = DEFAULT_TRIGGER,
+    criteria: Criteria = DIABETES_CRITERIA,
+    prefix: str = "250.",
+) -> list[StreamingQuery]:
+    """Keep the list of patients with abnormal labs on two or more UTC days and no
+    diagnosis code that starts with ``prefix``.
+
+    The state holds each patient's days, so repeated and late rows change
+    nothing. A batch replaces the rows of the patients it brings news of and
+    takes out those who have been diagnosed.
+    """
+    labs = filters.filter_abnormal_labs(events.lab_events(lab_stream), criteria).where("patient_id is not null and ts is not null")
+    coded = filters.filter_code_prefix(dx_events_stream, prefix).where("patient_id is not null")
+    news = labs.select("patient_id", utc_date("ts").alias("day"), F.lit(False).alias("diagnosed")).unionByName(
+        coded.select("patient_id", F.lit(None).cast("date").alias("day"), F.lit(True).alias("diagnosed"))
+    )
+    known = news.groupBy("patient_id").agg(F.collect_set("day").alias("all_days"), F.bool_or("diagnosed").alias("diagnosed"))
+    found = known.select(
+        "patient_id", F.size("all_days").cast("long").alias("days"),
+        F.array_min("all_days").alias("first_day"), F.array_max("all_days").alias("last_day"), "diagnosed",
+    )
+
+    def apply(batch: DataFrame, batch_id: int) -> None:
+        # Patients who don't belong on the list replace their row with one that has no days.
+        listed = batch.withColumn("days", F.when(~F.col("diagnosed") & (F.col("days") >= 2), F.col("days")))
+        replace = replace_by_key(["patient_id"])
+        table.merge(listed, lambda current, new: replace(current, new).where("days is not null"), version=batch_id + 1)
+
+    query = (
+        found.writeStream.outputMode("update")
+        .option("checkpointLocation", f"{checkpoints}/undiagnosed_refresh")
+        .queryName("undiagnosed_refresh")
+        .foreachBatch(apply)
+        .trigger(**trigger)
+        .start()
+    )
+    return [query]
