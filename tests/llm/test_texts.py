@@ -303,10 +303,39 @@ def test_language_models_tell_made_up_languages_apart(spark):
     assert [found[k].accepted for k in (1, 2, 3, 5)] == [True, True, False, False]
 
 
-def test_texts_without_letters_have_no_trigrams():
-    keys, owner = language_id.Characters().trigrams(["ab", "", "12 +", "\U0001f600", "b", "\U00020000"])
-    assert owner.tolist() == [0, 0, 0, 4, 4, 5, 5]
-    assert keys[:5].tolist() == [1, (1 << 7) | 2, (1 << 14) | (2 << 7), 2, 2 << 7]
+def test_languages_of_one_large_script_are_told_apart(spark):
+    """Both made-up languages write with the same 600 signs; only the order of the signs differs."""
+    signs = [chr(0x4E00 + 7 * k) for k in range(600)]
+
+    def speak(seed: int, step: int, n: int) -> str:
+        pick, at, said = random.Random(seed), 0, []
+        for _ in range(n):
+            at = (at * step + pick.randrange(4)) % len(signs)
+            said.append(signs[at])
+        return "".join(said)
+
+    rows = [(k, speak(k, 7 if k % 2 else 11, 400), "seven" if k % 2 else "eleven") for k in range(60)]
+    models = language_id.learn_languages(spark.createDataFrame(rows, "doc_id long, text string, lang string"))
+    asked = spark.createDataFrame([(k, speak(1000 + k, 7 if k % 2 else 11, 30)) for k in range(40)], "doc_id long, text string")
+    assert all(r.lang_pred == ("seven" if r.doc_id % 2 else "eleven") for r in language_id.identify_languages(asked, models).collect())
+
+
+def test_probabilities_after_any_beginning_add_up_to_one():
+    runs, _ = language_id.Characters().runs(["banana bandana", "an ant"])
+    runs, n = np.unique(runs, return_counts=True)
+    models = language_id.LanguageModels.from_counts(np.array(["x"] * len(runs), object), runs, n)
+    for beginning in ("ban", "ana", "zzz", "\0an"):
+        start = sum(ord(c) << 16 * (3 - k) for k, c in enumerate(beginning))
+        every = np.uint64(start) | np.arange(1 << 16, dtype=np.uint64)
+        assert abs(np.exp(models.logs(4, every).astype(float)).sum() - 1) < 1e-3
+
+
+def test_runs_end_at_letters_and_word_ends():
+    runs, owner = language_id.Characters().runs(["aB", "", "12 +", "\U0001f600", "b", "\U00020000", "\u0301", "\u0915\u093f"])
+    a, b, ka, i = 97, 98, 0x915, 0x93F
+    assert owner.tolist() == [0, 0, 0, 4, 4, 5, 5, 7, 7, 7]
+    assert runs[:5].tolist() == [a, (a << 16) | b, (a << 32) | (b << 16), b, b << 16]
+    assert runs[7:].tolist() == [ka, (ka << 16) | i, (ka << 32) | (i << 16)]
 
 
 def test_quality_scores_rank_held_out_texts(spark):
