@@ -5,7 +5,9 @@ sequences by best fit, and local search then moves and exchanges pieces between
 sequences that aren't full, so that some fill up and others run empty. Pieces of
 sequences still not full after that are packed again together with those of
 other chunks, level by level, so that hardly any room is left in the whole
-corpus and no task ever handles more than a chunk of piece lengths.
+corpus. Where packing again doesn't help, as with many pieces longer than half a
+sequence, only the emptiest sequences go on. So no task ever handles much more
+than a chunk of piece lengths.
 """
 
 from __future__ import annotations
@@ -26,9 +28,10 @@ from cohort_engine.storage import ensure_checkpoint_dir
 
 CAPACITY = 4096
 SEPARATOR = 1
-#: Pieces packed together at most, about, and how many chunks' leftovers meet in the next level.
+#: Pieces packed together, about.
 CHUNK = 50_000
-FAN_IN = 32
+#: Where packing again doesn't help, one of so many sequences with room goes to the next level.
+ONE_OF = 32
 #: Room at which a sequence counts as full before the last level.
 SLACK = 4
 #: Distinct words whose ids a worker remembers.
@@ -143,7 +146,7 @@ def best_fit(lengths: np.ndarray, capacity: int) -> list[list[int]]:
     return bins
 
 
-def exchange(bins: list[list[int]], lengths: np.ndarray, capacity: int, rounds: int = 4) -> list[list[int]]:
+def exchange(bins: list[list[int]], lengths: np.ndarray, capacity: int) -> list[list[int]]:
     """Local search over the bins that aren't full.
 
     Each step takes the emptiest bin and the fullest of the others and either
@@ -154,7 +157,8 @@ def exchange(bins: list[list[int]], lengths: np.ndarray, capacity: int, rounds:
     fill = [int(lengths[b].sum()) for b in bins]
     full = [b for b, f in zip(bins, fill) if f == capacity]
     rest = sorted(((f, b) for b, f in zip(bins, fill) if f < capacity), key=lambda x: x[0])
-    for _ in range(rounds):
+    changed = True
+    while changed:
         changed = False
         low, high = 0, len(rest) - 1
         while low < high:
@@ -191,30 +195,32 @@ def exchange(bins: list[list[int]], lengths: np.ndarray, capacity: int, rounds:
                 high -= 1
         full += [b for f, b in rest if f == capacity]
         rest = sorted(((f, b) for f, b in rest if 0 < f < capacity), key=lambda x: x[0])
-        if not changed:
-            break
     return full + [b for _, b in rest]
 
 
-def _chunk_packer(capacity: int, last: bool) -> Callable[[pa.Table], pa.Table]:
-    return lambda table: _pack_chunk(table, capacity, last)
+def _chunk_packer(capacity: int, one_of: int) -> Callable[[pa.Table], pa.Table]:
+    return lambda table: _pack_chunk(table, capacity, one_of)
 
 
-def _pack_chunk(table: pa.Table, capacity: int, last: bool) -> pa.Table:
-    """Pack one chunk; pieces in bins that aren't full get no sequence unless this is the last level."""
+def _pack_chunk(table: pa.Table, capacity: int, one_of: int) -> pa.Table:
+    """Pack one chunk. Of the bins with room, the emptiest, one of ``one_of``, get no
+    sequence yet, so that their pieces are packed again; none if it is 0."""
     lengths = table.column("length").to_numpy()
     bins = exchange(best_fit(lengths, capacity), lengths, capacity)
+    fill = np.array([lengths[b].sum() for b in bins])
+    roomy = np.flatnonzero(fill < capacity - SLACK)
+    waiting = roomy[np.argsort(fill[roomy], kind="stable")][: len(roomy) // one_of if one_of else 0]
     sequence, offset = np.full(len(lengths), -1, np.int64), np.zeros(len(lengths), np.int64)
     chunk = int(table.column("chunk")[0].as_py())
-    for number, members in enumerate(bins):
+    for number in np.setdiff1d(np.arange(len(bins)), waiting).tolist():
+        members = bins[number]
         sizes = lengths[members]
-        if last or sizes.sum() >= capacity - SLACK:
-            sequence[members] = (chunk << 24) + number
-            offset[members] = np.cumsum(sizes) - sizes
-    return pa.table({"key": table.column("key"), "length": table.column("length"), "chunk": table.column("chunk"), "sequence": sequence, "offset": offset})
+        sequence[members] = (chunk << 24) + number
+        offset[members] = np.cumsum(sizes) - sizes
+    return pa.table({"key": table.column("key"), "length": table.column("length"), "sequence": sequence, "offset": offset})
 
 
-def pack(pieces: DataFrame, capacity: int = CAPACITY, chunk: int = CHUNK, fan_in: int = FAN_IN) -> DataFrame:
+def pack(pieces: DataFrame, capacity: int = CAPACITY, chunk: int = CHUNK, one_of: int = ONE_OF) -> DataFrame:
     """Give every piece a ``sequence_id`` and its ``offset`` there.
 
     ``pieces`` has a ``length`` of 1 to ``capacity``; its other columns are
@@ -223,20 +229,19 @@ def pack(pieces: DataFrame, capacity: int = CAPACITY, chunk: int = CHUNK, fan_in
     """
     ensure_checkpoint_dir(pieces.sparkSession)
     keyed = pieces.withColumn("key", F.monotonically_increasing_id()).checkpoint()
-    chunks = max(1, -(-keyed.count() // chunk))
-    todo = keyed.select("key", "length", F.pmod(F.xxhash64("key"), F.lit(chunks)).alias("chunk"))
-    done, level = None, 0
-    while True:
-        last = chunks == 1
-        packed = todo.groupBy("chunk").applyInArrow(
-            _chunk_packer(capacity, last), "key long, length long, chunk long, sequence long, offset long"
+    todo, count, before, done, level = keyed.select("key", "length"), keyed.count(), None, None, 0
+    while done is None or count:
+        chunks = max(1, -(-count // chunk))
+        helped = before is None or 2 * count < before
+        dealt = todo.withColumn("chunk", F.pmod(F.xxhash64("key", F.lit(level)), F.lit(chunks)))
+        packed = dealt.groupBy("chunk").applyInArrow(
+            _chunk_packer(capacity, 0 if chunks == 1 else 1 if helped else one_of), "key long, length long, sequence long, offset long"
         ).checkpoint()
-        placed = packed.where("sequence >= 0").select("key", ((F.lit(level) * F.lit(1 << 56)) + F.col("sequence")).alias("sequence_id"), "offset")
+        placed = packed.where("sequence >= 0").select("key", (F.lit(level << 56) + F.col("sequence")).alias("sequence_id"), "offset")
         done = placed if done is None else done.union(placed)
-        if last:
-            return keyed.join(done, "key").drop("key")
-        chunks, level = -(-chunks // fan_in), level + 1
-        todo = packed.where("sequence < 0").select("key", "length", F.floor(F.col("chunk") / fan_in).alias("chunk"))
+        todo, before, level = packed.where("sequence < 0").select("key", "length"), count, level + 1
+        count = todo.count()
+    return keyed.join(done, "key").drop("key")
 
 
 def pack_documents(documents: DataFrame, tokenizer_path: str, capacity: int = CAPACITY, separator: int = SEPARATOR) -> DataFrame:

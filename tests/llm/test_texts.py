@@ -291,6 +291,19 @@ def test_packing_round_trip(documents):
     assert len(places) <= -(-sum(r.length for r in rows) // 256) + 1
 
 
+def test_packing_ends_where_no_two_pieces_fit_together(spark):
+    """Most pieces are longer than half a sequence, so packing them again can't fill the room."""
+    pick = random.Random(6)
+    lengths = [pick.randrange(55, 90) for _ in range(1500)] + [pick.randrange(1, 10) for _ in range(500)]
+    pieces = spark.createDataFrame(list(enumerate(lengths)), "piece long, length long")
+    places = defaultdict(list)
+    for r in sequence_packing.pack(pieces, capacity=100, chunk=150, one_of=4).collect():
+        places[r.sequence_id].append((r.offset, r.length))
+    assert sorted(n for held in places.values() for _, n in held) == sorted(lengths)
+    assert all(o == sum(n for _, n in sorted(held)[:k]) for held in places.values() for k, (o, _) in enumerate(sorted(held)))
+    assert max(sum(n for _, n in held) for held in places.values()) <= 100 and len(places) <= 1510
+
+
 def test_language_models_tell_made_up_languages_apart(spark):
     pick = random.Random(5)
     speak = lambda parts, n: " ".join("".join(pick.choice(parts) for _ in range(3)) for _ in range(n))
