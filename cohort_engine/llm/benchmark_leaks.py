@@ -113,25 +113,19 @@ def benchmark_leaks(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
     """
     seeds = benchmark_seeds(benchmark)
     table, bits = _bit_table(seeds.select("seed").distinct())
-    known = lambda slot: F.getbit(F.get("bits", F.shiftright(slot, 6).cast("int")), slot.bitwiseAND(F.lit(63)).cast("int")) == 1
+    known = lambda slot: F.getbit(F.get(table, F.shiftright(slot, 6).cast("int")), slot.bitwiseAND(F.lit(63)).cast("int")) == 1
     scanned = _positions(
         documents.select("doc_id", text_key().alias("text_key"), word_codes(F.col("text")).alias("codes")), "doc_id", "text_key"
     )
-    names = [f"seed{m}" for m in range(len(MASKS) + 1)]
-    hashed = scanned.select("*", *[seed.alias(name) for seed, name in zip(_seeds(), names)]).withColumn("bits", table)
-    marks = [known(low) & known(high) for low, high in (_slots(F.col(name), bits) for name in names)]
+    # A row per mask keeps the generated code of the scan small enough to be compiled.
+    low, high = _slots(F.col("seed"), bits)
     first = F.greatest(F.lit(0), F.col("at") - WINDOW)
-    near = hashed.where(F.coalesce(*[F.when(mark, True) for mark in marks], F.lit(False))).select(
-        "doc_id",
-        "text_key",
-        "at",
-        first.alias("from"),
-        F.slice("codes", first + 1, F.lit(3 * WINDOW)).alias("around"),
-        F.array_compact(F.array(*[F.when(mark, F.col(name)) for mark, name in zip(marks, names)])).alias("found"),
+    near = scanned.select("*", F.explode(F.array(*_seeds())).alias("seed")).where(known(low) & known(high)).select(
+        "doc_id", "text_key", "at", "seed", first.alias("from"), F.slice("codes", first + 1, F.lit(3 * WINDOW)).alias("around")
     )
     # Items that share a stretch of words are compared once and told apart afterwards.
     stretches = seeds.drop("item_id").dropDuplicates(["seed", "stretch", "lead"])
-    hits = near.select("doc_id", "text_key", "at", "from", "around", F.explode("found").alias("seed")).join(stretches, "seed")
+    hits = near.join(stretches, "seed")
     start = F.col("at") - F.col("lead")
     equal = F.transform(
         "item_words", lambda word, k: F.when(F.get("around", F.greatest(start - F.col("from") + k, F.lit(-1))) == word, 1).otherwise(0)
