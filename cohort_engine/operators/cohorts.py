@@ -28,11 +28,13 @@ def join_sliced(rows: DataFrame, patients: DataFrame, how: str, keys: Sequence[s
     """Join event rows with few rows per patient, or per other ``keys``, each patient's rows in ``SLICES`` parts.
 
     The slice comes from the row's own values, so a recomputed task deals its
-    rows alike; the narrow patient rows are repeated for every slice.
+    rows alike; the narrow patient rows are repeated for every slice. Both sides
+    are sorted and merged: Spark judges the patient rows by their size before they
+    are repeated, and a broadcast would then fill the memory of every task.
     """
     sliced = rows.withColumn("_slice", F.pmod(F.xxhash64(*rows.columns), F.lit(SLICES)))
     repeated = patients.withColumn("_slice", F.explode(F.expr(f"sequence(0L, {SLICES - 1}L)")))
-    return sliced.join(repeated, [*keys, "_slice"], how).drop("_slice")
+    return sliced.join(repeated.hint("merge"), [*keys, "_slice"], how).drop("_slice")
 
 
 def semi_join_patients(rows: DataFrame, patients: DataFrame) -> DataFrame:

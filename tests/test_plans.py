@@ -36,6 +36,16 @@ def test_labels_shuffle_once_by_patient(spark, small_dir):
     assert plan.count("hashpartitioning(patient_id") == 1
 
 
+def test_repeated_patient_rows_are_not_broadcast(spark):
+    from cohort_engine.operators.cohorts import join_sliced
+
+    events = spark.createDataFrame([("a", 1), ("a", 2), ("b", 3)], "patient_id string, n int")
+    patients = spark.createDataFrame([("a", "case")], "patient_id string, kind string")
+    joined = join_sliced(events, patients, "inner")
+    assert sorted(map(tuple, joined.collect())) == [("a", 1, "case"), ("a", 2, "case")]
+    assert "Broadcast" not in _plan(joined)
+
+
 def test_returned_tables_survive_later_jobs(spark, odd_dir):
     """No job overwrites files that another job's returned DataFrame still
     reads: build all results first, collect them afterwards. (Running the
