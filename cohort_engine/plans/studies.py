@@ -177,4 +177,7 @@ def deidentified_events(spark: SparkSession, data_dir: str) -> DataFrame:
     events = events_long(ex.diagnoses, ex.medications, ex.labs)
     table = VersionedTable(spark, ex.location("release_keys"), StructType.fromDDL(release.KEYS_SCHEMA))
     keys = table.snapshot(table.merge(events.select("patient_id", F.lit(None).alias("patient_key"), F.lit(None).alias("shift_days")), release.with_new_patients))
-    return write_and_read(spark, release.deidentified_events(events, keys), ex.location("deidentified_events/released"))
+    place = lambda table: ex.location(f"deidentified_events/identified/{table}")
+    doubtful = write_and_read(spark, release.doubtful_names(events), place("doubtful_names"))
+    rare = write_and_read(spark, release.rare_names(events, doubtful), place("rare_names"))
+    return write_and_read(spark, release.deidentified_events(events, keys, rare=rare), ex.location("deidentified_events/released"))

@@ -5,6 +5,8 @@ from datetime import date, datetime, timedelta
 
 import pytest
 
+from pyspark.sql import functions as F
+
 from cohort_engine.operators import follow_up, near_misses, release, treatment
 from cohort_engine.operators.upsert import VersionedTable
 from cohort_engine.streaming import jobs
@@ -98,6 +100,21 @@ def test_released_events_keep_intervals_and_hide_the_rest(spark, tmp_path):
     assert sorted(map(str, expected)) == sorted(str(tuple(r)) for r in release.deidentified_events(events, keys).collect())
 
 
+def test_only_doubtful_names_have_their_patients_counted(spark):
+    rows = [("lab", f"p{n}", None, "common", 1.0) for n in range(100)] + [("lab", f"p{n % 2}", None, "rare", 1.0) for n in range(100)]
+    rows += [("lab", f"p{n}", None, "enough", 1.0) for n in range(3)] + [("diagnosis", "p0", None, "common", None), ("lab", None, None, "nobody", 1.0)]
+    events = spark.createDataFrame(rows, EVENTS)
+    doubtful = release.doubtful_names(events, 3)
+    found = {tuple(r) for r in doubtful.collect()}
+    assert ("lab", "common") not in found and ("lab", "rare") in found
+    rare = release.rare_names(events, doubtful, 3)
+    assert {tuple(r) for r in rare.collect()} == {("lab", "rare", True), ("diagnosis", "common", True)}
+    # Events in the order of patient ids would tell something about the ids.
+    keys = spark.createDataFrame([(f"p{n}", f"k{n * 37 % 100:02}", 1) for n in range(100)], release.KEYS_SCHEMA)
+    released = release.deidentified_events(events, keys, 3, rare).select(F.spark_partition_id(), "patient_key").collect()
+    assert len(released) == 204 and released == sorted(released)
+
+
 @pytest.mark.parametrize("diagnosis_first", [True, False])
 def test_undiagnosed_patients_join_and_leave_the_list(spark, tmp_path, diagnosis_first):
     lab = "member_id string, date_resulted string, result_name string, numeric_result string, loaded_at timestamp"
