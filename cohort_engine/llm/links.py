@@ -21,17 +21,24 @@ from pyspark.sql import functions as F
 from cohort_engine.llm.arrays import folded_lists, lower_ascii, pieces, shingle_sets, text_bytes
 from cohort_engine.llm.bit_tables import bit_table, may_hold
 
-#: 64-bit parts of a set's parity signature.
-SIGNATURE_PARTS = 8
+#: 64-bit parts of a set's parity signature, and further ones of sets with many members.
+SIGNATURE_PARTS, FINE_PARTS = 8, 32
+MANY_MEMBERS = 768
+
+
+def _parities(members: np.ndarray, parts: int) -> np.ndarray:
+    bits = np.bincount((members >> np.uint64(20)).astype(np.int64) & (64 * parts - 1), minlength=64 * parts) & 1
+    return np.packbits(bits.astype(np.uint8)).view(np.int64)
 
 
 def signature(members: np.ndarray) -> np.ndarray:
-    """512 parities of the members of a set, as 64-bit numbers.
+    """512 parities of the members of a set, as 64-bit numbers, and 2,048 finer ones if it has many.
 
-    Two sets differ in at least as many members as their signatures in bits.
+    Two sets differ in at least as many members as either kind in bits. About half
+    the parities of unrelated sets differ, too few to tell large sets apart by 512.
     """
-    bits = np.bincount((members >> np.uint64(20)).astype(np.int64) & 511, minlength=512) & 1
-    return np.packbits(bits.astype(np.uint8)).view(np.int64)
+    coarse = _parities(members, SIGNATURE_PARTS)
+    return coarse if len(members) < MANY_MEMBERS else np.concatenate([coarse, _parities(members, FINE_PARTS)])
 
 
 def enough_overlap(shared: Column, size: Column, other: Column, percent: int) -> Column:
@@ -87,11 +94,15 @@ def shingle_table(texts: DataFrame, size: int, ids: DataFrame) -> DataFrame:
 def _signatures_agree(one: Column, other: Column, total: Column, percent: int) -> Column:
     """False only if sets with these signatures and this total size can't be similar enough."""
     differ = sum((F.bit_count(one[k].bitwiseXOR(other[k])) for k in range(SIGNATURE_PARTS)), F.lit(0))
+    fine = lambda parts: F.slice(parts, SIGNATURE_PARTS + 1, FINE_PARTS)
+    bits = F.zip_with(fine(one), fine(other), lambda x, y: F.bit_count(x.bitwiseXOR(y)))
+    both = F.least(F.size(one), F.size(other)) > SIGNATURE_PARTS
+    differ = F.greatest(differ, F.when(both, F.aggregate(bits, F.lit(0), lambda total, n: total + n)))
     return 100 * (total - differ) >= percent * (total + differ)
 
 
-def _verified(pairs: DataFrame, heads: DataFrame, sets: Callable[[DataFrame], DataFrame], percent: int) -> DataFrame:
-    """The pairs ``a``, ``b`` whose whole sets are similar enough.
+def _verified(pairs: DataFrame, heads: DataFrame, sets: Callable[[DataFrame], DataFrame], percent: int) -> tuple[DataFrame, DataFrame]:
+    """The pairs ``a``, ``b`` whose whole sets are similar enough, and all pairs whose whole sets were compared.
 
     Signatures rule out most others first; ``sets`` then gives the sets of the ids it is asked for.
     """
@@ -101,9 +112,10 @@ def _verified(pairs: DataFrame, heads: DataFrame, sets: Callable[[DataFrame], Da
     found = sets(likely.select(F.explode(F.array("a", "b")).alias("id")).distinct()).checkpoint()
     own = lambda end: found.select(F.col("id").alias(end), F.col("shingles").alias(f"set_{end}"))
     shared = F.size(F.array_intersect("set_a", "set_b"))
-    return likely.join(own("a"), "a").join(own("b"), "b").where(
+    similar = likely.join(own("a"), "a").join(own("b"), "b").where(
         enough_overlap(shared, F.size("set_a"), F.size("set_b"), percent)
     ).select("a", "b").checkpoint()
+    return similar, likely
 
 
 def similar_components(postings: DataFrame, heads: DataFrame, sets: Callable[[DataFrame], DataFrame], percent: int, crowded: bool = False) -> tuple[DataFrame, DataFrame]:
@@ -134,7 +146,7 @@ def similar_components(postings: DataFrame, heads: DataFrame, sets: Callable[[Da
     # The first set of the group that leads a bucket is compared with all sets of the bucket.
     led = shared.where("leads").alias("x").join(shared.alias("y"), met).select(F.col("x.group").alias("one"), F.col("y.group").alias("group")).distinct()
     led = led.join(members, "group").where("one != id").select(*ends("one", "id")).distinct()
-    links = _verified(led, heads, sets, percent)
+    links, compared = _verified(led, heads, sets, percent)
     groups = connected_components(links)
 
     placed = shared.join(members, "group").withColumn("leads", F.col("leads") & (F.col("id") == F.col("group"))).drop("group")
@@ -149,6 +161,7 @@ def similar_components(postings: DataFrame, heads: DataFrame, sets: Callable[[Da
         others, mixed = others.join(signed, "id"), mixed.join(signed, "id")
         apart &= _signatures_agree(F.col("x.signature"), F.col("y.signature"), F.col("x.size") + F.col("y.size"), percent)
     apart = others.alias("x").join(mixed.alias("y"), apart).select(*ends("x.id", "y.id")).distinct()
-    more = _verified(apart, heads, sets, percent)
+    # Two sets found too different in one bucket often share others, led by a third.
+    more, _ = _verified(apart.join(compared, ["a", "b"], "left_anti"), heads, sets, percent)
     links = links.union(more)
     return connected_components(links), links
