@@ -6,6 +6,7 @@ import math
 from pyspark.sql import functions as F
 
 from cohort_engine.functions import (
+    strip_space,
     epoch_seconds,
     normalize_name,
     parse_feed_date,
@@ -100,3 +101,14 @@ def test_epoch_and_utc_date(spark):
     assert out[0]["e"] == 86401.5 and out[0]["d"] == dt.date(1970, 1, 2)
     assert out[1]["d"] == dt.date(2012, 3, 5)
     assert out[2]["e"] is None and out[2]["d"] is None
+
+
+def test_names_lose_surrounding_white_space_of_any_kind(spark):
+    texts = ["Glucose", " Glucose", "Glucose ", " Glucose \n", "a  b", "é", " é ", "x\n", "7", " ", ""]
+    rows = spark.createDataFrame([(t,) for t in [*texts, None]], "t string")
+    assert [r[0] for r in rows.select(F.lower(strip_space("t"))).collect()] == [*[t.strip().lower() for t in texts], None]
+
+
+def test_texts_without_surrounding_white_space_are_not_searched(spark):
+    plan = spark.createDataFrame([("Glucose",)], "t string").select(strip_space("t"))._jdf.queryExecution().optimizedPlan().toString()
+    assert "CASE WHEN" in plan and plan.index("ascii") < plan.index("regexp_replace")
