@@ -6,12 +6,12 @@ import math
 from pyspark.sql import functions as F
 
 from cohort_engine.functions import (
-    strip_space,
     epoch_seconds,
     normalize_name,
     parse_feed_date,
     parse_instant,
     parse_number,
+    strip_space,
     utc_date,
     value_problem,
 )
